@@ -1,0 +1,18 @@
+"""Attach a one-row aggregate (a global total, a latest date) to every row.
+
+The aggregate has exactly one row, so broadcasting it has a proven size
+bound; the join is an equi-join on a constant key, never a product of two
+data-sized inputs.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+
+def with_scalars(df: DataFrame, one_row: DataFrame) -> DataFrame:
+    key = "_scalar_key"
+    left = df.withColumn(key, F.lit(0))
+    right = F.broadcast(one_row.withColumn(key, F.lit(0)))
+    return left.join(right, key).drop(key)
