@@ -195,7 +195,11 @@ ACCOUNT_ORDER = ["ingest_datetime", "file_name", "balance"]
 
 def latest_accounts(staged: DataFrame) -> DataFrame:
     """SCD type 1: the latest change of each account by ingest time, file name, balance."""
-    return latest_per_key(staged, ["account_id"], ACCOUNT_ORDER).select(*ACCOUNT_COLUMNS)
+    return latest_per_key(staged, ["account_id"], ACCOUNT_ORDER).select(*staged.columns)
+
+
+def latest_accounts_by_key(staged: DataFrame) -> DataFrame:
+    return latest_accounts(staged)
 
 
 # ---------------------------------------------------------------- customers
