@@ -139,3 +139,43 @@ def bind_typed(lines: DataFrame, schema: Sequence[tuple[str, str]], converters:
         "file_name",
         F.col("landed_at").alias("ingest_datetime"),
     )
+
+
+def drift_audit(lines: DataFrame, declared: dict[str, Sequence[str]]) -> DataFrame:
+    """Per landed file: data rows and how its header drifts from the feed's declared columns.
+
+    ``lines`` carries ``feed`` next to the usual line columns. Missing
+    columns are listed in declared order, extra ones in header order;
+    ``reordered`` is true when the declared columns present are out of
+    declared order. Long and short rows have more or fewer fields than the header.
+    """
+    spark = lines.sparkSession
+    decl = spark.createDataFrame([(f, list(c)) for f, c in declared.items()], "feed string, declared array<string>")
+    hdr = lines.filter("is_header").select("feed", "file_name", "landed_at", split_fields(F.col("line")).alias("header"))
+    counts = data_lines(lines).join(hdr.select("file_name", "header"), "file_name").groupBy("file_name").agg(
+        F.count(F.lit(1)).alias("data_rows"),
+        F.count_if(F.size("fields") > F.size("header")).alias("long_rows"),
+        F.count_if(F.size("fields") < F.size("header")).alias("short_rows"),
+    )
+    h = F.col("header")
+    d = F.col("declared")
+    present_in_order = F.filter(h, lambda x: F.array_contains(d, x))
+    declared_present = F.filter(d, lambda x: F.array_contains(h, x))
+    return hdr.join(F.broadcast(decl), "feed", "left").join(counts, "file_name", "left").select(
+        "file_name", "feed", "landed_at",
+        F.coalesce("data_rows", F.lit(0)).cast("bigint").alias("data_rows"),
+        F.filter(d, lambda x: ~F.array_contains(h, x)).alias("missing_columns"),
+        F.filter(h, lambda x: ~F.array_contains(d, x)).alias("extra_columns"),
+        (present_in_order != declared_present).alias("reordered"),
+        F.coalesce("long_rows", F.lit(0)).cast("bigint").alias("long_rows"),
+        F.coalesce("short_rows", F.lit(0)).cast("bigint").alias("short_rows"),
+    )
+
+
+def landed_file_audit(spark: SparkSession, tables: str) -> DataFrame:
+    """Drift audit over the table of landed lines kept next to the raw tables."""
+    from ledgerline.sources.ingest import FEED_COLUMNS
+
+    raw = spark.read.parquet(f"{tables.rstrip('/')}/landed_lines.parquet")
+    lines = from_line_table(raw).join(raw.select("file_name", "feed").distinct(), "file_name")
+    return drift_audit(lines, FEED_COLUMNS)
