@@ -23,6 +23,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from ledgerline.operators.joins import null_safe_join
+
 MICROS = 1_000_000
 
 
@@ -76,7 +78,7 @@ def running_aggregates(
         *[F.max(f"_t_{n}").over(before).alias(f"_o_{n}") for n in maxes],
         F.coalesce(F.sum("_t_rows").over(before), F.lit(0)).alias("_o_rows"),
     )
-    joined = local.join(offsets, [*keys, "_bucket"])
+    joined = null_safe_join(local, offsets, [*keys, "_bucket"])
     out = {}
     for n in sums:
         out[n] = F.coalesce(F.col(f"_o_{n}"), F.lit(0)) + F.col(f"_l_{n}")
@@ -100,7 +102,7 @@ def previous_time(
     prev_bucket = last_in_bucket.select(
         *keys, "_bucket", F.lag("_last").over(Window.partitionBy(*keys).orderBy("_bucket")).alias("_carry")
     )
-    joined = local.join(prev_bucket, [*keys, "_bucket"])
+    joined = null_safe_join(local, prev_bucket, [*keys, "_bucket"])
     return joined.withColumn(out, F.coalesce(F.col("_lag"), F.col("_carry"))).drop("_lag", "_carry", "_bucket")
 
 

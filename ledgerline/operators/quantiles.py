@@ -15,6 +15,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from ledgerline.operators.joins import null_safe_join
+
 
 def cumulative_counts(
     df: DataFrame, groups: Sequence[str], value: str, weight: str | None = None, descending: bool = False
@@ -39,7 +41,7 @@ def cumulative_counts(
     )
     local_w = Window.partitionBy("_pid", *groups).orderBy(order_col).rowsBetween(Window.unboundedPreceding, 0)
     local = ranged.withColumn("_loc", F.sum("n").over(local_w))
-    joined = local.join(offsets, ["_pid", *groups], "inner" if groups else "inner")
+    joined = null_safe_join(local, offsets, ["_pid", *groups])
     return joined.select(*groups, value, "n", (F.col("_off") + F.col("_loc")).alias("cum"), "total")
 
 
