@@ -110,7 +110,10 @@ def ingest_feed(
         .trigger(availableNow=True)
         .start()
     )
-    query.awaitTermination()
+    try:
+        query.awaitTermination()
+    finally:
+        query.stop()
     label_table(
         spark,
         table_name or f"raw_{feed}",

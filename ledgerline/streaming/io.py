@@ -23,7 +23,10 @@ def file_stream(spark: SparkSession, folder: str, schema: T.StructType, files_pe
 def run_available(stream_writer) -> None:
     """Process everything available now, then stop (a resumable batch-style run)."""
     q = stream_writer.trigger(availableNow=True).start()
-    q.awaitTermination()
+    try:
+        q.awaitTermination()
+    finally:
+        q.stop()
 
 
 def batches_of(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
