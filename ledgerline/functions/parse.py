@@ -50,21 +50,22 @@ def parse_double(c: str | Column) -> Column:
 
 
 def parse_date(c: str | Column) -> Column:
-    """Date from ``yyyy-MM-dd``; impossible dates are NULL."""
+    """Date from ``yyyy-MM-dd``; impossible dates are NULL.
+
+    The shape is checked first, so the lenient built-in cast only ever sees
+    exact ``yyyy-MM-dd`` text, where it agrees with a strict parser and is
+    much cheaper than a pattern-based one.
+    """
     t = F.trim(_col(c))
-    return _guarded(t, DATE_TEXT, F.try_to_date(t, "yyyy-MM-dd"))
+    return _guarded(t, DATE_TEXT, t.try_cast("date"))
 
 
 def parse_timestamp(c: str | Column, date_only: bool = True) -> Column:
     """Timestamp in the session time zone from ``yyyy-MM-dd[ HH:mm:ss]``.
 
     The date and time may be separated by a space or ``T``. With
-    ``date_only=False`` a bare date is rejected.
+    ``date_only=False`` a bare date is rejected. As for dates, the shape
+    check makes the built-in cast exact; impossible dates or times are NULL.
     """
     t = F.trim(_col(c))
-    spaced = F.regexp_replace(t, "T", " ")
-    full = F.try_to_timestamp(spaced, F.lit("yyyy-MM-dd HH:mm:ss"))
-    if not date_only:
-        return _guarded(t, DATETIME_TEXT, full)
-    day = F.try_to_timestamp(t, F.lit("yyyy-MM-dd"))
-    return _guarded(t, TIMESTAMP_TEXT, F.when(F.length(t) == 10, day).otherwise(full))
+    return _guarded(t, TIMESTAMP_TEXT if date_only else DATETIME_TEXT, t.try_cast("timestamp"))
