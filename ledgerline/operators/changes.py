@@ -1,10 +1,10 @@
 """Keyed change handling: deduplication, latest state, version history, diffs.
 
-All operators are plain groupings and per-key windows. Before any per-key
-window, rows are reduced to one per key and sequence value, so a window holds
-at most one row per delivery of that key: its size is bounded by how often a
-key is delivered, not by data volume. Hot keys therefore never pile up whole
-raw volumes in one task.
+All operators are plain groupings and per-key windows. A per-key window
+holds the deliveries of one key (or, for histories, one row per key and
+delivery time), so its size is bounded by how often a key is delivered, not
+by data volume. Rows with a NULL key can be numerous; callers pick their one
+row with :func:`first_by_aggregation`, which reduces map-side.
 """
 
 from __future__ import annotations
@@ -15,26 +15,34 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
-def _pick(df: DataFrame, keys: Sequence[str], order: Sequence[str], agg) -> DataFrame:
+def _pick(df: DataFrame, keys: Sequence[str], order: Sequence[str], descending: bool) -> DataFrame:
     rest = [c for c in df.columns if c not in keys and c not in order]
-    packed = F.struct(*[F.col(c) for c in order], *[F.col(c) for c in rest]).alias("_row")
-    return df.groupBy(*keys).agg(agg(packed).alias("_row")).select(
-        *keys, *[F.col(f"_row.{c}").alias(c) for c in df.columns if c not in keys]
-    ).select(*df.columns)
+    sort = [F.col(c).desc_nulls_last() if descending else F.col(c).asc_nulls_first() for c in (*order, *rest)]
+    w = Window.partitionBy(*keys).orderBy(*sort)
+    return df.withColumn("_pick", F.row_number().over(w)).filter(F.col("_pick") == 1).drop("_pick")
 
 
 def first_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
-    """One row per key: the smallest by ``order`` (ascending, NULL lowest).
+    """One row per key: the smallest by ``order`` (ascending, NULL lowest), then by the other columns.
 
-    A grouping with map-side partial aggregation, so a key delivered many
-    times is reduced on each executor before anything is shuffled.
+    One shuffle on the keys and one sort; every key's deliveries meet in one
+    window partition.
     """
-    return _pick(df, keys, order, F.min)
+    return _pick(df, keys, order, descending=False)
 
 
 def latest_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
     """One row per key: the greatest by ``order`` (NULL lowest). SCD type 1."""
-    return _pick(df, keys, order, F.max)
+    return _pick(df, keys, order, descending=True)
+
+
+def first_by_aggregation(df: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
+    """As :func:`first_per_key`, as a grouping with map-side partial aggregation (for hot keys)."""
+    rest = [c for c in df.columns if c not in keys and c not in order]
+    packed = F.struct(*[F.col(c) for c in order], *[F.col(c) for c in rest]).alias("_row")
+    return df.groupBy(*keys).agg(F.min(packed).alias("_row")).select(
+        *keys, *[F.col(f"_row.{c}").alias(c) for c in df.columns if c not in keys]
+    ).select(*df.columns)
 
 
 def same_values(cols: Sequence[str], left: str | None = None, right_prefix: str = "_prev_") -> Column:

@@ -10,7 +10,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from ledgerline.operators.scalars import with_scalars
 from ledgerline.plans import silver as S
 from ledgerline.plans.gold import numeric_account_id
 
@@ -97,10 +96,10 @@ def approx_active_customers_by_month(t: DataFrame, accounts: DataFrame, rsd: flo
 def customer_monthly_retention(t: DataFrame, accounts: DataFrame) -> DataFrame:
     active = active_pairs(t, accounts).select("month_start", "customer_id").distinct()
     nxt = active.select(F.add_months("month_start", -1).alias("month_start"), "customer_id", F.lit(1).alias("_again"))
-    latest = active.agg(F.max("month_start").alias("_latest"))
-    joined = with_scalars(active.join(nxt, ["month_start", "customer_id"], "left"), latest)
+    latest = active.agg(F.max("month_start")).scalar()
+    joined = active.join(nxt, ["month_start", "customer_id"], "left")
     return (
-        joined.filter(F.col("month_start") < F.col("_latest"))
+        joined.filter(F.col("month_start") < latest)
         .groupBy("month_start")
         .agg(F.count(F.lit(1)).alias("active"), F.count("_again").alias("retained"))
         .withColumn("retention_rate", F.col("retained") / F.col("active"))
@@ -216,10 +215,8 @@ def heavy_hitter_accounts(t: DataFrame, share: float = 0.01) -> DataFrame:
     one row per account per task; the result has fewer than ``1 / share`` rows.
     """
     counts = t.groupBy("account_id").agg(F.count(F.lit(1)).alias("estimated_count"))
-    total = t.agg(F.count(F.lit(1)).alias("_n"))
-    return with_scalars(counts, total).filter(F.col("estimated_count") > F.col("_n") * F.lit(share)).select(
-        "account_id", "estimated_count"
-    )
+    total = t.agg(F.count(F.lit(1))).scalar()
+    return counts.filter(F.col("estimated_count") > total * F.lit(share)).select("account_id", "estimated_count")
 
 
 def approx_amount_quantiles_by_channel(t: DataFrame, accuracy: int = 10000) -> DataFrame:

@@ -32,7 +32,7 @@ from ledgerline.functions import (
     trim_upper,
     value_map,
 )
-from ledgerline.operators.changes import first_per_key, latest_per_key, version_history
+from ledgerline.operators.changes import first_by_aggregation, first_per_key, latest_per_key, version_history
 from ledgerline.operators.quality import enforce
 from ledgerline.plans import rules as R
 from ledgerline.sources.tables import read_raw
@@ -111,12 +111,19 @@ def kept_transactions(raw: DataFrame) -> DataFrame:
     return parse_transactions(raw).filter(transaction_kept())
 
 
+TRANSACTION_ORDER = ["ingest_datetime", "file_name", "amount"]
+
+
 def first_deliveries(kept: DataFrame) -> DataFrame:
     """One row per ``txn_id``: earliest ingest, then smaller file name, then smaller amount.
 
-    A NULL ``txn_id`` forms one group here; the quality rule drops it after.
+    Rows without an id form one group whose row the quality rule then drops;
+    that group may be large, so it is reduced by map-side aggregation while
+    ids go through a per-id window.
     """
-    return first_per_key(kept, ["txn_id"], ["ingest_datetime", "file_name", "amount"])
+    with_id = first_per_key(kept.filter(F.col("txn_id").isNotNull()), ["txn_id"], TRANSACTION_ORDER)
+    without_id = first_by_aggregation(kept.filter(F.col("txn_id").isNull()), ["txn_id"], TRANSACTION_ORDER)
+    return with_id.unionByName(without_id)
 
 
 def clean_transactions(raw: DataFrame, now=None, observation=None) -> DataFrame:
@@ -129,10 +136,8 @@ def clean_transactions(raw: DataFrame, now=None, observation=None) -> DataFrame:
 def latest_transactions(raw: DataFrame) -> DataFrame:
     """Final outcome per ``txn_id``: the latest kept delivery, next to the first one's status."""
     kept = kept_transactions(raw).filter(F.col("txn_id").isNotNull())
-    first = first_per_key(kept, ["txn_id"], ["ingest_datetime", "file_name", "amount"]).select(
-        "txn_id", F.col("status").alias("first_status")
-    )
-    last = latest_per_key(kept, ["txn_id"], ["ingest_datetime", "file_name", "amount"])
+    first = first_per_key(kept, ["txn_id"], TRANSACTION_ORDER).select("txn_id", F.col("status").alias("first_status"))
+    last = latest_per_key(kept, ["txn_id"], TRANSACTION_ORDER)
     return (
         classify_transactions(last.join(first, "txn_id"))
         .withColumn("status_changed", F.col("status") != F.col("first_status"))

@@ -23,7 +23,6 @@ from pyspark.sql import types as T
 
 from ledgerline.operators.changes import first_per_key
 from ledgerline.operators.ordered import MICROS
-from ledgerline.operators.scalars import with_scalars
 from ledgerline.sources.store import write_batch
 from ledgerline.streaming.io import batches_of, run_available
 
@@ -37,14 +36,11 @@ def delivery_watermarks(batch: DataFrame, progress: str, batch_id: int, delay_se
     """Watermark in force for each delivery of this micro-batch (NULL before any event time)."""
     spark = batch.sparkSession
     prior = batches_of(spark, progress, PROGRESS_SCHEMA).filter(F.col("batch_id") < batch_id)
-    prior_max = prior.agg(F.max("max_event_time").alias("_prior"))
+    prior_max = prior.agg(F.max("max_event_time")).scalar()
     here = batch.groupBy(DELIVERY).agg(F.max("txn_timestamp").alias("_max"))
+    # one row per delivery in this micro-batch: a small, bounded window
     earlier = Window.orderBy(DELIVERY).rowsBetween(Window.unboundedPreceding, -1)
-    marks = with_scalars(here, prior_max).select(
-        DELIVERY,
-        "_max",
-        F.greatest(F.col("_prior"), F.max("_max").over(earlier)).alias("_seen"),
-    )
+    marks = here.select(DELIVERY, "_max", F.greatest(prior_max, F.max("_max").over(earlier)).alias("_seen"))
     return marks.select(
         DELIVERY, "_max", (F.col("_seen") - F.expr(f"INTERVAL {delay_seconds} SECONDS")).alias("_wm")
     )
@@ -198,15 +194,16 @@ def run_dedupe_within_watermark(
 
     def write(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        timed = batch.filter(F.col("txn_timestamp").isNotNull()).select(*cols).checkpoint(eager=True)
+        timed = batch.filter(F.col("txn_timestamp").isNotNull() & F.col("txn_id").isNotNull()).select(*cols)
+        timed = timed.checkpoint(eager=True)
         marks = delivery_watermarks(timed, f"{state}/progress", batch_id, span_seconds).checkpoint(eager=True)
         rows = timed.join(marks.select(DELIVERY, "_wm"), DELIVERY)
         on_time = rows.filter(F.col("_wm").isNull() | (F.col("txn_timestamp") >= F.col("_wm")))
         cands = first_per_key(on_time, ["txn_id", DELIVERY], ["file_name", "amount"])
-        lowest = marks.agg(F.min("_wm").alias("_low"))
-        prior = with_scalars(batches_of(spark, f"{state}/out", EMITTED_SCHEMA).filter(F.col("batch_id") < batch_id), lowest)
+        lowest = marks.agg(F.min("_wm")).scalar()
+        prior = batches_of(spark, f"{state}/out", EMITTED_SCHEMA).filter(F.col("batch_id") < batch_id)
         prior = prior.filter(
-            F.col("_low").isNull() | (F.col("txn_timestamp") + F.expr(f"INTERVAL {span_seconds} SECONDS") >= F.col("_low"))
+            lowest.isNull() | (F.col("txn_timestamp") + F.expr(f"INTERVAL {span_seconds} SECONDS") >= lowest)
         ).select(*cols)
         both = cands.select(*cols, "_wm", F.lit(False).alias("_prior")).unionByName(
             prior.select(*cols, F.lit(None).cast("timestamp").alias("_wm"), F.lit(True).alias("_prior"))

@@ -110,22 +110,14 @@ def run_late_row_capture(
     def write(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         earlier = batches_of(spark, progress, PROGRESS_SCHEMA).filter(F.col("batch_id") < batch_id)
-        mark = earlier.agg(F.max("max_event_time").alias("_m")).select(
-            (F.col("_m") - F.expr(f"INTERVAL {delay_seconds} SECONDS")).alias("_wm")
-        )
-        late = _late_rows(_attach(batch, mark), F.col("_wm"), window_seconds)
+        mark = earlier.agg(F.max("max_event_time") - F.expr(f"INTERVAL {delay_seconds} SECONDS")).scalar()
+        late = _late_rows(batch, mark, window_seconds)
         write_batch(late, side_table, batch_id)
         write_batch(batch.agg(F.max("txn_timestamp").alias("max_event_time")), progress, batch_id)
 
     run_available(clean_stream.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint))
 
 
-def _attach(batch: DataFrame, one_row: DataFrame) -> DataFrame:
-    from ledgerline.operators.scalars import with_scalars
-
-    return with_scalars(batch, one_row)
-
-
 # ---------------------------------------------------------------- batch equivalents
 
 
