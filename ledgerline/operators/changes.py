@@ -71,7 +71,8 @@ def version_history(
     ``every_row_new`` each reduced row is its own version. Late rows are
     placed by ``sequence``, so the result does not depend on arrival order.
     """
-    reduced = latest_per_key(df, [*keys, sequence], list(tie_break))
+    # one shuffle on the entity key; every later window and grouping is on (key, ...)
+    reduced = latest_per_key(df.repartition(*[F.col(k) for k in keys]), [*keys, sequence], list(tie_break))
     w = Window.partitionBy(*keys).orderBy(sequence)
     if every_row_new:
         versions = reduced.withColumn("valid_from", F.col(sequence))

@@ -20,9 +20,12 @@ def batch_path(table_path: str, batch_id: int) -> str:
     return f"{table_path.rstrip('/')}/{BATCH_COLUMN}={batch_id}"
 
 
-def write_batch(df: DataFrame, table_path: str, batch_id: int) -> None:
+def write_batch(df: DataFrame, table_path: str, batch_id: int, partition_by: str | None = None) -> None:
     """Write one batch as its own partition, replacing an earlier attempt of the same batch."""
-    df.write.mode("overwrite").parquet(batch_path(table_path, batch_id))
+    writer = df.write.mode("overwrite")
+    if partition_by:
+        writer = writer.partitionBy(partition_by)
+    writer.parquet(batch_path(table_path, batch_id))
 
 
 def _exists(spark: SparkSession, path: str) -> bool:

@@ -201,10 +201,7 @@ def run_dedupe_within_watermark(
         on_time = rows.filter(F.col("_wm").isNull() | (F.col("txn_timestamp") >= F.col("_wm")))
         cands = first_per_key(on_time, ["txn_id", DELIVERY], ["file_name", "amount"])
         lowest = marks.agg(F.min("_wm")).scalar()
-        prior = batches_of(spark, f"{state}/out", EMITTED_SCHEMA).filter(F.col("batch_id") < batch_id)
-        prior = prior.filter(
-            lowest.isNull() | (F.col("txn_timestamp") + F.expr(f"INTERVAL {span_seconds} SECONDS") >= lowest)
-        ).select(*cols)
+        prior = remembered_rows(spark, state, batch_id, lowest, span_seconds).select(*cols)
         both = cands.select(*cols, "_wm", F.lit(False).alias("_prior")).unionByName(
             prior.select(*cols, F.lit(None).cast("timestamp").alias("_wm"), F.lit(True).alias("_prior"))
         )
@@ -213,11 +210,32 @@ def run_dedupe_within_watermark(
         simple = sized.filter((F.col("_n") == 1) & ~F.col("_prior")).select(*cols)
         tangled = sized.filter(F.col("_n") > 1).select(*_CANDIDATE_SCHEMA.fieldNames())
         replayed = tangled.groupBy("txn_id").applyInPandas(_emit_in_order(span_seconds), EMITTED_SCHEMA)
-        write_batch(simple.unionByName(replayed), f"{state}/out", batch_id)
+        emitted = simple.unionByName(replayed).withColumn(EVENT_DAY, F.to_date("txn_timestamp"))
+        write_batch(emitted, f"{state}/out", batch_id, partition_by=EVENT_DAY)
         record_progress(marks, f"{state}/progress", batch_id)
 
     run_available(kept_stream.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint))
 
 
+EVENT_DAY = "event_day"
+_STORED_SCHEMA = T.StructType(list(EMITTED_SCHEMA.fields) + [T.StructField(EVENT_DAY, T.DateType())])
+
+
+def remembered_rows(spark: SparkSession, state: str, batch_id: int, lowest_watermark, span_seconds: int) -> DataFrame:
+    """Emitted rows of earlier micro-batches that can still be remembered.
+
+    The emitted table is partitioned by event day, so the day bound prunes
+    whole folders: a micro-batch reads only the last few days of state,
+    however long the stream has run.
+    """
+    rows = batches_of(spark, f"{state}/out", _STORED_SCHEMA).filter(F.col("batch_id") < batch_id)
+    span = F.expr(f"INTERVAL {span_seconds} SECONDS")
+    day_floor = F.to_date(lowest_watermark - span) - F.expr("INTERVAL 1 DAY")
+    return rows.filter(
+        lowest_watermark.isNull()
+        | ((F.col(EVENT_DAY) >= day_floor) & (F.col("txn_timestamp") + span >= lowest_watermark))
+    )
+
+
 def emitted_table(spark: SparkSession, state: str) -> DataFrame:
-    return batches_of(spark, f"{state}/out", EMITTED_SCHEMA).drop("batch_id")
+    return batches_of(spark, f"{state}/out", _STORED_SCHEMA).drop("batch_id", EVENT_DAY)

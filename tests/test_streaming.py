@@ -153,3 +153,22 @@ def test_customer_history_upserts_match_batch(spark, data_dir):
     got = spark.read.parquet(f"{root}/table").drop(upserts.BUCKET)
     want = S.customer_history(S.stage_customers(raw))
     assert rows_of_spark(got.select(*want.columns)) == rows_of_spark(want)
+
+
+def test_clean_transactions_stream_restart_and_replay_equal_batch(spark, data_dir):
+    from ledgerline.streaming.clean import clean_transactions_table, run_clean_transactions
+
+    raw = read_raw(spark, f"{data_dir}/sf0.001", "transactions")
+    root = tempfile.mkdtemp(prefix="clean-")
+    land(raw, by_delivery(), f"{root}/in")
+    for _ in range(2):
+        src = file_stream(spark, f"{root}/in/*/*.parquet", raw.schema, files_per_batch=60)
+        run_clean_transactions(src, f"{root}/table", f"{root}/checkpoint", name="clean_transactions_test")
+        _drop_last_commit(f"{root}/checkpoint")
+    src = file_stream(spark, f"{root}/in/*/*.parquet", raw.schema, files_per_batch=60)
+    run_clean_transactions(src, f"{root}/table", f"{root}/checkpoint", name="clean_transactions_test")
+    got = clean_transactions_table(spark, f"{root}/table").drop("process_datetime")
+    want = S.clean_transactions(raw).drop("process_datetime")
+    assert rows_of_spark(got.select(*want.columns)) == rows_of_spark(want)
+    props = {r.key: r.value for r in spark.sql("SHOW TBLPROPERTIES clean_transactions_test").collect()}
+    assert props["layer"] == "silver"
