@@ -250,6 +250,27 @@ def expectation_report(raw: dict[str, DataFrame]) -> DataFrame:
     )
 
 
+def kyc_exposure_by_branch(customers: DataFrame, accounts: DataFrame) -> DataFrame:
+    """Active balances per account branch held by customers whose current KYC is not verified.
+
+    Accounts are reduced per holder first, so the join with current
+    customers sees one row per holder and branch.
+    """
+    held = accounts.filter(F.col("status") == "ACTIVE").groupBy("branch_code", "customer_id").agg(
+        F.count(F.lit(1)).alias("_n"), F.sum("balance").alias("_b")
+    )
+    cur = customers.filter("is_current").select("customer_id", "kyc_status")
+    joined = held.join(cur, "customer_id")
+    unverified = ~F.coalesce(F.col("kyc_status") == "VERIFIED", F.lit(False))
+    return joined.groupBy("branch_code").agg(
+        F.sum("_n").cast("bigint").alias("active_accounts"),
+        F.sum(F.when(unverified, F.col("_n")).otherwise(0)).cast("bigint").alias("unverified_accounts"),
+        F.count_if(unverified).alias("unverified_holders"),
+        F.coalesce(F.sum(F.when(unverified, F.col("_b"))), F.lit(0)).cast("decimal(28,2)").alias("unverified_balance"),
+        F.sum("_b").cast("decimal(28,2)").alias("active_balance"),
+    )
+
+
 def balance_percentiles_by_type(accounts: DataFrame) -> DataFrame:
     fr = {"p25": 0.25, "p50": 0.5, "p75": 0.75, "p90": 0.9, "p99": 0.99}
     q = nearest_rank(accounts, ["account_type"], "balance", fr)
@@ -321,6 +342,10 @@ def expectation_report_job(spark: SparkSession, tables: str) -> DataFrame:
     return expectation_report({f: read_raw(spark, tables, f) for f in ("transactions", "accounts", "customers", "branches")})
 
 
+def kyc_exposure_by_branch_report(spark: SparkSession, tables: str) -> DataFrame:
+    return kyc_exposure_by_branch(S.silver_customers(spark, tables), S.silver_accounts(spark, tables))
+
+
 def balance_percentiles_by_type_report(spark: SparkSession, tables: str) -> DataFrame:
     return balance_percentiles_by_type(S.silver_accounts(spark, tables))
 

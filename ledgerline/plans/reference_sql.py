@@ -758,3 +758,13 @@ FROM (SELECT file_name, min(ingest_datetime) AS ingest_datetime, count(*) AS row
 JOIN (SELECT file_name, count(*) AS distinct_rows FROM (SELECT DISTINCT * FROM raw_transactions) GROUP BY ALL) d USING (file_name)
 LEFT JOIN (SELECT file_name, count(*) AS kept FROM clean_tx GROUP BY ALL) k USING (file_name)
 """)
+
+KYC_EXPOSURE_BY_BRANCH = with_clean_tables("""
+SELECT a.branch_code, count(*) AS active_accounts,
+  count(*) FILTER (WHERE c.kyc_status IS DISTINCT FROM 'VERIFIED') AS unverified_accounts,
+  count(DISTINCT a.customer_id) FILTER (WHERE c.kyc_status IS DISTINCT FROM 'VERIFIED') AS unverified_holders,
+  CAST(coalesce(sum(a.balance) FILTER (WHERE c.kyc_status IS DISTINCT FROM 'VERIFIED'), 0) AS DECIMAL(28,2)) AS unverified_balance,
+  CAST(sum(a.balance) AS DECIMAL(28,2)) AS active_balance
+FROM silver_acc a JOIN (SELECT * FROM silver_cus WHERE is_current) c USING (customer_id)
+WHERE a.status = 'ACTIVE' GROUP BY a.branch_code
+""")

@@ -46,6 +46,7 @@ CASES = [
     ("amount_outliers_per_account", patterns.amount_outliers_per_account_report, R.AMOUNT_OUTLIERS_PER_ACCOUNT),
     ("quarantine_rejected_transactions", audits.quarantine_report, R.QUARANTINE_REJECTED_TRANSACTIONS),
     ("delivery_file_stats", audits.delivery_file_stats_report, R.DELIVERY_FILE_STATS),
+    ("kyc_exposure_by_branch", audits.kyc_exposure_by_branch_report, R.KYC_EXPOSURE_BY_BRANCH),
 ]
 
 
