@@ -24,6 +24,7 @@ from pyspark.sql import types as T
 from ledgerline.functions import parse_timestamp
 from ledgerline.sources import landing
 from ledgerline.sources.store import label_table, read_batches, write_batch
+from ledgerline.sources.tables import use_utc
 
 # Declared columns of each feed, in order.
 FEED_COLUMNS = {
@@ -65,6 +66,7 @@ class FeedLocations:
 
 
 def _stream_lines(spark: SparkSession, folder: str, max_files: int) -> DataFrame:
+    use_utc(spark)
     return (
         spark.readStream.format("text")
         .option("maxFilesPerTrigger", max_files)

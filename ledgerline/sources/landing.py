@@ -41,6 +41,9 @@ def read_landed_lines(spark: SparkSession, paths: str | Sequence[str]) -> DataFr
     first line of each file: the earliest row of the split that starts at
     byte 0, found with one grouping rather than by numbering every line.
     """
+    from ledgerline.sources.tables import use_utc
+
+    use_utc(spark)
     raw = spark.read.format("text").load(paths if isinstance(paths, str) else list(paths))
     return lines_with_header_flag(
         raw.select(
@@ -176,6 +179,8 @@ def landed_file_audit(spark: SparkSession, tables: str) -> DataFrame:
     """Drift audit over the table of landed lines kept next to the raw tables."""
     from ledgerline.sources.ingest import FEED_COLUMNS
 
-    raw = spark.read.parquet(f"{tables.rstrip('/')}/landed_lines.parquet")
+    from ledgerline.sources.tables import read_table
+
+    raw = read_table(spark, tables, "landed_lines")
     lines = from_line_table(raw).join(raw.select("file_name", "feed").distinct(), "file_name")
     return drift_audit(lines, FEED_COLUMNS)

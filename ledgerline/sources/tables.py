@@ -12,11 +12,22 @@ from pyspark.sql import DataFrame, SparkSession
 FEEDS = ("transactions", "accounts", "customers", "branches")
 
 
+def use_utc(spark: SparkSession) -> None:
+    """Stored times are UTC instants and every rule (hours, days, months) is stated in UTC.
+
+    Expressions take the session time zone when they are built, so jobs pin
+    it before reading their inputs.
+    """
+    if spark.conf.get("spark.sql.session.timeZone", None) != "UTC":
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+
+
 def table_path(base: str, name: str) -> str:
     return f"{base.rstrip('/')}/{name}.parquet"
 
 
 def read_table(spark: SparkSession, base: str, name: str) -> DataFrame:
+    use_utc(spark)
     return spark.read.parquet(table_path(base, name))
 
 

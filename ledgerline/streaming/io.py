@@ -9,10 +9,12 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ledgerline.sources.store import BATCH_COLUMN, _exists, write_batch
+from ledgerline.sources.tables import use_utc
 
 
 def file_stream(spark: SparkSession, folder: str, schema: T.StructType, files_per_batch: int = 1) -> DataFrame:
     """Parquet files of a folder as a stream, taken in landing order, ``files_per_batch`` per micro-batch."""
+    use_utc(spark)
     return (
         spark.readStream.schema(schema)
         .option("maxFilesPerTrigger", files_per_batch)
