@@ -13,7 +13,11 @@ the job. These operators split each key's timeline into fixed time buckets:
   neighbouring bucket so a bucket-local window sees every candidate.
 
 Everything is built from groupings, joins and windows; no Python runs on the
-executors.
+executors. Keys are packed into one struct column: struct equality treats
+NULL fields as equal, so NULL keys form groups, and the joins between
+row-level and per-bucket results stay plain equi-joins on ``(key, bucket)``,
+which reuse the partitioning of the row-level window instead of shuffling
+the large side again.
 """
 
 from __future__ import annotations
@@ -23,9 +27,14 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ledgerline.operators.joins import null_safe_join
+from ledgerline.operators.reuse import shared
 
 MICROS = 1_000_000
+KEY = "_key"
+
+
+def _packed(df: DataFrame, keys: Sequence[str]) -> DataFrame:
+    return df.withColumn(KEY, F.struct(*[F.col(k) for k in keys]))
 
 
 def epoch_micros(ts: str | Column) -> Column:
@@ -55,30 +64,31 @@ def running_aggregates(
     sums = sums or {}
     maxes = maxes or {}
     ts = order[0]
-    b = df.withColumn("_bucket", time_bucket(ts, bucket_seconds))
+    b = _packed(df, keys).withColumn("_bucket", time_bucket(ts, bucket_seconds))
     for name, expr in {**sums, **maxes}.items():
         b = b.withColumn(f"_v_{name}", expr)
-    local_w = Window.partitionBy(*keys, "_bucket").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+    b = shared(b)
+    local_w = Window.partitionBy(KEY, "_bucket").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
     local = b.select(
         "*",
         *[F.sum(f"_v_{n}").over(local_w).alias(f"_l_{n}") for n in sums],
         *[F.max(f"_v_{n}").over(local_w).alias(f"_l_{n}") for n in maxes],
         *([F.count(F.lit(1)).over(local_w).alias("_l_pos")] if position else []),
     )
-    per_bucket = b.groupBy(*keys, "_bucket").agg(
+    per_bucket = local.groupBy(KEY, "_bucket").agg(
         *[F.sum(f"_v_{n}").alias(f"_t_{n}") for n in sums],
         *[F.max(f"_v_{n}").alias(f"_t_{n}") for n in maxes],
         F.count(F.lit(1)).alias("_t_rows"),
     )
-    before = Window.partitionBy(*keys).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
+    before = Window.partitionBy(KEY).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
     offsets = per_bucket.select(
-        *keys,
+        KEY,
         "_bucket",
         *[F.sum(f"_t_{n}").over(before).alias(f"_o_{n}") for n in sums],
         *[F.max(f"_t_{n}").over(before).alias(f"_o_{n}") for n in maxes],
         F.coalesce(F.sum("_t_rows").over(before), F.lit(0)).alias("_o_rows"),
     )
-    joined = null_safe_join(local, offsets, [*keys, "_bucket"])
+    joined = local.join(offsets, [KEY, "_bucket"])
     out = {}
     for n in sums:
         out[n] = F.coalesce(F.col(f"_o_{n}"), F.lit(0)) + F.col(f"_l_{n}")
@@ -87,7 +97,7 @@ def running_aggregates(
     if position:
         out[position] = F.col("_o_rows") + F.col("_l_pos")
     res = joined.withColumns(out)
-    return res.drop(*[c for c in res.columns if c.startswith(("_v_", "_l_", "_o_", "_t_")) or c == "_bucket"])
+    return res.drop(*[c for c in res.columns if c.startswith(("_v_", "_l_", "_o_", "_t_")) or c in ("_bucket", KEY)])
 
 
 def previous_time(
@@ -95,15 +105,15 @@ def previous_time(
 ) -> DataFrame:
     """Add the timestamp of the previous row of the same key in ``order`` (NULL for the first)."""
     ts = order[0]
-    b = df.withColumn("_bucket", time_bucket(ts, bucket_seconds))
-    w = Window.partitionBy(*keys, "_bucket").orderBy(*order)
+    b = shared(_packed(df, keys).withColumn("_bucket", time_bucket(ts, bucket_seconds)))
+    w = Window.partitionBy(KEY, "_bucket").orderBy(*order)
     local = b.withColumn("_lag", F.lag(ts).over(w))
-    last_in_bucket = b.groupBy(*keys, "_bucket").agg(F.max(ts).alias("_last"))
+    last_in_bucket = local.groupBy(KEY, "_bucket").agg(F.max(ts).alias("_last"))
     prev_bucket = last_in_bucket.select(
-        *keys, "_bucket", F.lag("_last").over(Window.partitionBy(*keys).orderBy("_bucket")).alias("_carry")
+        KEY, "_bucket", F.lag("_last").over(Window.partitionBy(KEY).orderBy("_bucket")).alias("_carry")
     )
-    joined = null_safe_join(local, prev_bucket, [*keys, "_bucket"])
-    return joined.withColumn(out, F.coalesce(F.col("_lag"), F.col("_carry"))).drop("_lag", "_carry", "_bucket")
+    joined = local.join(prev_bucket, [KEY, "_bucket"])
+    return joined.withColumn(out, F.coalesce(F.col("_lag"), F.col("_carry"))).drop("_lag", "_carry", "_bucket", KEY)
 
 
 def range_counts(
@@ -126,7 +136,7 @@ def range_counts(
     bucket_len = max(span, 1)
     flag = (counted if counted is not None else F.lit(True)).cast("int")
     base = df.withColumn("_t", epoch_micros(ts)).withColumn("_cnt", flag)
-    base = base.withColumn("_bucket", F.floor(F.col("_t") / F.lit(bucket_len)).cast("bigint"))
+    base = shared(base.withColumn("_bucket", F.floor(F.col("_t") / F.lit(bucket_len)).cast("bigint")))
     # candidates later than the row sit in the next bucket, earlier ones in the previous
     shift = 1 if upper_micros > 0 else -1
     own = base.withColumn("_target", F.lit(1))

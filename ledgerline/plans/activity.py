@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from ledgerline.operators.reuse import shared
 from ledgerline.plans import silver as S
 from ledgerline.plans.gold import numeric_account_id
 
@@ -75,7 +76,7 @@ def active_pairs(t: DataFrame, accounts: DataFrame) -> DataFrame:
 
 
 def monthly_active_customers(t: DataFrame, accounts: DataFrame) -> DataFrame:
-    pairs = active_pairs(t, accounts)
+    pairs = shared(active_pairs(t, accounts))
     customers = pairs.select("month_start", "customer_id").distinct().groupBy("month_start").agg(
         F.count(F.lit(1)).alias("active_customers")
     )
@@ -94,7 +95,7 @@ def approx_active_customers_by_month(t: DataFrame, accounts: DataFrame, rsd: flo
 
 
 def customer_monthly_retention(t: DataFrame, accounts: DataFrame) -> DataFrame:
-    active = active_pairs(t, accounts).select("month_start", "customer_id").distinct()
+    active = shared(active_pairs(t, accounts).select("month_start", "customer_id").distinct())
     nxt = active.select(F.add_months("month_start", -1).alias("month_start"), "customer_id", F.lit(1).alias("_again"))
     latest = active.agg(F.max("month_start")).scalar()
     joined = active.join(nxt, ["month_start", "customer_id"], "left")
@@ -214,6 +215,7 @@ def heavy_hitter_accounts(t: DataFrame, share: float = 0.01) -> DataFrame:
     Per-account counts are exact and aggregate map-side, so the shuffle holds
     one row per account per task; the result has fewer than ``1 / share`` rows.
     """
+    t = shared(t.select("account_id"))
     counts = t.groupBy("account_id").agg(F.count(F.lit(1)).alias("estimated_count"))
     total = t.agg(F.count(F.lit(1))).scalar()
     return counts.filter(F.col("estimated_count") > total * F.lit(share)).select("account_id", "estimated_count")

@@ -19,6 +19,7 @@ from ledgerline.operators.graph import connected_components
 from ledgerline.operators.ordered import MICROS
 from ledgerline.operators.quality import rule_report
 from ledgerline.operators.quantiles import nearest_rank, rank_desc
+from ledgerline.operators.reuse import shared
 from ledgerline.plans import rules as R
 from ledgerline.plans import silver as S
 from ledgerline.plans.gold import numeric_account_id
@@ -123,7 +124,7 @@ def shared_pan_customers(raw_customers: DataFrame) -> DataFrame:
 
 
 def duplicate_person_groups(raw_customers: DataFrame) -> DataFrame:
-    keys = current_identity_keys(raw_customers)
+    keys = shared(current_identity_keys(raw_customers))
     phone10 = F.when(F.length("_phone") >= 10, F.substring("_phone", -10, 10))
     edges = (
         keys.select("customer_id", F.concat(F.lit("e:"), F.col("_email")).alias("key")).filter(
@@ -186,6 +187,7 @@ def quarantine_rejected_transactions(raw: DataFrame) -> DataFrame:
         trim_upper("status").alias("status"),
         "file_name", "ingest_datetime",
     ).withColumn("_reason", _rejection_reason())
+    typed = shared(typed)
     valid = typed.filter(F.col("_reason").isNull())
     order = F.struct("ingest_datetime", "file_name", "amount", "account_id", "txn_timestamp", "txn_type", "channel", "status")
     winner = valid.groupBy("txn_id").agg(F.min(F.struct(order.alias("o"), F.struct(*[f"r_{c}" for c in RAW_TRANSACTION_COLUMNS]).alias("r"))).alias("_w"))
@@ -205,6 +207,7 @@ def quarantine_rejected_transactions(raw: DataFrame) -> DataFrame:
 
 
 def delivery_file_stats(raw: DataFrame) -> DataFrame:
+    raw = shared(raw)
     parsed = S.parse_transactions(raw)
     first_seen = parsed.filter(F.col("txn_id").isNotNull()).groupBy("txn_id").agg(
         F.min("ingest_datetime").alias("_first")
@@ -280,9 +283,9 @@ def balance_percentiles_by_type(accounts: DataFrame) -> DataFrame:
 
 def customer_value_percentile(customers: DataFrame, accounts: DataFrame) -> DataFrame:
     holdings = accounts.groupBy("customer_id").agg(F.sum("balance").alias("_b"))
-    cur = customers.filter("is_current").select("customer_id").join(holdings, "customer_id", "left").select(
+    cur = shared(customers.filter("is_current").select("customer_id").join(holdings, "customer_id", "left").select(
         "customer_id", F.coalesce("_b", F.lit(0)).cast("decimal(28,2)").alias("total_balance")
-    )
+    ))
     ranks = rank_desc(cur, [], "total_balance")
     band = (F.floor(F.lit(100) * (F.col("rank") - 1) / F.col("total")) + 1).cast("int")
     return cur.join(ranks, "total_balance").select(

@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerline.functions import mean_half_up
+from ledgerline.operators.reuse import shared
 from ledgerline.plans import silver as S
 from ledgerline.sources.tables import read_raw
 
@@ -136,6 +137,7 @@ def branch_summary(branches: DataFrame, accounts: DataFrame, transactions: DataF
 
 def customer_360(customers: DataFrame, accounts: DataFrame, transactions: DataFrame, history: str = "current") -> DataFrame:
     """One row per customer (version) with holdings and transaction activity; missing measures are 0."""
+    accounts = shared(accounts)
     holdings = accounts.groupBy("customer_id").agg(
         F.count(F.lit(1)).alias("account_count"),
         F.sum("balance").alias("_balance"),

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ledgerline.operators.changes import latest_per_key, snapshot_diff, valid_at
+from ledgerline.operators.reuse import shared
 from ledgerline.plans import silver as S
 from ledgerline.plans.gold import numeric_account_id
 from ledgerline.sources.tables import read_raw
@@ -80,7 +81,7 @@ def transactions_region_at_time(t: DataFrame, accounts: DataFrame, branches: Dat
         "txn_id", F.col("account_id").cast("bigint").alias("_num"), "txn_timestamp", "amount"
     )
     acc = accounts.select(F.col("account_id").alias("_acc"), numeric_account_id().alias("_num"), "branch_code")
-    pairs = tx.join(acc, "_num")
+    pairs = shared(tx.join(acc, "_num"))
     versions = branches.select(
         "branch_code", F.col("region").alias("_r"), "valid_from", "valid_to", "is_current"
     )
@@ -110,7 +111,7 @@ def account_status_changes(staged: DataFrame) -> DataFrame:
 
 
 def _account_snapshots(raw_accounts: DataFrame, cutoff: str):
-    staged = S.stage_accounts(raw_accounts)
+    staged = shared(S.stage_accounts(raw_accounts))
     before = S.latest_accounts(staged.filter(F.col("ingest_datetime") <= F.lit(cutoff).cast("timestamp")))
     after = S.latest_accounts(staged)
     return before, after

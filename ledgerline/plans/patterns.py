@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from ledgerline.operators.ordered import MICROS, previous_time, range_counts, running_aggregates
 from ledgerline.operators.quantiles import nearest_rank
+from ledgerline.operators.reuse import shared
 from ledgerline.plans import silver as S
 
 
@@ -108,7 +109,7 @@ def possible_double_charges(t: DataFrame, seconds: int = 600) -> DataFrame:
     """Band self-join: rows meet only within the same account, amount, type, channel and adjacent time buckets."""
     keys = ["account_id", "amount", "txn_type", "channel"]
     rows = _timed(t).select("txn_id", *keys, F.unix_seconds("txn_timestamp").alias("_s"))
-    rows = rows.withColumn("_b", F.floor(F.col("_s") / F.lit(seconds)))
+    rows = shared(rows.withColumn("_b", F.floor(F.col("_s") / F.lit(seconds))))
     left = rows.select(*keys, "_b", F.col("txn_id").alias("_lid"), F.col("_s").alias("_ls"))
     right_own = rows.select(*keys, "_b", F.col("txn_id").alias("_rid"), F.col("_s").alias("_rs"))
     right_next = right_own.withColumn("_b", F.col("_b") - 1)
@@ -124,7 +125,7 @@ def possible_double_charges(t: DataFrame, seconds: int = 600) -> DataFrame:
 
 
 def amount_outliers_per_account(t: DataFrame, min_rows: int = 20, factor: int = 10) -> DataFrame:
-    ok = t.filter(F.col("status") == "SUCCESS").select("txn_id", "account_id", "amount")
+    ok = shared(t.filter(F.col("status") == "SUCCESS").select("txn_id", "account_id", "amount"))
     med = nearest_rank(ok, ["account_id"], "amount", {"m": 0.5}).filter(F.col("rows") >= min_rows)
     dev = ok.join(med.select("account_id", "m"), "account_id").withColumn("_dev", F.abs(F.col("amount") - F.col("m")))
     mad = nearest_rank(dev, ["account_id"], "_dev", {"mad": 0.5}).select("account_id", "mad")

@@ -34,6 +34,7 @@ from ledgerline.functions import (
 )
 from ledgerline.operators.changes import first_by_aggregation, first_per_key, latest_per_key, version_history
 from ledgerline.operators.quality import enforce
+from ledgerline.operators.reuse import shared
 from ledgerline.plans import rules as R
 from ledgerline.sources.tables import read_raw
 
@@ -135,7 +136,7 @@ def clean_transactions(raw: DataFrame, now=None, observation=None) -> DataFrame:
 
 def latest_transactions(raw: DataFrame) -> DataFrame:
     """Final outcome per ``txn_id``: the latest kept delivery, next to the first one's status."""
-    kept = kept_transactions(raw).filter(F.col("txn_id").isNotNull())
+    kept = shared(kept_transactions(raw).filter(F.col("txn_id").isNotNull()))
     first = first_per_key(kept, ["txn_id"], TRANSACTION_ORDER).select("txn_id", F.col("status").alias("first_status"))
     last = latest_per_key(kept, ["txn_id"], TRANSACTION_ORDER)
     return (
