@@ -56,3 +56,31 @@ def ensure_checkpoint_dir(spark: SparkSession, fallback: str) -> str:
 def run_dir(spark: SparkSession, name: str) -> str:
     """A fresh folder under the shared scratch area for one run of a stored job."""
     return f"{shared_dir(spark)}/ledgerline/{name}/{uuid.uuid4().hex}"
+
+
+def cluster_settings(total_cores: int, target_partition_mb: int = 256) -> dict[str, str]:
+    """Settings for a large cluster: partition sizes that fit executor memory, adaptive re-planning.
+
+    * Shuffles start wide (three tasks per core) and adaptive execution
+      coalesces them towards ``target_partition_mb``; skewed partitions of
+      joins are split.
+    * File splits of ``target_partition_mb`` keep scan tasks in memory.
+    * Streaming state lives in RocksDB, so deduplication and windowed state
+      can exceed the JVM heap.
+
+    Apply with ``SparkSession.builder.config(map=cluster_settings(n))``.
+    """
+    size = f"{target_partition_mb}MB"
+    return {
+        "spark.sql.session.timeZone": "UTC",
+        "spark.sql.shuffle.partitions": str(max(3 * total_cores, 200)),
+        "spark.sql.adaptive.enabled": "true",
+        "spark.sql.adaptive.coalescePartitions.enabled": "true",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": size,
+        "spark.sql.adaptive.skewJoin.enabled": "true",
+        "spark.sql.files.maxPartitionBytes": size,
+        "spark.sql.sources.partitionOverwriteMode": "dynamic",
+        "spark.sql.streaming.stateStore.providerClass":
+            "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+        "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    }
