@@ -3,11 +3,12 @@
 Watermark rule: the watermark in force for a micro-batch is the largest
 event time of all earlier batches minus the allowed delay (none for the
 first batch); a row whose window ends at or before it is late. This is
-Spark's own watermark, used as-is for the windowed counts. Late rows are
-captured by a second query that keeps the same watermark in a small
-per-batch progress table, because Spark drops late rows silently.
+Spark's own watermark, used as-is by :func:`run_hourly_channel_counts` when
+every micro-batch is one delivery. When micro-batches carry many
+deliveries, :mod:`ledgerline.streaming.deliveries` applies the same rule
+per delivery and also keeps the late rows.
 
-Batch functions with the same semantics (given the batch of every row)
+Batch functions with the same semantics (given the delivery of every row)
 are provided for back-filling and for checking the streams.
 """
 
@@ -19,7 +20,7 @@ from pyspark.sql import types as T
 
 from ledgerline.operators.ordered import MICROS
 from ledgerline.sources.store import write_batch
-from ledgerline.streaming.io import batches_of, latest_by_key, run_available
+from ledgerline.streaming.io import latest_by_key, run_available
 
 HOURLY_SCHEMA = T.StructType(
     [
@@ -32,7 +33,6 @@ HOURLY_SCHEMA = T.StructType(
         T.StructField("total_amount", T.DecimalType(20, 2)),
     ]
 )
-PROGRESS_SCHEMA = T.StructType([T.StructField("max_event_time", T.TimestampType())])
 
 
 def hourly_channel_stream(clean_stream: DataFrame, delay: str = "1 day", window: str = "1 hour") -> DataFrame:
@@ -75,18 +75,6 @@ def failure_spikes(hourly: DataFrame, min_txns: int = 10, min_rate: float = 0.2)
     )
 
 
-LATE_SCHEMA = T.StructType(
-    [
-        T.StructField("txn_id", T.IntegerType()),
-        T.StructField("txn_timestamp", T.TimestampType()),
-        T.StructField("channel_category", T.StringType()),
-        T.StructField("ingest_datetime", T.TimestampType()),
-        T.StructField("watermark", T.TimestampType()),
-        T.StructField("hours_late", T.DoubleType()),
-    ]
-)
-
-
 def _late_rows(batch: DataFrame, watermark, window_seconds: int) -> DataFrame:
     end_micros = (F.floor(F.unix_micros("txn_timestamp") / F.lit(window_seconds * MICROS)) + 1) * F.lit(window_seconds * MICROS)
     late = batch.filter(F.col("txn_timestamp").isNotNull()).filter(end_micros <= F.unix_micros(watermark))
@@ -96,28 +84,6 @@ def _late_rows(batch: DataFrame, watermark, window_seconds: int) -> DataFrame:
     )
 
 
-def run_late_row_capture(
-    clean_stream: DataFrame, side_table: str, progress: str, checkpoint: str, delay_seconds: int = 86400,
-    window_seconds: int = 3600,
-) -> None:
-    """Write the rows a windowed stream would drop as late to a side table, with their watermark.
-
-    The watermark for batch N is read from the progress table of batches
-    before N, so a re-run batch sees the same watermark and rewrites the
-    same rows.
-    """
-
-    def write(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        earlier = batches_of(spark, progress, PROGRESS_SCHEMA).filter(F.col("batch_id") < batch_id)
-        mark = earlier.agg(F.max("max_event_time") - F.expr(f"INTERVAL {delay_seconds} SECONDS")).scalar()
-        late = _late_rows(batch, mark, window_seconds)
-        write_batch(late, side_table, batch_id)
-        write_batch(batch.agg(F.max("txn_timestamp").alias("max_event_time")), progress, batch_id)
-
-    run_available(clean_stream.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint))
-
-
 # ---------------------------------------------------------------- batch equivalents
 
 
