@@ -29,6 +29,8 @@ def cumulative_counts(
     parts = counts.sparkSession.conf.get("spark.sql.shuffle.partitions")
     ranged = counts.repartitionByRange(int(parts), *[F.col(g) for g in groups], order_col)
     ranged = ranged.withColumn("_pid", F.spark_partition_id()).checkpoint(eager=True)
+    # one row per partition and group: a group spans at most as many rows as there are partitions,
+    # so the windows over this table stay small even without group columns
     totals = ranged.groupBy("_pid", *groups).agg(F.sum("n").alias("_pn"))
     gw = Window.partitionBy(*groups)
     offsets = totals.select(
