@@ -179,6 +179,25 @@ def region_monthly_flows(t: DataFrame, accounts: DataFrame, branches: DataFrame)
     )
 
 
+def branch_monthly_flows(t: DataFrame, accounts: DataFrame) -> DataFrame:
+    """Monthly successful inbound and outbound amounts per account branch code."""
+    d = F.col("transaction_direction")
+    per_account = _success_timed(t).groupBy(
+        F.col("account_id").cast("bigint").alias("_num"), month_start().alias("month_start")
+    ).agg(
+        F.sum(F.when(d == "INBOUND", F.col("amount"))).alias("_in"),
+        F.sum(F.when(d == "OUTBOUND", F.col("amount"))).alias("_out"),
+        F.count(F.lit(1)).alias("_n"),
+    )
+    acc = accounts.select("branch_code", numeric_account_id().alias("_num"))
+    return per_account.join(acc, "_num").groupBy("branch_code", "month_start").agg(
+        F.coalesce(F.sum("_in"), _zero2()).cast("decimal(20,2)").alias("inbound_amount"),
+        F.coalesce(F.sum("_out"), _zero2()).cast("decimal(20,2)").alias("outbound_amount"),
+        (F.coalesce(F.sum("_in"), _zero2()) - F.coalesce(F.sum("_out"), _zero2())).cast("decimal(21,2)").alias("net_flow"),
+        F.sum("_n").cast("bigint").alias("txn_count"),
+    )
+
+
 def inactive_active_accounts(t: DataFrame, accounts: DataFrame, as_of: str = "2025-01-01 00:00:00", days: int = 90) -> DataFrame:
     ref = F.lit(as_of).cast("timestamp")
     last = (
@@ -280,6 +299,10 @@ def region_monthly_flows_report(spark: SparkSession, tables: str) -> DataFrame:
     return region_monthly_flows(_t(spark, tables), S.silver_accounts(spark, tables), S.silver_branches(spark, tables))
 
 
+def branch_monthly_flows_report(spark: SparkSession, tables: str) -> DataFrame:
+    return branch_monthly_flows(_t(spark, tables), S.silver_accounts(spark, tables))
+
+
 def inactive_active_accounts_report(spark: SparkSession, tables: str) -> DataFrame:
     return inactive_active_accounts(_t(spark, tables), S.silver_accounts(spark, tables))
 

@@ -110,6 +110,13 @@ def account_status_changes(staged: DataFrame) -> DataFrame:
     )
 
 
+def status_transitions_by_month(changes: DataFrame) -> DataFrame:
+    """Monthly counts of account status changes, e.g. dormant accounts reactivated."""
+    return changes.groupBy(
+        F.trunc(F.to_date("changed_at"), "month").alias("month_start"), "from_status", "to_status"
+    ).agg(F.count(F.lit(1)).alias("accounts"))
+
+
 def _account_snapshots(raw_accounts: DataFrame, cutoff: str):
     staged = shared(S.stage_accounts(raw_accounts))
     before = S.latest_accounts(staged.filter(F.col("ingest_datetime") <= F.lit(cutoff).cast("timestamp")))
@@ -173,6 +180,10 @@ def account_status_changes_report(spark: SparkSession, tables: str) -> DataFrame
     return account_status_changes(S.staged_accounts(spark, tables))
 
 
+def status_transitions_by_month_report(spark: SparkSession, tables: str) -> DataFrame:
+    return status_transitions_by_month(account_status_changes(S.staged_accounts(spark, tables)))
+
+
 def change_feed_accounts_report(spark: SparkSession, tables: str) -> DataFrame:
     return change_feed_accounts(read_raw(spark, tables, "accounts"))
 

@@ -768,3 +768,26 @@ SELECT a.branch_code, count(*) AS active_accounts,
 FROM silver_acc a JOIN (SELECT * FROM silver_cus WHERE is_current) c USING (customer_id)
 WHERE a.status = 'ACTIVE' GROUP BY a.branch_code
 """)
+
+STATUS_TRANSITIONS_BY_MONTH = with_clean_tables("""
+SELECT CAST(date_trunc('month', ingest_datetime) AS DATE) AS month_start, prev AS from_status, status AS to_status,
+  count(*) AS accounts
+FROM (SELECT *, lag(status) OVER w AS prev, row_number() OVER w AS pos FROM (
+        SELECT * EXCLUDE (rn) FROM (SELECT *, row_number() OVER (PARTITION BY account_id, ingest_datetime
+          ORDER BY file_name DESC, balance DESC, customer_id DESC, opened_date DESC NULLS LAST, account_type DESC NULLS LAST,
+          currency DESC NULLS LAST, branch_code DESC NULLS LAST, status DESC) AS rn FROM acc_stage) WHERE rn = 1)
+      WINDOW w AS (PARTITION BY account_id ORDER BY ingest_datetime))
+WHERE pos > 1 AND prev IS DISTINCT FROM status
+GROUP BY ALL
+""")
+
+BRANCH_MONTHLY_FLOWS = with_clean_tables(f"""
+SELECT a.branch_code, CAST(date_trunc('month', t.txn_timestamp) AS DATE) AS month_start,
+  CAST(coalesce(sum(t.amount) FILTER (WHERE t.transaction_direction = 'INBOUND'), 0) AS DECIMAL(20,2)) AS inbound_amount,
+  CAST(coalesce(sum(t.amount) FILTER (WHERE t.transaction_direction = 'OUTBOUND'), 0) AS DECIMAL(20,2)) AS outbound_amount,
+  CAST(coalesce(sum(t.amount) FILTER (WHERE t.transaction_direction = 'INBOUND'), 0)
+     - coalesce(sum(t.amount) FILTER (WHERE t.transaction_direction = 'OUTBOUND'), 0) AS DECIMAL(21,2)) AS net_flow,
+  count(*) AS txn_count
+FROM {_SUCCESS_TIMED} t JOIN silver_acc a ON {_NUM} = t.account_id
+GROUP BY ALL
+""")

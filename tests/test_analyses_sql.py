@@ -47,6 +47,8 @@ CASES = [
     ("quarantine_rejected_transactions", audits.quarantine_report, R.QUARANTINE_REJECTED_TRANSACTIONS),
     ("delivery_file_stats", audits.delivery_file_stats_report, R.DELIVERY_FILE_STATS),
     ("kyc_exposure_by_branch", audits.kyc_exposure_by_branch_report, R.KYC_EXPOSURE_BY_BRANCH),
+    ("status_transitions_by_month", history.status_transitions_by_month_report, R.STATUS_TRANSITIONS_BY_MONTH),
+    ("branch_monthly_flows", activity.branch_monthly_flows_report, R.BRANCH_MONTHLY_FLOWS),
 ]
 
 
