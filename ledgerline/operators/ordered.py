@@ -38,6 +38,7 @@ def _packed(df: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 
 def epoch_micros(ts: str | Column) -> Column:
+    """Microseconds since the epoch of a timestamp column."""
     c = F.col(ts) if isinstance(ts, str) else ts
     return F.unix_micros(c)
 

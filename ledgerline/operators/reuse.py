@@ -14,4 +14,5 @@ from pyspark.sql import DataFrame
 
 
 def shared(df: DataFrame) -> DataFrame:
+    """Materialise ``df`` once to the checkpoint folder and return the stored copy."""
     return df.checkpoint(eager=True)

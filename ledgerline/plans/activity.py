@@ -23,10 +23,12 @@ def _success_timed(t: DataFrame) -> DataFrame:
 
 
 def month_start(ts: str = "txn_timestamp"):
+    """First day of the UTC month of a timestamp column."""
     return F.trunc(F.to_date(F.col(ts)), "month")
 
 
 def daily_channel_volume(t: DataFrame) -> DataFrame:
+    """Per UTC day and channel category: transactions, successes and their amounts."""
     ok = F.col("status") == "SUCCESS"
     return (
         t.filter(F.col("txn_timestamp").isNotNull())
@@ -41,6 +43,7 @@ def daily_channel_volume(t: DataFrame) -> DataFrame:
 
 
 def account_monthly_activity(t: DataFrame) -> DataFrame:
+    """Per account and month: successful inbound and outbound amounts, net flow and count."""
     d = F.col("transaction_direction")
     g = _success_timed(t).groupBy("account_id", month_start().alias("month_start")).agg(
         F.coalesce(F.sum(F.when(d == "INBOUND", F.col("amount"))), _zero2()).cast("decimal(20,2)").alias("credits"),
@@ -54,6 +57,7 @@ def account_monthly_activity(t: DataFrame) -> DataFrame:
 
 
 def failure_rate_by_channel_hour(t: DataFrame) -> DataFrame:
+    """Per channel category and UTC hour: failed and pending counts and the failure rate."""
     return (
         t.filter(F.col("txn_timestamp").isNotNull())
         .groupBy("channel_category", F.hour("txn_timestamp").alias("hour"))
@@ -76,6 +80,7 @@ def active_pairs(t: DataFrame, accounts: DataFrame) -> DataFrame:
 
 
 def monthly_active_customers(t: DataFrame, accounts: DataFrame) -> DataFrame:
+    """Per month, exact distinct customers and accounts with a successful transaction."""
     pairs = shared(active_pairs(t, accounts))
     customers = pairs.select("month_start", "customer_id").distinct().groupBy("month_start").agg(
         F.count(F.lit(1)).alias("active_customers")
@@ -95,6 +100,7 @@ def approx_active_customers_by_month(t: DataFrame, accounts: DataFrame, rsd: flo
 
 
 def customer_monthly_retention(t: DataFrame, accounts: DataFrame) -> DataFrame:
+    """Per month (but the latest), active customers and how many are active again next month."""
     active = shared(active_pairs(t, accounts).select("month_start", "customer_id").distinct())
     nxt = active.select(F.add_months("month_start", -1).alias("month_start"), "customer_id", F.lit(1).alias("_again"))
     latest = active.agg(F.max("month_start")).scalar()
@@ -121,6 +127,7 @@ def top_accounts_monthly_volume(t: DataFrame, top: int = 10) -> DataFrame:
 
 
 def top_customers_per_branch(accounts: DataFrame, top: int = 5) -> DataFrame:
+    """Top customers by total balance at each branch code."""
     g = accounts.filter(F.col("branch_code").isNotNull()).groupBy("branch_code", "customer_id").agg(
         F.sum("balance").alias("total_balance"), F.count(F.lit(1)).alias("accounts")
     )
@@ -134,6 +141,7 @@ def top_customers_per_branch(accounts: DataFrame, top: int = 5) -> DataFrame:
 
 
 def age_group_channel_mix(t: DataFrame, accounts: DataFrame, customers: DataFrame) -> DataFrame:
+    """Successful transactions, amounts and distinct customers per age group and channel category."""
     per_account = t.filter(F.col("status") == "SUCCESS").groupBy(
         F.col("account_id").cast("bigint").alias("_num"), "channel_category"
     ).agg(F.count(F.lit(1)).alias("_n"), F.sum("amount").alias("_amt"))
@@ -153,6 +161,7 @@ def age_group_channel_mix(t: DataFrame, accounts: DataFrame, customers: DataFram
 
 
 def region_monthly_flows(t: DataFrame, accounts: DataFrame, branches: DataFrame) -> DataFrame:
+    """Monthly successful inbound and outbound amounts per current branch region."""
     d = F.col("transaction_direction")
     per_account = _success_timed(t).groupBy(
         F.col("account_id").cast("bigint").alias("_num"), month_start().alias("month_start")
@@ -199,6 +208,7 @@ def branch_monthly_flows(t: DataFrame, accounts: DataFrame) -> DataFrame:
 
 
 def inactive_active_accounts(t: DataFrame, accounts: DataFrame, as_of: str = "2025-01-01 00:00:00", days: int = 90) -> DataFrame:
+    """Active accounts without a successful transaction in the days before ``as_of``."""
     ref = F.lit(as_of).cast("timestamp")
     last = (
         t.filter((F.col("status") == "SUCCESS") & (F.col("txn_timestamp") < ref))
@@ -212,6 +222,7 @@ def inactive_active_accounts(t: DataFrame, accounts: DataFrame, as_of: str = "20
 
 
 def account_opening_cohorts(accounts: DataFrame) -> DataFrame:
+    """Accounts per opening year: counts by status and the exact mean balance."""
     from ledgerline.functions import mean_half_up
 
     g = accounts.groupBy(F.year("opened_date").alias("opened_year")).agg(

@@ -30,6 +30,7 @@ RAW_TRANSACTION_COLUMNS = ["txn_id", "account_id", "amount", "txn_timestamp", "t
 
 
 def orphan_transactions(t: DataFrame, accounts: DataFrame) -> DataFrame:
+    """Clean transactions whose account id matches no latest-state account."""
     known = accounts.select(numeric_account_id().alias("_num")).filter(F.col("_num").isNotNull()).distinct()
     return t.join(known, t["account_id"].cast("bigint") == known["_num"], "left_anti").select(
         "txn_id", "account_id", "amount", "txn_timestamp", "status", "channel_category", "ingest_datetime"
@@ -37,6 +38,7 @@ def orphan_transactions(t: DataFrame, accounts: DataFrame) -> DataFrame:
 
 
 def accounts_without_customer(accounts: DataFrame, customers: DataFrame) -> DataFrame:
+    """Latest-state accounts whose holder appears in no customer version."""
     known = customers.select("customer_id").distinct()
     return accounts.join(known, "customer_id", "left_anti").select(
         "account_id", "customer_id", "balance", "status", "branch_code"
@@ -44,6 +46,7 @@ def accounts_without_customer(accounts: DataFrame, customers: DataFrame) -> Data
 
 
 def customers_without_accounts(customers: DataFrame, accounts: DataFrame) -> DataFrame:
+    """Current customers holding no latest-state account."""
     holders = accounts.select("customer_id").distinct()
     return customers.filter("is_current").join(holders, "customer_id", "left_anti").select(
         "customer_id", "full_name", "kyc_status", "branch_code", "valid_from"
@@ -51,6 +54,7 @@ def customers_without_accounts(customers: DataFrame, accounts: DataFrame) -> Dat
 
 
 def branch_code_mismatches(accounts: DataFrame, customers: DataFrame, branches: DataFrame) -> DataFrame:
+    """Branch codes used by accounts or current customers that match no current branch."""
     current = branches.filter("is_current").select("branch_code").distinct()
     folded = current.select(F.upper("branch_code").alias("_up")).distinct().withColumn("case_only", F.lit(True))
     used = accounts.select(F.lit("accounts").alias("source"), "branch_code").unionByName(
@@ -66,6 +70,7 @@ def branch_code_mismatches(accounts: DataFrame, customers: DataFrame, branches:
 
 
 def unmasked_pii_audit(customers: DataFrame) -> DataFrame:
+    """Current customers whose stored tax id or phone number is still readable."""
     cur = customers.filter("is_current")
     pan = F.col("pan_number")
     phone = F.col("phone_number")
@@ -78,6 +83,7 @@ def unmasked_pii_audit(customers: DataFrame) -> DataFrame:
 
 
 def kyc_compliance_by_branch(customers: DataFrame) -> DataFrame:
+    """Current customers per branch code by KYC status, with invalid tax ids."""
     k = F.col("kyc_status")
     g = customers.filter("is_current").groupBy("branch_code").agg(
         F.count(F.lit(1)).alias("customers"),
@@ -112,6 +118,7 @@ def current_identity_keys(raw_customers: DataFrame) -> DataFrame:
 
 
 def shared_pan_customers(raw_customers: DataFrame) -> DataFrame:
+    """Valid tax ids held by more than one current customer, shown masked."""
     keys = current_identity_keys(raw_customers).filter(is_valid_pan("_pan") == 1)
     g = keys.groupBy("_pan").agg(
         F.count_distinct("customer_id").alias("customer_count"),
@@ -124,6 +131,7 @@ def shared_pan_customers(raw_customers: DataFrame) -> DataFrame:
 
 
 def duplicate_person_groups(raw_customers: DataFrame) -> DataFrame:
+    """Groups of current customers linked through shared email, phone or tax id, transitively."""
     keys = shared(current_identity_keys(raw_customers))
     phone10 = F.when(F.length("_phone") >= 10, F.substring("_phone", -10, 10))
     edges = (
@@ -207,6 +215,7 @@ def quarantine_rejected_transactions(raw: DataFrame) -> DataFrame:
 
 
 def delivery_file_stats(raw: DataFrame) -> DataFrame:
+    """Per raw transaction file: rows, exact repeats, ids seen before, rejected and kept rows."""
     raw = shared(raw)
     parsed = S.parse_transactions(raw)
     first_seen = parsed.filter(F.col("txn_id").isNotNull()).groupBy("txn_id").agg(
@@ -275,6 +284,7 @@ def kyc_exposure_by_branch(customers: DataFrame, accounts: DataFrame) -> DataFra
 
 
 def balance_percentiles_by_type(accounts: DataFrame) -> DataFrame:
+    """Exact nearest-rank balance percentiles per account type."""
     fr = {"p25": 0.25, "p50": 0.5, "p75": 0.75, "p90": 0.9, "p99": 0.99}
     q = nearest_rank(accounts, ["account_type"], "balance", fr)
     return q.select("account_type", F.col("rows").cast("bigint").alias("accounts"),
@@ -282,6 +292,7 @@ def balance_percentiles_by_type(accounts: DataFrame) -> DataFrame:
 
 
 def customer_value_percentile(customers: DataFrame, accounts: DataFrame) -> DataFrame:
+    """Rank and percentile band of each current customer by total balance."""
     holdings = accounts.groupBy("customer_id").agg(F.sum("balance").alias("_b"))
     cur = shared(customers.filter("is_current").select("customer_id").join(holdings, "customer_id", "left").select(
         "customer_id", F.coalesce("_b", F.lit(0)).cast("decimal(28,2)").alias("total_balance")

@@ -179,36 +179,44 @@ def _silver(spark: SparkSession, tables: str):
 
 
 def gold_transaction_summary(spark: SparkSession, tables: str) -> DataFrame:
+    """Monthly transaction trends report from the raw transactions."""
     return transaction_summary(S.silver_transactions(spark, tables))
 
 
 def gold_account_summary(spark: SparkSession, tables: str) -> DataFrame:
+    """Account segmentation report against current branch versions."""
     return account_summary(S.silver_accounts(spark, tables), S.silver_branches(spark, tables), "current")
 
 
 def gold_account_summary_all_versions(spark: SparkSession, tables: str) -> DataFrame:
+    """Account segmentation report against every branch version."""
     return account_summary(S.silver_accounts(spark, tables), S.silver_branches(spark, tables), "all")
 
 
 def gold_branch_summary(spark: SparkSession, tables: str) -> DataFrame:
+    """Branch performance report over current branch versions."""
     t, a = _silver(spark, tables)
     return branch_summary(S.silver_branches(spark, tables), a, t, "current")
 
 
 def gold_branch_summary_all_versions(spark: SparkSession, tables: str) -> DataFrame:
+    """Branch performance report over every branch version."""
     t, a = _silver(spark, tables)
     return branch_summary(S.silver_branches(spark, tables), a, t, "all")
 
 
 def gold_customer_360(spark: SparkSession, tables: str) -> DataFrame:
+    """Holdings and activity per current customer."""
     t, a = _silver(spark, tables)
     return customer_360(S.silver_customers(spark, tables), a, t, "current")
 
 
 def gold_customer_360_all_versions(spark: SparkSession, tables: str) -> DataFrame:
+    """Holdings and activity per customer version."""
     t, a = _silver(spark, tables)
     return customer_360(S.silver_customers(spark, tables), a, t, "all")
 
 
 def read_raw_feeds(spark: SparkSession, tables: str) -> dict[str, DataFrame]:
+    """All four raw feed tables keyed by feed name."""
     return {f: read_raw(spark, tables, f) for f in ("transactions", "accounts", "customers", "branches")}

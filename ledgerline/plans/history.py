@@ -15,6 +15,7 @@ DEFAULT_INSTANT = "2024-07-01 00:00:00"
 
 
 def customers_as_of(history: DataFrame, instant: str = DEFAULT_INSTANT) -> DataFrame:
+    """The customer versions valid at ``instant``."""
     return valid_at(history, instant).select(
         "customer_id", "full_name", "kyc_status", "branch_code", "email", "phone_number", "pan_number",
         "valid_from", "valid_to",
@@ -22,6 +23,7 @@ def customers_as_of(history: DataFrame, instant: str = DEFAULT_INSTANT) -> DataF
 
 
 def branches_as_of(history: DataFrame, instant: str = DEFAULT_INSTANT) -> DataFrame:
+    """The branch versions valid at ``instant``."""
     return valid_at(history, instant).select(
         "branch_code", "branch_name", "city", "state", "region", "branch_type", "valid_from", "valid_to"
     )
@@ -33,6 +35,7 @@ def _with_previous(history: DataFrame, key: str, cols: list[str]) -> DataFrame:
 
 
 def kyc_status_transitions(history: DataFrame) -> DataFrame:
+    """Counts of KYC status changes between consecutive customer versions."""
     p = _with_previous(history, "customer_id", ["kyc_status"])
     moves = p.filter((F.col("_pos") > 1) & ~F.col("kyc_status").eqNullSafe(F.col("_prev_kyc_status")))
     return moves.groupBy(F.col("_prev_kyc_status").alias("from_status"), F.col("kyc_status").alias("to_status")).agg(
@@ -41,6 +44,7 @@ def kyc_status_transitions(history: DataFrame) -> DataFrame:
 
 
 def customer_change_summary(history: DataFrame) -> DataFrame:
+    """Per customer: versions, first and current start, and changes per attribute."""
     p = _with_previous(history, "customer_id", ["kyc_status", "email", "phone_number", "branch_code", "first_name", "last_name"])
     later = F.col("_pos") > 1
 
@@ -63,6 +67,7 @@ def customer_change_summary(history: DataFrame) -> DataFrame:
 
 
 def branch_relocations(history: DataFrame) -> DataFrame:
+    """Branch versions whose city differs from the previous version's."""
     p = _with_previous(history, "branch_code", ["city"])
     return p.filter((F.col("_pos") > 1) & ~F.col("city").eqNullSafe(F.col("_prev_city"))).select(
         "branch_code", F.col("valid_from").alias("changed_at"), F.col("_prev_city").alias("old_city"),
@@ -100,6 +105,7 @@ def transactions_region_at_time(t: DataFrame, accounts: DataFrame, branches: Dat
 
 
 def account_status_changes(staged: DataFrame) -> DataFrame:
+    """Timeline of account status changes across accepted deliveries."""
     per_delivery = latest_per_key(staged, ["account_id", "ingest_datetime"], ["file_name", "balance"])
     w = Window.partitionBy("account_id").orderBy("ingest_datetime")
     p = per_delivery.select("account_id", "ingest_datetime", "status", F.lag("status").over(w).alias("_prev"),
@@ -131,6 +137,7 @@ ACCOUNT_FEED_COLUMNS = [
 
 
 def change_feed_accounts(raw_accounts: DataFrame, cutoff: str = DEFAULT_INSTANT) -> DataFrame:
+    """Inserts, deletes and update images of the latest-state accounts between ``cutoff`` and now."""
     before, after = _account_snapshots(raw_accounts, cutoff)
     compared = [c for c in S.ACCOUNT_COLUMNS if c not in ("account_id", "process_datetime")]
     diff = snapshot_diff(before, after, ["account_id"], compared)
@@ -138,6 +145,7 @@ def change_feed_accounts(raw_accounts: DataFrame, cutoff: str = DEFAULT_INSTANT)
 
 
 def balance_segment_migration(raw_accounts: DataFrame, cutoff: str = DEFAULT_INSTANT) -> DataFrame:
+    """Accounts moving between balance segments between ``cutoff`` and now, with balance change."""
     before, after = _account_snapshots(raw_accounts, cutoff)
     b = before.select("account_id", F.col("balance_segment").alias("from_segment"), F.col("balance").alias("_b"))
     a = after.select("account_id", F.col("balance_segment").alias("to_segment"), F.col("balance").alias("_a"))

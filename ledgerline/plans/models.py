@@ -123,11 +123,13 @@ def customer_segments(features: DataFrame, k: int = 5, seed: int = 7) -> DataFra
 
 
 def transaction_failure_model(spark: SparkSession, tables: str) -> DataFrame:
+    """Fitted against observed failure rates per channel category and amount segment."""
     t = S.silver_transactions(spark, tables)
     return failure_model_report(t, f"{run_dir(spark, 'models')}/failure_model")
 
 
 def customer_segments_kmeans(spark: SparkSession, tables: str) -> DataFrame:
+    """Behavioural segment of every current customer."""
     feats = behaviour_features(
         S.silver_customers(spark, tables), S.silver_accounts(spark, tables), S.silver_transactions(spark, tables)
     )

@@ -21,6 +21,7 @@ def _timed(t: DataFrame) -> DataFrame:
 
 
 def account_running_net_flow(t: DataFrame, bucket_seconds: int = 3600) -> DataFrame:
+    """Running net flow of each account after every successful timed transaction."""
     ok = _timed(t).filter(F.col("status") == "SUCCESS")
     d = F.col("transaction_direction")
     signed = (
@@ -41,6 +42,7 @@ def account_running_net_flow(t: DataFrame, bucket_seconds: int = 3600) -> DataFr
 
 
 def account_sessions(t: DataFrame, gap_minutes: int = 30, bucket_seconds: int = 3600) -> DataFrame:
+    """Activity sessions per account, split by gaps over ``gap_minutes``."""
     rows = _timed(t).select("txn_id", "account_id", "txn_timestamp", "amount", "status")
     with_prev = previous_time(rows, ["account_id"], ["txn_timestamp", "txn_id"], "_prev", bucket_seconds)
     gap = F.unix_micros(F.col("txn_timestamp")) - F.unix_micros(F.col("_prev"))
@@ -59,6 +61,7 @@ def account_sessions(t: DataFrame, gap_minutes: int = 30, bucket_seconds: int =
 
 
 def interarrival_stats(t: DataFrame, bucket_seconds: int = 3600) -> DataFrame:
+    """Per account: smallest, median and largest gap between consecutive transactions."""
     rows = _timed(t).select("txn_id", "account_id", "txn_timestamp")
     with_prev = previous_time(rows, ["account_id"], ["txn_timestamp", "txn_id"], "_prev", bucket_seconds)
     gaps = with_prev.filter(F.col("_prev").isNotNull()).withColumn(
@@ -76,6 +79,7 @@ def interarrival_stats(t: DataFrame, bucket_seconds: int = 3600) -> DataFrame:
 
 
 def velocity_peaks(t: DataFrame, window_minutes: int = 60, threshold: int = 5) -> DataFrame:
+    """Account-days whose transactions reach ``threshold`` within one window."""
     rows = _timed(t).select("txn_id", "account_id", "txn_timestamp")
     bursts = range_counts(rows, ["account_id"], "txn_timestamp", "burst", 0, window_minutes * 60 * MICROS - 1)
     day = bursts.withColumn("txn_date", F.to_date("txn_timestamp"))
@@ -91,6 +95,7 @@ def velocity_peaks(t: DataFrame, window_minutes: int = 60, threshold: int = 5) -
 
 
 def structuring_alerts(t: DataFrame, low: str = "40000.00", high: str = "49999.99", hours: int = 24, threshold: int = 3) -> DataFrame:
+    """Accounts with repeated successful amounts just below the reporting band within a day."""
     q = _timed(t).filter(
         (F.col("status") == "SUCCESS") & F.col("amount").between(F.lit(low).cast("decimal(10,2)"), F.lit(high).cast("decimal(10,2)"))
     ).select("txn_id", "account_id", "txn_timestamp", "amount")
@@ -125,6 +130,7 @@ def possible_double_charges(t: DataFrame, seconds: int = 600) -> DataFrame:
 
 
 def amount_outliers_per_account(t: DataFrame, min_rows: int = 20, factor: int = 10) -> DataFrame:
+    """Successful transactions far above their account's median, by a median-deviation score."""
     ok = shared(t.filter(F.col("status") == "SUCCESS").select("txn_id", "account_id", "amount"))
     med = nearest_rank(ok, ["account_id"], "amount", {"m": 0.5}).filter(F.col("rows") >= min_rows)
     dev = ok.join(med.select("account_id", "m"), "account_id").withColumn("_dev", F.abs(F.col("amount") - F.col("m")))

@@ -81,6 +81,7 @@ def transaction_kept() -> Column:
 
 
 def hour_period(ts: Column) -> Column:
+    """Time-of-day period of a timestamp from the hour bands."""
     h = F.hour(ts)
     out = None
     for lo, hi, label in R.TIME_PERIODS:
@@ -181,6 +182,7 @@ def standardise_accounts(raw: DataFrame, as_of=R.DEFAULT_AS_OF) -> DataFrame:
 
 
 def account_kept() -> Column:
+    """Row filter of accepted account changes."""
     return (
         F.col("customer_id").isNotNull()
         & (F.col("balance") >= 0)
@@ -205,6 +207,7 @@ def latest_accounts(staged: DataFrame) -> DataFrame:
 
 
 def latest_accounts_by_key(staged: DataFrame) -> DataFrame:
+    """Latest-state accounts; the rebuild step of the account upsert stream."""
     return latest_accounts(staged)
 
 
@@ -291,6 +294,7 @@ BRANCH_HISTORY_COLUMNS = [c for c in BRANCH_COLUMNS if c != "process_datetime"]
 
 
 def standardise_branches(raw: DataFrame) -> DataFrame:
+    """Trimmed and title-cased branches with their branch type."""
     return raw.select(
         F.trim(F.col("branch_code").cast("string")).alias("branch_code"),
         title_case("branch_name").alias("branch_name"),
@@ -324,26 +328,32 @@ def branch_history(staged: DataFrame) -> DataFrame:
 
 
 def silver_transactions(spark: SparkSession, tables: str) -> DataFrame:
+    """Clean transactions from the raw transaction table in ``tables``."""
     return clean_transactions(read_raw(spark, tables, "transactions"))
 
 
 def transactions_latest_status(spark: SparkSession, tables: str) -> DataFrame:
+    """Latest delivery per transaction, next to the first one's status."""
     return latest_transactions(read_raw(spark, tables, "transactions"))
 
 
 def staged_accounts(spark: SparkSession, tables: str) -> DataFrame:
+    """Cleaned and validated account changes from ``tables``."""
     return stage_accounts(read_raw(spark, tables, "accounts"))
 
 
 def silver_accounts(spark: SparkSession, tables: str) -> DataFrame:
+    """Latest-state accounts from ``tables``."""
     return latest_accounts(staged_accounts(spark, tables))
 
 
 def staged_customers(spark: SparkSession, tables: str) -> DataFrame:
+    """Cleaned, validated and masked customer changes from ``tables``."""
     return stage_customers(read_raw(spark, tables, "customers"))
 
 
 def staged_customers_strict_mask(spark: SparkSession, tables: str) -> DataFrame:
+    """Customer changes with unparsable identifiers hidden completely."""
     return stage_customers(read_raw(spark, tables, "customers"), strict_masks=True).select(
         "customer_id", "full_name", "pan_number", "phone_number", "email", "is_pan_valid",
         "kyc_status", "branch_code", "file_name", "ingest_datetime",
@@ -351,16 +361,20 @@ def staged_customers_strict_mask(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def silver_customers(spark: SparkSession, tables: str) -> DataFrame:
+    """Customer version history from ``tables``."""
     return customer_history(staged_customers(spark, tables))
 
 
 def silver_customers_track_all(spark: SparkSession, tables: str) -> DataFrame:
+    """Customer history where every new delivery opens a version."""
     return customer_history(staged_customers(spark, tables), track_all=True)
 
 
 def staged_branches(spark: SparkSession, tables: str) -> DataFrame:
+    """Cleaned branch changes from ``tables``."""
     return stage_branches(read_raw(spark, tables, "branches"))
 
 
 def silver_branches(spark: SparkSession, tables: str) -> DataFrame:
+    """Branch version history from ``tables``."""
     return branch_history(staged_branches(spark, tables))

@@ -46,6 +46,7 @@ RAW_COMMENTS = {
 
 
 def raw_schema(columns: Sequence[str]) -> T.StructType:
+    """Schema of a raw table: the feed's columns as text, ``_rescued`` and lineage."""
     return T.StructType(
         [T.StructField(c, T.StringType()) for c in columns]
         + [
@@ -128,6 +129,7 @@ def ingest_feed(
 
 
 def read_raw_table(spark: SparkSession, feed: str, table: str, columns: Sequence[str] | None = None) -> DataFrame:
+    """The stored raw table of one feed."""
     return read_batches(spark, table, raw_schema(list(columns or FEED_COLUMNS[feed])))
 
 

@@ -17,6 +17,7 @@ BATCH_COLUMN = "batch_id"
 
 
 def batch_path(table_path: str, batch_id: int) -> str:
+    """Folder of one batch partition of a stored table."""
     return f"{table_path.rstrip('/')}/{BATCH_COLUMN}={batch_id}"
 
 

@@ -23,10 +23,12 @@ def use_utc(spark: SparkSession) -> None:
 
 
 def table_path(base: str, name: str) -> str:
+    """Location of a table inside a folder of tables."""
     return f"{base.rstrip('/')}/{name}.parquet"
 
 
 def read_table(spark: SparkSession, base: str, name: str) -> DataFrame:
+    """Read a stored table in UTC."""
     use_utc(spark)
     return spark.read.parquet(table_path(base, name))
 

@@ -21,6 +21,7 @@ from ledgerline.streaming.io import batches_of, run_available
 
 
 def run_clean_transactions(raw_stream: DataFrame, table: str, checkpoint: str, name: str = "clean_transactions") -> None:
+    """Run the incremental clean-transactions stream until all available input is processed."""
     schema_holder = {}
 
     def write(batch: DataFrame, batch_id: int) -> None:
@@ -38,6 +39,7 @@ def run_clean_transactions(raw_stream: DataFrame, table: str, checkpoint: str, n
 
 
 def clean_schema(spark: SparkSession):
+    """Schema of the clean transactions table."""
     empty = spark.createDataFrame(
         [], "txn_id string, account_id string, amount string, txn_timestamp string, txn_type string, "
         "channel string, status string, file_name string, ingest_datetime timestamp",
@@ -46,4 +48,5 @@ def clean_schema(spark: SparkSession):
 
 
 def clean_transactions_table(spark: SparkSession, table: str) -> DataFrame:
+    """The stored clean transactions."""
     return batches_of(spark, table, clean_schema(spark)).drop("batch_id")

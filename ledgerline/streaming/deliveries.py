@@ -47,6 +47,7 @@ def delivery_watermarks(batch: DataFrame, progress: str, batch_id: int, delay_se
 
 
 def record_progress(marks: DataFrame, progress: str, batch_id: int) -> None:
+    """Store each delivery's largest event time for later watermarks."""
     write_batch(marks.select(DELIVERY, F.col("_max").alias("max_event_time")), progress, batch_id)
 
 
@@ -82,6 +83,7 @@ def _window_bounds(seconds: int):
 
 
 def window_counts(rows: DataFrame, window_seconds: int = 3600) -> DataFrame:
+    """Counts, successes, failures and amounts per tumbling window and channel category."""
     start, end = _window_bounds(window_seconds)
     return rows.groupBy(start.alias("window_start"), end.alias("window_end"), "channel_category").agg(
         F.count(F.lit(1)).alias("txn_count"),
@@ -136,6 +138,7 @@ def hourly_table(spark: SparkSession, state: str) -> DataFrame:
 
 
 def late_table(spark: SparkSession, state: str) -> DataFrame:
+    """Rows the hourly windows dropped as late, with their watermark."""
     return batches_of(spark, f"{state}/late", LATE_SCHEMA).drop("batch_id")
 
 
@@ -238,4 +241,5 @@ def remembered_rows(spark: SparkSession, state: str, batch_id: int, lowest_water
 
 
 def emitted_table(spark: SparkSession, state: str) -> DataFrame:
+    """Rows emitted by the bounded deduplication."""
     return batches_of(spark, f"{state}/out", _STORED_SCHEMA).drop("batch_id", EVENT_DAY)

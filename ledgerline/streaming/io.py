@@ -47,4 +47,5 @@ def latest_by_key(spark: SparkSession, path: str, schema: T.StructType, keys: Se
 
 
 def write_updates(df: DataFrame, path: str, batch_id: int) -> None:
+    """Write one micro-batch's updated rows as its own partition."""
     write_batch(df, path, batch_id)

@@ -43,4 +43,5 @@ def run_account_totals(clean_stream: DataFrame, sink: str, checkpoint: str) -> N
 
 
 def account_totals_table(spark: SparkSession, sink: str) -> DataFrame:
+    """Current per-account running totals."""
     return latest_by_key(spark, sink, TOTALS_SCHEMA, ["account_id"])

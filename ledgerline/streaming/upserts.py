@@ -29,6 +29,7 @@ BUCKET = "key_bucket"
 
 
 def key_bucket(keys: Sequence[str], buckets: int):
+    """Stable bucket number of a key for partitioned upserts."""
     return F.pmod(F.xxhash64(*[F.col(k) for k in keys]), F.lit(buckets)).cast("int")
 
 
@@ -64,6 +65,7 @@ def run_keyed_upsert(
 
 
 def read_upserted(spark: SparkSession, table: str, schema: T.StructType) -> DataFrame:
+    """The stored table maintained by keyed upserts."""
     if not _exists(spark, table):
         return spark.createDataFrame([], schema)
     return spark.read.parquet(table).select(*schema.fieldNames())

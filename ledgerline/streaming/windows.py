@@ -64,10 +64,12 @@ def run_hourly_channel_counts(clean_stream: DataFrame, sink: str, checkpoint: st
 
 
 def hourly_channel_table(spark: SparkSession, sink: str) -> DataFrame:
+    """Current hourly counts: the latest update of each window and category."""
     return latest_by_key(spark, sink, HOURLY_SCHEMA, ["window_start", "channel_category"])
 
 
 def failure_spikes(hourly: DataFrame, min_txns: int = 10, min_rate: float = 0.2) -> DataFrame:
+    """Windows and categories whose failure rate reaches ``min_rate`` over ``min_txns`` rows."""
     rate = F.col("failed_count") / F.col("txn_count")
     return hourly.filter((F.col("txn_count") >= min_txns) & (rate >= min_rate)).select(
         "window_start", "window_end", "channel_category", F.col("txn_count").alias("txns"),
@@ -100,6 +102,7 @@ def batch_watermarks(clean: DataFrame, batch_col: str = "ingest_datetime", delay
 
 
 def hourly_channel_counts_batch(clean: DataFrame, delay_seconds: int = 86400) -> DataFrame:
+    """Batch statement of the hourly counts with per-delivery watermarks."""
     timed = clean.filter(F.col("txn_timestamp").isNotNull())
     marks = batch_watermarks(timed, delay_seconds=delay_seconds)
     start = F.date_trunc("hour", "txn_timestamp")
@@ -114,6 +117,7 @@ def hourly_channel_counts_batch(clean: DataFrame, delay_seconds: int = 86400) ->
 
 
 def late_rows_batch(clean: DataFrame, delay_seconds: int = 86400) -> DataFrame:
+    """Batch statement of the rows the hourly windows drop as late."""
     timed = clean.filter(F.col("txn_timestamp").isNotNull())
     marks = batch_watermarks(timed, delay_seconds=delay_seconds)
     return _late_rows(timed.join(marks, "ingest_datetime").filter(F.col("_wm").isNotNull()), F.col("_wm"), 3600)
