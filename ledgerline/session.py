@@ -25,7 +25,6 @@ def local_session(cores: int = 8, shuffle_partitions: int = 8, app: str = "ledge
         .config("spark.sql.adaptive.coalescePartitions.enabled", "true")
         .config("spark.sql.sources.partitionOverwriteMode", "dynamic")
         .config("spark.driver.memory", "8g")
-        .config("spark.cleaner.referenceTracking.cleanCheckpoints", "true")
         .getOrCreate()
     )
 
@@ -83,5 +82,4 @@ def cluster_settings(total_cores: int, target_partition_mb: int = 256) -> dict[s
         "spark.sql.sources.partitionOverwriteMode": "dynamic",
         "spark.sql.streaming.stateStore.providerClass":
             "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
-        "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     }
