@@ -1,12 +1,11 @@
-"""Connected components of a bipartite node-key graph by min-label propagation.
+"""Connected components by turning every component into a star.
 
-Nodes sharing a key are linked; components are the transitive closure. Each
-round is two groupings (min label per key, then per node); a key shared by a
-huge number of nodes is reduced map-side like any other group. Every round's
-labels are checkpointed to the shared checkpoint folder, which cuts lineage
-and lets a lost executor recompute only the last round. The driver only
-counts changed labels; the loop runs about as many rounds as the longest
-chain of links.
+Links are rewritten in two steps that are repeated until nothing changes: each
+node's larger neighbours are linked to its smallest one, then its smaller
+neighbours are. Long chains shorten by about half in every round, so the number
+of rounds follows the logarithm of the longest chain. A node with very many
+links is reduced map-side like any other group. Every round is checkpointed to
+the shared checkpoint folder; the driver only sees a count and a checksum.
 """
 
 from __future__ import annotations
@@ -15,19 +14,29 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def connected_components(edges: DataFrame, node: str, key: str, max_rounds: int = 100) -> DataFrame:
-    """``(node, component)`` where component is the smallest node id linked to it."""
-    links = edges.select(node, key).distinct().checkpoint(eager=True)
-    labels = links.select(node).distinct().withColumn("component", F.col(node)).checkpoint(eager=True)
-    for _ in range(max_rounds):
-        per_key = links.join(labels, node).groupBy(key).agg(F.min("component").alias("_k"))
-        offered = links.join(per_key, key).groupBy(node).agg(F.min("_k").alias("_offer"))
-        nxt = labels.join(offered, node, "left").select(
-            node, F.least(F.col("component"), F.coalesce(F.col("_offer"), F.col("component"))).alias("component"),
-            (F.col("_offer") < F.col("component")).alias("_moved"),
-        ).checkpoint(eager=True)
-        moved = nxt.filter("_moved").count()
-        labels = nxt.drop("_moved")
-        if moved == 0:
-            return labels
-    raise RuntimeError(f"components did not settle within {max_rounds} rounds")
+def linked_components(links: DataFrame, a: str, b: str) -> DataFrame:
+    """``(node, component)`` of every node in ``links``; ``component`` is the smallest node it is linked with."""
+    pairs = links.select(F.greatest(a, b).alias("u"), F.least(a, b).alias("v")).filter("u IS NOT NULL").distinct()
+    pairs = pairs.checkpoint(eager=True)
+    before = None
+    while True:
+        both = pairs.union(pairs.select(F.col("v").alias("u"), F.col("u").alias("v")))
+        least = both.groupBy("u").agg(F.least(F.min("v"), F.first("u")).alias("m"))
+        upward = both.filter("v >= u").join(least, "u").select(F.col("v").alias("u"), F.col("m").alias("v")).distinct()
+        least = upward.groupBy("u").agg(F.min("v").alias("m"))
+        downward = upward.join(least, "u").select(
+            F.explode(F.array(F.struct("u", F.col("m").alias("v")), F.struct(F.col("v").alias("u"), F.col("m").alias("v"))))
+        ).select("col.*")
+        pairs = downward.filter("u >= v").distinct().checkpoint(eager=True)
+        now = pairs.filter("u != v").agg(F.count("*"), F.sum(F.xxhash64("u", "v").cast("decimal(38,0)"))).first()
+        if now == before:
+            return pairs.groupBy(F.col("u").alias("node")).agg(F.min("v").alias("component"))
+        before = now
+
+
+def connected_components(edges: DataFrame, node: str, key: str) -> DataFrame:
+    """``(node, component)`` where nodes that share a ``key`` belong together; ``component`` is the smallest of them."""
+    rows = edges.select(node, key).distinct()
+    first = rows.filter(F.col(key).isNotNull()).groupBy(key).agg(F.min(node).alias("_first"))
+    links = rows.join(first, key, "left").select(node, F.coalesce("_first", node).alias("_first"))
+    return linked_components(links, node, "_first").withColumnRenamed("node", node)
