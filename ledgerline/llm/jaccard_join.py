@@ -273,10 +273,9 @@ class JaccardJoin:
     def first_documents(self) -> DataFrame:
         """The documents as they came, but of each class only the one with the smallest id.
 
-        Documents without words are in no class and stay; of repeated rows one stays.
+        Documents without words or without an id are in no class and stay; of equal rows one stays.
         """
-        found = self.classes()
-        kept = found.filter("n_shingles = 0 OR doc_id = component_id").select("doc_id").distinct()
-        rows = self.rows.join(kept, "doc_id", "left_semi")
-        turn = F.row_number().over(Window.partitionBy("doc_id").orderBy("text"))
-        return rows.withColumn("_turn", turn).filter("_turn = 1").select(*self.rows.columns)
+        linked = self.classes().filter("doc_id != component_id AND n_shingles > 0").select("doc_id").distinct()
+        rows = self.rows.join(linked, "doc_id", "left_anti")
+        same = Window.partitionBy("doc_id", F.xxhash64("text")).orderBy("doc_id")
+        return rows.withColumn("_turn", F.row_number().over(same)).filter("_turn = 1").select(*self.rows.columns)
