@@ -11,8 +11,10 @@ The work stays in proportion to the data although groups of copies may be huge:
 * Documents with equal sets are one node.
 * In a large group that shares a token, all are first compared with one member
   only. What is then linked belongs together and needs no more comparing.
-* Members of a large group that are still apart are compared in blocks by short
-  signatures of their sets, which rule out most pairs without a doubt.
+* Large groups with common members form a family. Members that are still apart
+  are compared in blocks by short signatures of their sets, which rule out most
+  pairs without a doubt. First only the likeliest partner of each member is
+  verified, again and again while that links any; the other pairs come last.
 
 The result is exact: it has the classes that comparing all pairs gives.
 
@@ -32,7 +34,7 @@ from pyspark.sql import functions as F
 
 from ledgerline.llm.marks import is_marked, mark_keys
 from ledgerline.llm.shingles import mix, shingle_sets
-from ledgerline.operators.graph import linked_components
+from ledgerline.operators.graph import connected_components, linked_components
 from ledgerline.operators.reuse import shared
 
 #: Counters for token frequencies: a fixed number, whatever the data.
@@ -181,14 +183,12 @@ class JaccardJoin:
         rows = self.prefixes().repartition("ord", "token").sortWithinPartitions("ord", "token", "key")
         return rows.mapInPandas(meet, "ord int, a bigint, b bigint, token bigint")
 
-    def verified(self, pairs: DataFrame) -> DataFrame:
-        """Those of the pairs ``a, b`` whose sets are similar enough."""
-        words, percent = self.words, self.percent
-
-        wanted = self.spark.sparkContext.broadcast(mark_keys(pairs.select("a", "b")))
+    def token_sets(self, keys: DataFrame) -> DataFrame:
+        """``key, tokens``: the full sets with one of ``keys``, and a few others that have the same mark."""
+        words = self.words
+        wanted = self.spark.sparkContext.broadcast(mark_keys(keys))
 
         def full_sets(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-            """Sets of documents that are in a pair, and a few others that have the same mark."""
             seen: set[int] = set()
             for batch in batches:
                 rows = []
@@ -199,76 +199,90 @@ class JaccardJoin:
                         rows.append((key, tokens.astype("<u8").tobytes()))
                 yield pd.DataFrame(rows, columns=["key", "tokens"])
 
+        return self.docs.mapInPandas(full_sets, "key bigint, tokens binary").dropDuplicates(["key"])
+
+    def verified(self, pairs: DataFrame, sets: DataFrame) -> DataFrame:
+        """Those of the pairs ``a, b`` whose sets are similar enough."""
+        percent = self.percent
+
         @F.pandas_udf("boolean")
         def similar(a: pd.Series, b: pd.Series) -> pd.Series:
             def near(x: bytes, y: bytes) -> bool:
-                x, y = np.frombuffer(x, dtype="<u8"), np.frombuffer(y, dtype="<u8")
-                both = np.sort(np.concatenate([x, y]), kind="stable")
+                both = np.sort(np.concatenate([np.frombuffer(x, dtype="<u8"), np.frombuffer(y, dtype="<u8")]))
                 common = int((both[1:] == both[:-1]).sum())
                 return 100 * common >= percent * (len(both) - common)
 
             return pd.Series([near(x, y) for x, y in zip(a, b, strict=True)], dtype=bool)
 
-        sets = self.docs.mapInPandas(full_sets, "key bigint, tokens binary").dropDuplicates(["key"])
         left = sets.select(F.col("key").alias("a"), F.col("tokens").alias("x"))
         right = sets.select(F.col("key").alias("b"), F.col("tokens").alias("y"))
         return pairs.join(left, "a").join(right, "b").filter(similar("x", "y")).select("a", "b")
 
-    def still_apart(self, groups: DataFrame, component: DataFrame, sets: DataFrame) -> DataFrame | None:
-        """Pairs of members of large groups (``token, key``) that are not linked yet and may be similar; None without any."""
+    def still_apart(self, members: DataFrame, component: DataFrame, nearest: bool) -> DataFrame:
+        """Pairs of one family that are not linked yet and may be similar; with ``nearest`` just the likeliest of each."""
         percent = self.percent
-        placed = groups.join(component.withColumnRenamed("node", "key"), "key", "left").withColumn(
+        placed = members.join(component.withColumnRenamed("node", "key"), "key", "left").withColumn(
             "component", F.coalesce("component", "key"))
-        kinds = placed.groupBy("token").agg(
-            F.min("component").alias("low"), F.max("component").alias("high"), F.count("*").alias("size"),
-            F.sum(F.xxhash64("key").cast("decimal(38,0)")).alias("members"))
-        # groups with the same members count once
-        mixed = kinds.filter("low != high").groupBy("members", "size").agg(F.min("token").alias("token"))
-        members = shared(placed.join(mixed.select("token", "size"), "token"))
-        if members.isEmpty():
-            return None
-        described = members.join(sets.dropDuplicates(["key"]).select("key", "n", "signature"), "key")
+        mixed = placed.groupBy("family").agg(
+            F.count("*").alias("size"), F.min("component").alias("low"), F.max("component").alias("high"))
         blocks = F.ceil(F.col("size") / BLOCK_ROWS).cast("int")
-        own = F.pmod(F.xxhash64("key"), blocks).cast("int")
-        spread = described.withColumn("own", own).withColumn("other", F.explode(F.sequence(F.lit(0), blocks - 1)))
-        spread = spread.withColumns({"x": F.least("own", "other"), "y": F.greatest("own", "other")})
+        spread = placed.join(mixed.filter("low != high").select("family", "size"), "family").withColumns({
+            "own": F.pmod(F.xxhash64("key"), blocks).cast("int"), "other": F.explode(F.sequence(F.lit(0), blocks - 1)),
+        }).withColumns({"x": F.least("own", "other"), "y": F.greatest("own", "other")})
 
         def compare(rows: pd.DataFrame) -> pd.DataFrame:
             key, part, n, own = (rows[c].to_numpy() for c in ("key", "component", "n", "own"))
             signs = np.frombuffer(b"".join(rows["signature"]), dtype=np.uint8).reshape(len(rows), -1)
             across = rows["x"].iloc[0] != rows["y"].iloc[0]
-            found = []
-            for i in range(len(rows)):
-                later = (part[i + 1 :] != part[i]) & (
-                    100 * np.minimum(n[i + 1 :], n[i]) >= percent * np.maximum(n[i + 1 :], n[i]))
+            most = pd.Series(part).mode().iloc[0]
+            found = [np.zeros((0, 2), dtype=np.int64)]
+            for i in np.flatnonzero(part != most):  # the largest component needs no look at itself
+                other = (part != part[i]) & ((part == most) | (np.arange(len(part)) > i))
+                other &= 100 * np.minimum(n, n[i]) >= percent * np.maximum(n, n[i])
                 if across:
-                    later &= own[i + 1 :] != own[i]
-                at = np.flatnonzero(later) + i + 1
+                    other &= own != own[i]
+                at = np.flatnonzero(other)
                 differ = (signs[at] != signs[i]).sum(axis=1)
                 # tokens that only one of two similar sets has: at most (1 - t) / (1 + t) of both sizes together
-                at = at[differ * (100 + percent) <= (100 - percent) * (n[at] + n[i])]
+                maybe = differ * (100 + percent) <= (100 - percent) * (n[at] + n[i])
+                at, differ = at[maybe], differ[maybe]
+                if nearest and len(at):
+                    at = at[[np.argmin(differ)]]
                 found.append(np.stack([np.minimum(key[at], key[i]), np.maximum(key[at], key[i])], axis=1))
             return pd.DataFrame(np.concatenate(found), columns=["a", "b"])
 
-        return shared(spread.groupBy("token", "x", "y").applyInPandas(compare, "a bigint, b bigint").distinct())
+        return spread.groupBy("family", "x", "y").applyInPandas(compare, "a bigint, b bigint").distinct()
 
     def classes(self) -> DataFrame:
         """``doc_id, n_shingles, component_id``: the smallest document each one is linked with, over any number of links."""
         sets = shared(self.sets())
         found = shared(self.candidates())
         pairs = found.filter("b IS NOT NULL").groupBy("a", "b").agg(F.countDistinct("ord").alias("passed"))
-        links = shared(self.verified(shared(pairs.filter(F.col("passed") == self.orders).select("a", "b"))))
-        groups = found.filter("b IS NULL").select("token", F.col("a").alias("key"))
+        pairs = shared(pairs.filter(F.col("passed") == self.orders).select("a", "b"))
+        links = shared(self.verified(pairs, self.token_sets(pairs)))
         component = shared(linked_components(links, "a", "b"))
-        apart = self.still_apart(groups, component, sets)
-        if apart is not None:
-            more = self.verified(apart)
-            component = shared(linked_components(links.union(more), "a", "b"))
-        nodes = sets.join(component.withColumnRenamed("node", "key"), "key", "left").withColumn(
-            "_class", F.when(F.col("n") == 0, F.struct(F.lit(1).alias("own"), F.col("doc_id").alias("of"))).otherwise(
-                F.struct(F.lit(0).alias("own"), F.coalesce("component", "key").alias("of"))))
-        first = nodes.groupBy("_class").agg(F.min("doc_id").alias("component_id"))
-        return nodes.join(first, "_class").select("doc_id", F.col("n").alias("n_shingles"), "component_id")
+        # families: large groups that have members in common
+        large = found.filter("b IS NULL").select(F.col("a").alias("key"), "token")
+        if not large.isEmpty():
+            families = connected_components(large, "key", "token").withColumnRenamed("component", "family")
+            members = shared(families.join(sets.dropDuplicates(["key"]).select("key", "n", "signature"), "key"))
+            tokens = shared(self.token_sets(members.select("key")))
+            nearest = True
+            while True:
+                more = shared(self.verified(self.still_apart(members, component, nearest), tokens))
+                if not more.isEmpty():
+                    links = links.union(more)
+                    component = shared(linked_components(links, "a", "b"))
+                elif nearest:
+                    nearest = False
+                    continue
+                if not nearest:
+                    break
+        nodes = sets.select("doc_id", "key", "n").join(component.withColumnRenamed("node", "key"), "key", "left")
+        node = F.when(F.col("n") > 0, F.coalesce("component", "key"))
+        first = nodes.filter("n > 0").groupBy(node.alias("_class")).agg(F.min("doc_id").alias("_first"))
+        return nodes.withColumn("_class", node).join(first, "_class", "left").select(
+            "doc_id", F.col("n").alias("n_shingles"), F.coalesce("_first", "doc_id").alias("component_id"))
 
     def first_documents(self) -> DataFrame:
         """The documents as they came, but of each class only the one with the smallest id.
