@@ -214,7 +214,7 @@ def repeated_spans(docs: DataFrame) -> DataFrame:
                     if known is not own:
                         later = max(own, known)
                         seen[content + bytes([at - a])] = min(own, known)
-                        spans.append((gram, later[0], later[2], later[1], later[3], later[4], None))
+                        spans.append((later[2], later[0], later[2], later[1], later[3], later[4], None))
             if len(seen) > 300_000:
                 seen.clear()
             yield pd.DataFrame(rows + spans, columns=["gram", "doc", "key", "at", "before", "count", "bytes"])
