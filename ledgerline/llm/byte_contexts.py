@@ -89,6 +89,11 @@ class ByteModels:
 Estimate = Callable[[np.ndarray, np.ndarray, np.ndarray], np.ndarray]
 
 
+def _in_units(probabilities: np.ndarray) -> np.ndarray:
+    bits = -np.log2(np.maximum(probabilities, 1e-12))
+    return np.minimum(np.rint(bits * UNIT), 65_535).astype(np.uint16)
+
+
 def compile_models(counts: dict[str, tuple[np.ndarray, np.ndarray]], estimate: Estimate, most_contexts: int) -> ByteModels:
     """Models from ``{name: (grams, n)}``; at most ``most_contexts`` three-byte contexts, the commonest, have a row."""
     names = sorted(counts)
@@ -102,30 +107,31 @@ def compile_models(counts: dict[str, tuple[np.ndarray, np.ndarray]], estimate: E
     costs = []
     for name in names:
         grams, n = (np.asarray(x, dtype=np.int64) for x in counts[name])
-        below = np.full((1, 256), 1 / 256)
+        below = np.full((1, 256), 1 / 256, dtype=np.float32)
         rows = np.zeros(1, dtype=np.int64)
         for order, kept in ((0, np.zeros(1, dtype=np.int64)), (1, np.arange(256)), (2, pairs), (3, contexts)):
             mask = (1 << 8 * order) - 1
             place = np.searchsorted(kept, grams >> 8 & mask)
             place[place == len(kept)] = 0
             known = kept[place] == (grams >> 8 & mask)
-            table = np.bincount(place[known] * 256 + (grams[known] & 255), n[known], len(kept) * 256).reshape(-1, 256)
+            table = np.bincount(place[known] * 256 + (grams[known] & 255), n[known], len(kept) * 256)
+            table = table.astype(np.float32).reshape(-1, 256)
             if order < 3:
                 longer = np.unique(grams & ((mask << 16) | 0xFFFF))
                 place = np.minimum(np.searchsorted(kept, longer >> 8 & mask), len(kept) - 1)
-                before = np.bincount(place * 256 + (longer & 255), None, len(kept) * 256).reshape(-1, 256)
+                before = np.bincount(place * 256 + (longer & 255), None, len(kept) * 256)
+                before = before.astype(np.float32).reshape(-1, 256)
             else:
                 before = table
             parent = below[np.searchsorted(rows, kept & (mask >> 8))] if order else below
-            below, rows = estimate(table, before, parent), kept
+            below, rows = estimate(table, before, parent).astype(np.float32), kept
             if order == 2:
                 two = below
-        costs.append(np.concatenate([below, two]))
+        costs.append(np.concatenate([_in_units(below), _in_units(two)]))
     shorter = np.zeros(1 << 16, dtype=np.uint32)
     one = len(contexts)
     # two bytes that never occur together as a context: the row of the commonest end byte stands for the shorter context
     ends = {int(p) & 255: i for i, p in reversed(list(enumerate(pairs)))}
     shorter[:] = np.asarray([one + ends.get(b & 255, 0) for b in range(1 << 16)], dtype=np.uint32)
     shorter[pairs] = one + np.arange(len(pairs), dtype=np.uint32)
-    bits = np.stack([-np.log2(np.maximum(c, 1e-12)) for c in costs], axis=-1)
-    return ByteModels(names, contexts, np.minimum(np.round(bits * UNIT), 65_535).astype(np.uint16), shorter)
+    return ByteModels(names, contexts, np.stack(costs, axis=-1), shorter)

@@ -30,13 +30,13 @@ def kneser_ney(_: np.ndarray, found: np.ndarray, shorter: np.ndarray) -> np.ndar
     n = [max(1.0, float((found == k).sum())) for k in range(1, 5)]
     base = n[0] / (n[0] + 2 * n[1])
     off = np.asarray([0.0] + [min(k, max(0.05, k - (k + 1) * base * n[k] / n[k - 1])) for k in (1, 2, 3)])
-    discount = off[np.minimum(found, 3).astype(int)]
-    total = np.maximum(found.sum(axis=1, keepdims=True), 1e-300)
+    discount = off.astype(np.float32)[np.minimum(found, 3).astype(np.uint8)]
+    total = np.maximum(found.sum(axis=1, keepdims=True), 1)
     freed = np.where(found.sum(axis=1, keepdims=True) > 0, discount.sum(axis=1, keepdims=True) / total, 1.0)
     return (found - discount) / total + freed * shorter
 
 
-def train_model(trusted: DataFrame, most_contexts: int = 65_536) -> ByteModels:
+def train_model(trusted: DataFrame, most_contexts: int = 16_384) -> ByteModels:
     """The model of all texts in ``trusted``. At most ``most_contexts`` contexts of three bytes get their own row."""
     counted = count_grams(trusted.select("text", F.lit("trusted").alias("_all")), "_all").toPandas()
     return compile_models({"trusted": (counted["gram"].to_numpy(), counted["n"].to_numpy())}, kneser_ney, most_contexts)

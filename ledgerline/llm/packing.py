@@ -151,7 +151,8 @@ def plan_slots(histogram: dict[int, int], length: int = 2048, parts: int = 4, ce
     if counts.any():
         patterns = _patterns(cells, parts)
         repeats = np.floor(non_negative_least_squares(patterns, counts)).astype(np.int64)
-        for k in np.argsort(-repeats, kind="stable"):
+        longest_part = [int(np.flatnonzero(p)[-1]) for p in patterns.T]
+        for k in np.lexsort((-repeats, [-p for p in longest_part])):  # long pieces first, while short ones can fill gaps
             todo = int(repeats[k])
             limits = sorted(np.repeat(np.arange(cells + 1), patterns[:, k].astype(int)).tolist(), reverse=True)
             while todo > 0 and (done := fill([int(c * width) for c in limits[:-1]], todo)):
