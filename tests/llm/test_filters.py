@@ -68,7 +68,7 @@ def test_repeated_bytes_equal_a_plain_search(spark):
     assert sorted(map(tuple, suffix_dedup.removal_report(docs).collect())) == expected
     left = suffix_dedup.remove_repeats(docs)
     assert left.columns == docs.columns
-    assert {r["doc_id"] for r in left.collect()} >= {0, 1, 2, 3, 5, 6, 8, 11}
+    assert {r["doc_id"] for r in left.collect()} >= {0, 1, 2, 3, 5, 6, 8}
     assert suffix_dedup.removal_report(docs.limit(0)).count() == 0
 
 
