@@ -45,8 +45,13 @@ def refresh_all(
     earlier_raw: dict[str, DataFrame] | None = None,
     feeds=tuple(ingest.FEED_COLUMNS),
 ) -> DataFrame:
-    """Run bronze, silver and gold in order; returns one row per stored table with its row count."""
-    ingest.ingest_all(spark, landing, f"{warehouse}/bronze", feeds)
+    """Run bronze, silver and gold in order; returns one row per stored table with its row count.
+
+    All feeds are ingested first. If one fails, nothing is published and the error names it.
+    """
+    failed = ingest.ingest_all(spark, landing, f"{warehouse}/bronze", feeds).filter("error IS NOT NULL").collect()
+    if failed:
+        raise RuntimeError("feeds failed: " + "; ".join(f"{r['feed']}: {r['error']}" for r in failed))
     raw = {}
     for feed in feeds:
         cols = ingest.FEED_COLUMNS[feed]

@@ -24,7 +24,7 @@ from pyspark.sql import types as T
 from ledgerline.functions import parse_timestamp
 from ledgerline.sources import landing
 from ledgerline.sources.store import label_table, read_batches, write_batch
-from ledgerline.sources.tables import use_utc
+from ledgerline.sources.tables import ANY_AGE, use_utc
 
 # Declared columns of each feed, in order.
 FEED_COLUMNS = {
@@ -71,10 +71,11 @@ def _stream_lines(spark: SparkSession, folder: str, max_files: int) -> DataFrame
     return (
         spark.readStream.format("text")
         .option("maxFilesPerTrigger", max_files)
+        .option("maxFileAge", ANY_AGE)
         .load(folder)
         .select(
             F.col("value").alias("line"),
-            F.col("_metadata.file_name").alias("file_name"),
+            landing.plain_file_name(F.col("_metadata.file_name")).alias("file_name"),
             F.col("_metadata.file_modification_time").alias("landed_at"),
             F.col("_metadata.file_block_start").alias("_block"),
         )
@@ -150,7 +151,7 @@ def ingest_all(
             if _has_files(spark, where.landing):
                 ingest_feed(spark, feed, where, **options)
         except Exception as exc:  # recorded per feed; other feeds still run
-            error = str(exc)[:500]
+            error = str(exc)
         stats = read_raw_table(spark, feed, where.table).agg(
             F.count_distinct("file_name").alias("files"),
             F.count(F.lit(1)).alias("data_rows"),
@@ -188,10 +189,10 @@ def infer_types(lines: DataFrame) -> DataFrame:
         F.try_element_at(F.col("fields"), (F.col("pos") + 1).cast("int")).alias("v"),
     )
     v = F.col("v")
-    is_long = v.rlike(r"^-?[0-9]+$") & v.try_cast("bigint").isNotNull()
-    is_double = v.rlike(r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)$")
-    is_date = v.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$") & F.try_to_date(v, "yyyy-MM-dd").isNotNull()
-    is_ts = v.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}[ T][0-9]{2}:[0-9]{2}:[0-9]{2}$") & F.try_to_timestamp(
+    is_long = v.rlike(r"^-?[0-9]+\z") & v.try_cast("bigint").isNotNull()
+    is_double = v.rlike(r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)\z")
+    is_date = v.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z") & F.try_to_date(v, "yyyy-MM-dd").isNotNull()
+    is_ts = v.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}[ T][0-9]{2}:[0-9]{2}:[0-9]{2}\z") & F.try_to_timestamp(
         F.regexp_replace(v, "T", " "), F.lit("yyyy-MM-dd HH:mm:ss")
     ).isNotNull()
     present = v.isNotNull() & (v != "")
@@ -272,8 +273,8 @@ TYPED_TRANSACTIONS = [
 ]
 
 TYPED_CONVERTERS = {
-    "bigint": lambda c: F.when(c.rlike(r"^-?[0-9]+$"), c.try_cast("bigint")),
-    "double": lambda c: F.when(c.rlike(r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)$"), c.try_cast("double")),
+    "bigint": lambda c: F.when(c.rlike(r"^-?[0-9]+\z"), c.try_cast("bigint")),
+    "double": lambda c: F.when(c.rlike(r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)\z"), c.try_cast("double")),
     "timestamp": lambda c: parse_timestamp(c, date_only=False),
 }
 

@@ -48,13 +48,18 @@ def read_landed_lines(spark: SparkSession, paths: str | Sequence[str]) -> DataFr
     return lines_with_header_flag(
         raw.select(
             F.col("value").alias("line"),
-            F.col("_metadata.file_name").alias("file_name"),
+            plain_file_name(F.col("_metadata.file_name")).alias("file_name"),
             F.col("_metadata.file_modification_time").alias("landed_at"),
             F.col("_metadata.file_block_start").alias("_block"),
         )
     )
 
 
+def plain_file_name(name: Column) -> Column:
+    """A file's name as its sender wrote it; Spark gives names as they stand in an address (a blank is ``%20``)."""
+    return F.url_decode(F.replace(name, F.lit("+"), F.lit("%2B")))
+
+
 def lines_with_header_flag(lines: DataFrame) -> DataFrame:
     """Flag the first line of every file in a frame read straight from text files."""
     numbered = lines.withColumn("_row", F.monotonically_increasing_id())
@@ -86,15 +91,18 @@ def data_lines(lines: DataFrame) -> DataFrame:
 
 
 def _rescue(header: Column, fields: Column, declared: Sequence[str], failed: dict[str, Column] | None = None) -> Column:
-    """JSON object of unknown, surplus or unconvertible non-empty fields, in field order; NULL when none."""
+    """JSON object of unknown, surplus or unconvertible non-empty fields, in field order; NULL when none.
+
+    A surplus field, and one whose name stood earlier in the header, is named ``_c`` and its position.
+    """
     declared_arr = F.array(*[F.lit(c) for c in declared])
     positions = F.sequence(F.lit(0), F.size(fields) - 1)
 
     def entry(i):
         value = F.try_element_at(fields, (i + 1).cast("int"))
-        name = F.when(i < F.size(header), F.try_element_at(header, (i + 1).cast("int"))).otherwise(
-            F.concat(F.lit("_c"), i.cast("string"))
-        )
+        own = F.try_element_at(header, (i + 1).cast("int"))
+        first = (i < F.size(header)) & (F.array_position(header, own) == i + 1)
+        name = F.when(first, own).otherwise(F.concat(F.lit("_c"), i.cast("string")))
         unknown = (i >= F.size(header)) | ~F.array_contains(declared_arr, F.try_element_at(header, (i + 1).cast("int")))
         bad = F.lit(False)
         if failed:

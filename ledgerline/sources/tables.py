@@ -9,6 +9,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+#: By default a stream skips files a week older than the newest one it has seen; late files must count too.
+ANY_AGE = "36500d"
+
 FEEDS = ("transactions", "accounts", "customers", "branches")
 
 

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ledgerline.sources.store import BATCH_COLUMN, _exists, write_batch
-from ledgerline.sources.tables import use_utc
+from ledgerline.sources.tables import ANY_AGE, use_utc
 
 
 def file_stream(spark: SparkSession, folder: str, schema: T.StructType, files_per_batch: int = 1) -> DataFrame:
@@ -18,6 +18,7 @@ def file_stream(spark: SparkSession, folder: str, schema: T.StructType, files_pe
     return (
         spark.readStream.schema(schema)
         .option("maxFilesPerTrigger", files_per_batch)
+        .option("maxFileAge", ANY_AGE)
         .parquet(folder)
     )
 
