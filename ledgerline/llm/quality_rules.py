@@ -13,6 +13,8 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -40,10 +42,10 @@ class Threshold:
     low: float | None = None
     high: float | None = None
 
-    def passes(self) -> Column:
-        value = F.col(self.numerator).cast("double")
+    def passes(self, count: Callable[[str], Column] = F.col) -> Column:
+        value = count(self.numerator).cast("double")
         if self.denominator is not None:
-            value = F.try_divide(value, F.col(self.denominator).cast("double"))
+            value = F.try_divide(value, count(self.denominator).cast("double"))
         checks = F.lit(True)
         if self.low is not None:
             checks = checks & (value >= self.low)
@@ -97,6 +99,27 @@ def _repeated_words(words: Column) -> Column:
     return _let(windows, lambda h: F.when(F.size(F.array_distinct(h)) == F.size(h), 0).otherwise(covered(h)))
 
 
+#: What ``text_measures`` adds.
+MEASURES = ("n_words", "word_chars", "n_symbols", "n_stop_words", "n_lines", "n_dup_lines", "n_repeat_words")
+
+
+def _measures(text: str, stop_words: Sequence[str]) -> Column:
+    """All ``MEASURES`` of a text as one struct."""
+    body = F.coalesce(F.col(text), F.lit(""))
+    cases = [form for w in stop_words for form in {w, w.capitalize()}]
+    lines = F.filter(F.split(body, "\n"), lambda x: x.rlike(NOT_SPACE))
+
+    def counts(w: Column, x: Column) -> Column:
+        found = (
+            F.size(w), F.length(F.array_join(w, "")), F.regexp_count(body, F.lit(SYMBOLS)),
+            F.size(F.filter(w, lambda y: y.isin(cases))), F.size(x), F.size(x) - F.size(F.array_distinct(x)),
+            _repeated_words(w),
+        )
+        return F.struct(*[c.cast("bigint").alias(n) for n, c in zip(MEASURES, found, strict=True)])
+
+    return _let(words_of(text), lambda w: _let(lines, lambda x: counts(w, x)))
+
+
 def text_measures(docs: DataFrame, text: str = "text", stop_words: Sequence[str] = STOP_WORDS) -> DataFrame:
     """Add the counts that rules refer to, all ``bigint``.
 
@@ -105,25 +128,8 @@ def text_measures(docs: DataFrame, text: str = "text", stop_words: Sequence[str]
     lines that hold a word, ``n_dup_lines`` those equal to an earlier line, and
     ``n_repeat_words`` words in three-word windows found twice or more.
     """
-    body = F.coalesce(F.col(text), F.lit(""))
-    cases = [form for w in stop_words for form in {w, w.capitalize()}]
-    lines = F.filter(F.split(body, "\n"), lambda x: x.rlike(NOT_SPACE))
-    by_word = _let(words_of(text), lambda w: F.struct(
-        F.length(F.array_join(w, "")).alias("word_chars"),
-        F.size(w).alias("n_words"),
-        F.size(F.filter(w, lambda x: x.isin(cases))).alias("n_stop_words"),
-        _repeated_words(w).alias("n_repeat_words"),
-    ))
-    by_line = _let(lines, lambda x: F.struct(
-        F.size(x).alias("n_lines"), (F.size(x) - F.size(F.array_distinct(x))).alias("n_dup_lines"),
-    ))
-    symbols = F.regexp_count(body, F.lit(SYMBOLS)).cast("bigint")
-    wide = docs.withColumns({"_symbols": symbols, "_by_word": by_word, "_by_line": by_line})
-    names = {n: "_by_word" for n in ("n_words", "word_chars", "n_stop_words", "n_repeat_words")}
-    names |= {n: "_by_line" for n in ("n_lines", "n_dup_lines")}
-    return wide.withColumns(
-        {"n_symbols": F.col("_symbols")} | {n: F.col(c)[n].cast("bigint") for n, c in names.items()}
-    ).drop("_symbols", "_by_word", "_by_line")
+    measured = docs.withColumn("_measures", _measures(text, stop_words))
+    return measured.withColumns({n: F.col("_measures")[n] for n in MEASURES}).drop("_measures")
 
 
 def apply_rules(measured: DataFrame, thresholds: Sequence[Threshold] = PROSE_THRESHOLDS) -> DataFrame:
@@ -132,7 +138,12 @@ def apply_rules(measured: DataFrame, thresholds: Sequence[Threshold] = PROSE_THR
     return measured.withColumn("failed_rules", failed).withColumn("kept", F.size("failed_rules") == 0)
 
 
-def keep_good_texts(docs: DataFrame, thresholds: Sequence[Threshold] = PROSE_THRESHOLDS) -> DataFrame:
-    """The documents that pass all thresholds, with their own columns only."""
-    held = docs.select(F.struct("*").alias("_row"), F.col("text"))
-    return apply_rules(text_measures(held), thresholds).filter("kept").select("_row.*")
+def keep_good_texts(
+    docs: DataFrame, thresholds: Sequence[Threshold] = PROSE_THRESHOLDS, stop_words: Sequence[str] = STOP_WORDS,
+) -> DataFrame:
+    """The documents that pass all thresholds. The filter measures each text once, for all rules together."""
+
+    def good(measures: Column) -> Column:
+        return reduce(and_, [t.passes(lambda name: measures[name]) for t in thresholds], F.lit(True))
+
+    return docs.filter(_let(_measures("text", stop_words), good))
