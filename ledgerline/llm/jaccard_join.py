@@ -61,6 +61,25 @@ def _signature(tokens: np.ndarray) -> bytes:
     return (sums & np.uint64(255)).astype(np.uint8).tobytes()
 
 
+def ends_of(pairs: DataFrame) -> DataFrame:
+    """``key`` for each end of the pairs ``a, b``."""
+    return pairs.select(F.explode(F.array("a", "b")).alias("key"))
+
+
+def _packed(tokens: np.ndarray) -> bytes:
+    """Sorted tokens cut to 48 bits: how many begin with each byte, then the other five bytes of each."""
+    first = np.bincount((tokens >> np.uint64(56)).astype(np.int64), minlength=256).astype("<u4")
+    return first.tobytes() + (tokens >> np.uint64(24)).astype("<u4").tobytes() + (tokens >> np.uint64(16)).astype(np.uint8).tobytes()
+
+
+def _unpacked(data: bytes) -> np.ndarray:
+    """The numbers of 48 bits that ``_packed`` stored, still sorted."""
+    n = (len(data) - 1024) // 5
+    first = np.repeat(np.arange(256, dtype=np.uint64) << np.uint64(40), np.frombuffer(data, "<u4", 256))
+    middle = np.frombuffer(data, "<u4", n, 1024).astype(np.uint64) << np.uint64(8)
+    return first | middle | np.frombuffer(data, np.uint8, n, 1024 + 4 * n)
+
+
 class JaccardJoin:
     """Classes of documents linked by ``100 * shared >= percent * united`` shingles of ``words`` words."""
 
@@ -183,23 +202,27 @@ class JaccardJoin:
         rows = self.prefixes().repartition("ord", "token").sortWithinPartitions("ord", "token", "key")
         return rows.mapInPandas(meet, "ord int, a bigint, b bigint, token bigint")
 
-    def token_sets(self, keys: DataFrame) -> DataFrame:
-        """``key, tokens``: the full sets with one of ``keys``, and a few others that have the same mark."""
+    def token_sets(self, keys: DataFrame, sets: DataFrame) -> DataFrame:
+        """``key, tokens``: the full sets with one of ``keys``, and a few others that have the same mark.
+
+        Of documents with equal sets only the first one sends its tokens.
+        """
         words = self.words
-        wanted = self.spark.sparkContext.broadcast(mark_keys(keys))
+        senders = sets.join(keys.distinct(), "key").groupBy("key").agg(F.min("doc_id").alias("doc_id"))
+        wanted = self.spark.sparkContext.broadcast(
+            mark_keys(senders.select(F.col("key").bitwiseXOR(F.coalesce("doc_id", F.lit(0))))))
 
         def full_sets(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-            seen: set[int] = set()
             for batch in batches:
                 rows = []
-                for tokens in shingle_sets(batch["text"], words):
+                for doc_id, tokens in zip(batch["doc_id"].tolist(), shingle_sets(batch["text"], words), strict=True):
                     key = _set_key(tokens)
-                    if key not in seen and is_marked(wanted.value, key):
-                        seen.add(key)
-                        rows.append((key, tokens.astype("<u8").tobytes()))
+                    if is_marked(wanted.value, key ^ doc_id):
+                        rows.append((key, _packed(tokens)))
                 yield pd.DataFrame(rows, columns=["key", "tokens"])
 
-        return self.docs.mapInPandas(full_sets, "key bigint, tokens binary").dropDuplicates(["key"])
+        docs = self.docs.select(F.coalesce("doc_id", F.lit(0)).cast("bigint").alias("doc_id"), "text")
+        return docs.mapInPandas(full_sets, "key bigint, tokens binary").dropDuplicates(["key"])
 
     def verified(self, pairs: DataFrame, sets: DataFrame) -> DataFrame:
         """Those of the pairs ``a, b`` whose sets are similar enough."""
@@ -208,7 +231,7 @@ class JaccardJoin:
         @F.pandas_udf("boolean")
         def similar(a: pd.Series, b: pd.Series) -> pd.Series:
             def near(x: bytes, y: bytes) -> bool:
-                both = np.sort(np.concatenate([np.frombuffer(x, dtype="<u8"), np.frombuffer(y, dtype="<u8")]))
+                both = np.sort(np.concatenate([_unpacked(x), _unpacked(y)]))
                 common = int((both[1:] == both[:-1]).sum())
                 return 100 * common >= percent * (len(both) - common)
 
@@ -218,6 +241,13 @@ class JaccardJoin:
         right = sets.select(F.col("key").alias("b"), F.col("tokens").alias("y"))
         return pairs.join(left, "a").join(right, "b").filter(similar("x", "y")).select("a", "b")
 
+    def across(self, pairs: DataFrame, component: DataFrame) -> DataFrame:
+        """The pairs ``a, b`` that are not in one component."""
+        for end in ("a", "b"):
+            placed = component.select(F.col("node").alias(end), F.col("component").alias(f"of_{end}"))
+            pairs = pairs.join(placed, end, "left")
+        return pairs.filter(F.coalesce("of_a", "a") != F.coalesce("of_b", "b")).select("a", "b")
+
     def still_apart(self, members: DataFrame, component: DataFrame, nearest: bool) -> DataFrame:
         """Pairs of one family that are not linked yet and may be similar; with ``nearest`` just the likeliest of each."""
         percent = self.percent
@@ -259,14 +289,20 @@ class JaccardJoin:
         found = shared(self.candidates())
         pairs = found.filter("b IS NOT NULL").groupBy("a", "b").agg(F.countDistinct("ord").alias("passed"))
         pairs = shared(pairs.filter(F.col("passed") == self.orders).select("a", "b"))
-        links = shared(self.verified(pairs, self.token_sets(pairs)))
+        # one partner of each set first: most other pairs are then linked already and need no comparing
+        first = pairs.groupBy("b").agg(F.min("a").alias("a"))
+        links = shared(self.verified(first, self.token_sets(ends_of(first), sets)))
         component = shared(linked_components(links, "a", "b"))
+        rest = shared(self.across(pairs.join(first, ["a", "b"], "left_anti"), component))
+        if not rest.isEmpty():
+            links = links.union(shared(self.verified(rest, self.token_sets(ends_of(rest), sets))))
+            component = shared(linked_components(links, "a", "b"))
         # families: large groups that have members in common
         large = found.filter("b IS NULL").select(F.col("a").alias("key"), "token")
         if not large.isEmpty():
             families = connected_components(large, "key", "token").withColumnRenamed("component", "family")
             members = shared(families.join(sets.dropDuplicates(["key"]).select("key", "n", "signature"), "key"))
-            tokens = shared(self.token_sets(members.select("key")))
+            tokens = shared(self.token_sets(members.select("key"), sets))
             nearest = True
             while True:
                 more = shared(self.verified(self.still_apart(members, component, nearest), tokens))
