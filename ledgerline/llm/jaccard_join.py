@@ -224,6 +224,21 @@ class JaccardJoin:
         docs = self.docs.select(F.coalesce("doc_id", F.lit(0)).cast("bigint").alias("doc_id"), "text")
         return docs.mapInPandas(full_sets, "key bigint, tokens binary").dropDuplicates(["key"])
 
+    def not_ruled_out(self, pairs: DataFrame, sets: DataFrame) -> DataFrame:
+        """The pairs ``a, b`` whose signatures leave it open whether their sets are similar enough."""
+        percent = self.percent
+
+        @F.pandas_udf("boolean")
+        def maybe(n: pd.Series, x: pd.Series, y: pd.Series) -> pd.Series:
+            one, other = (np.frombuffer(b"".join(s), dtype=np.uint8).reshape(len(n), -1) for s in (x, y))
+            return pd.Series((one != other).sum(axis=1) * (100 + percent) <= (100 - percent) * n.to_numpy())
+
+        ends = sets.join(ends_of(pairs).distinct(), "key").dropDuplicates(["key"])
+        left = ends.select(F.col("key").alias("a"), F.col("n").alias("n_a"), F.col("signature").alias("x"))
+        right = ends.select(F.col("key").alias("b"), F.col("n").alias("n_b"), F.col("signature").alias("y"))
+        met = pairs.join(left, "a").join(right, "b")
+        return met.filter(maybe(F.col("n_a") + F.col("n_b"), "x", "y")).select("a", "b")
+
     def verified(self, pairs: DataFrame, sets: DataFrame) -> DataFrame:
         """Those of the pairs ``a, b`` whose sets are similar enough."""
         percent = self.percent
@@ -289,6 +304,7 @@ class JaccardJoin:
         found = shared(self.candidates())
         pairs = found.filter("b IS NOT NULL").groupBy("a", "b").agg(F.countDistinct("ord").alias("passed"))
         pairs = shared(pairs.filter(F.col("passed") == self.orders).select("a", "b"))
+        pairs = shared(self.not_ruled_out(pairs, sets))
         # one partner of each set first: most other pairs are then linked already and need no comparing
         first = pairs.groupBy("b").agg(F.min("a").alias("a"))
         links = shared(self.verified(first, self.token_sets(ends_of(first), sets)))
