@@ -9,7 +9,6 @@ counts as a table in one aggregation.
 
 from __future__ import annotations
 
-import uuid
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -28,12 +27,12 @@ class Rule:
 
 
 def enforce(df: DataFrame, rules: Sequence[Rule], observation: Observation | str | None = None) -> DataFrame:
-    """Count each rule's violations and drop rows failing any ``drop`` rule."""
-    metrics = [F.count(F.lit(1)).alias("rows")] + [
-        F.count_if(~r.passes()).alias(r.name) for r in rules
-    ]
-    name = observation or f"quality_{uuid.uuid4().hex[:12]}"
-    observed = df.observe(name, *metrics) if rules else df
+    """Drop rows failing any ``drop`` rule; with an ``observation``, count each rule's violations in it."""
+    observed = df
+    if observation is not None and rules:
+        observed = df.observe(
+            observation, F.count(F.lit(1)).alias("rows"), *[F.count_if(~r.passes()).alias(r.name) for r in rules]
+        )
     keep = None
     for r in rules:
         if r.action == "drop":

@@ -80,15 +80,14 @@ def active_pairs(t: DataFrame, accounts: DataFrame) -> DataFrame:
 
 
 def monthly_active_customers(t: DataFrame, accounts: DataFrame) -> DataFrame:
-    """Per month, exact distinct customers and accounts with a successful transaction."""
-    pairs = shared(active_pairs(t, accounts))
-    customers = pairs.select("month_start", "customer_id").distinct().groupBy("month_start").agg(
-        F.count(F.lit(1)).alias("active_customers")
-    )
-    accts = pairs.select("month_start", "account_id").distinct().groupBy("month_start").agg(
-        F.count(F.lit(1)).alias("active_accounts")
+    """Per month, exact distinct customers and accounts with a successful transaction.
+
+    An account has one holder, so the accounts of a month are those of its customers added up.
+    """
+    held = active_pairs(t, accounts).groupBy("month_start", "customer_id").agg(F.count(F.lit(1)).alias("_accounts"))
+    return held.groupBy("month_start").agg(
+        F.count(F.lit(1)).alias("active_customers"), F.sum("_accounts").alias("active_accounts")
     )
-    return customers.join(accts, "month_start").select("month_start", "active_customers", "active_accounts")
 
 
 def approx_active_customers_by_month(t: DataFrame, accounts: DataFrame, rsd: float = 0.01) -> DataFrame:

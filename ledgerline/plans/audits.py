@@ -2,22 +2,14 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from ledgerline.functions import (
-    clean_email,
-    digits_only,
-    is_valid_pan,
-    parse_decimal,
-    parse_int,
-    parse_timestamp,
-    trim_upper,
-)
+from ledgerline.functions import is_valid_pan
 from ledgerline.operators.changes import version_history
 from ledgerline.operators.graph import connected_components
 from ledgerline.operators.ordered import MICROS
-from ledgerline.operators.quality import rule_report
+from ledgerline.operators.quality import enforce, rule_report
 from ledgerline.operators.quantiles import nearest_rank, rank_desc
 from ledgerline.operators.reuse import shared
 from ledgerline.plans import rules as R
@@ -97,24 +89,21 @@ def kyc_compliance_by_branch(customers: DataFrame) -> DataFrame:
 
 
 def current_identity_keys(raw_customers: DataFrame) -> DataFrame:
-    """Per customer, identity keys taken from the delivery behind its current version, before masking."""
-    staged = S.stage_customers(raw_customers).drop("process_datetime")
-    raw_keys = raw_customers.select(
-        F.col("customer_id").cast("string").alias("customer_id"), "ingest_datetime", "file_name",
-        trim_upper("pan_number").alias("_pan"), clean_email("email").alias("_email"),
-        digits_only("phone_number").alias("_phone"),
+    """Per customer, identity keys of the delivery behind its current version, before masking.
+
+    The clear values travel with their row through the history, so they are
+    that delivery's own even when one file holds a customer several times.
+    """
+    accepted = enforce(S.standardise_customers(raw_customers), R.CUSTOMER_RULES).select(
+        *[c for c in S.CUSTOMER_COLUMNS if c != "process_datetime"], "clear_pan", "clear_phone"
     )
-    with_keys = staged.join(
-        raw_keys.groupBy("customer_id", "ingest_datetime", "file_name").agg(
-            F.max(F.struct("_pan", "_email", "_phone")).alias("_k")
-        ),
-        ["customer_id", "ingest_datetime", "file_name"],
-        "left",
-    ).select("*", F.col("_k._pan").alias("_pan"), F.col("_k._email").alias("_email"), F.col("_k._phone").alias("_phone")).drop("_k")
     hist = version_history(
-        with_keys, ["customer_id"], "ingest_datetime", S.CUSTOMER_TRACKED, ["file_name", *S.CUSTOMER_TRACKED]
+        accepted, ["customer_id"], "ingest_datetime", S.CUSTOMER_TRACKED, ["file_name", *S.CUSTOMER_TRACKED]
+    )
+    return hist.filter("is_current").select(
+        "customer_id", F.col("clear_pan").alias("_pan"), F.col("email").alias("_email"),
+        F.col("clear_phone").alias("_phone"),
     )
-    return hist.filter("is_current").select("customer_id", "_pan", "_email", "_phone")
 
 
 def shared_pan_customers(raw_customers: DataFrame) -> DataFrame:
@@ -177,41 +166,18 @@ def _rejection_reason():
 
 
 def quarantine_rejected_transactions(raw: DataFrame) -> DataFrame:
-    """Raw rows the clean table does not keep, with the first reason; repeats stay repeated."""
-    distinct = raw.groupBy(*RAW_TRANSACTION_COLUMNS).agg(F.count(F.lit(1)).alias("_copies"))
-    p = distinct.select(
-        *[F.col(c).alias(f"r_{c}") for c in RAW_TRANSACTION_COLUMNS],
-        "_copies",
-        *[F.col(c) for c in RAW_TRANSACTION_COLUMNS],
-    )
-    typed = p.select(
-        *[f"r_{c}" for c in RAW_TRANSACTION_COLUMNS], "_copies",
-        parse_int("txn_id").alias("txn_id"),
-        parse_int("account_id").alias("account_id"),
-        parse_decimal("amount", 10, 2).alias("amount"),
-        parse_timestamp("txn_timestamp").alias("txn_timestamp"),
-        trim_upper("txn_type").alias("txn_type"),
-        trim_upper("channel").alias("channel"),
-        trim_upper("status").alias("status"),
-        "file_name", "ingest_datetime",
-    ).withColumn("_reason", _rejection_reason())
-    typed = shared(typed)
-    valid = typed.filter(F.col("_reason").isNull())
-    order = F.struct("ingest_datetime", "file_name", "amount", "account_id", "txn_timestamp", "txn_type", "channel", "status")
-    winner = valid.groupBy("txn_id").agg(F.min(F.struct(order.alias("o"), F.struct(*[f"r_{c}" for c in RAW_TRANSACTION_COLUMNS]).alias("r"))).alias("_w"))
-    winner = winner.select("txn_id", *[F.col(f"_w.r.r_{c}").alias(f"w_{c}") for c in RAW_TRANSACTION_COLUMNS])
-    marked = typed.join(winner, "txn_id", "left")
-    is_winner = F.lit(True)
-    for c in RAW_TRANSACTION_COLUMNS:
-        is_winner = is_winner & F.col(f"r_{c}").eqNullSafe(F.col(f"w_{c}"))
-    copies = F.when(F.col("_reason").isNull() & is_winner, F.col("_copies") - 1).otherwise(F.col("_copies"))
-    reason = F.coalesce(F.col("_reason"), F.lit("duplicate"))
-    out = marked.select(
-        *[F.col(f"r_{c}").alias(c) for c in RAW_TRANSACTION_COLUMNS], reason.alias("reason"), copies.alias("_n")
-    ).filter(F.col("_n") > 0)
-    return out.select(
-        *RAW_TRANSACTION_COLUMNS, "reason", F.explode(F.array_repeat(F.lit(0), F.col("_n").cast("int"))).alias("_x")
-    ).drop("_x")
+    """Raw rows the clean table does not keep, with the first reason; repeats stay repeated.
+
+    Rows that fail a check are found without a shuffle. Of the others, all
+    deliveries of an id but the kept one are duplicates.
+    """
+    delivered = F.struct(*RAW_TRANSACTION_COLUMNS).alias("_raw")
+    judged = S.parse_transactions(raw, delivered).withColumn("reason", _rejection_reason())
+    order = [*S.TRANSACTION_ORDER, "account_id", "txn_timestamp", "txn_type", "channel", "status", "_raw"]
+    turn = F.row_number().over(Window.partitionBy("txn_id").orderBy(*order))
+    repeats = judged.filter(F.col("reason").isNull()).withColumn("_turn", turn).filter(F.col("_turn") > 1)
+    failed = judged.filter(F.col("reason").isNotNull()).select("_raw.*", "reason")
+    return failed.unionByName(repeats.select("_raw.*", F.lit("duplicate").alias("reason")))
 
 
 def delivery_file_stats(raw: DataFrame) -> DataFrame:

@@ -17,9 +17,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerline.functions import mean_half_up
-from ledgerline.operators.reuse import shared
 from ledgerline.plans import silver as S
-from ledgerline.sources.tables import read_raw
 
 
 def numeric_account_id(c: str = "account_id") -> Column:
@@ -137,26 +135,21 @@ def branch_summary(branches: DataFrame, accounts: DataFrame, transactions: DataF
 
 def customer_360(customers: DataFrame, accounts: DataFrame, transactions: DataFrame, history: str = "current") -> DataFrame:
     """One row per customer (version) with holdings and transaction activity; missing measures are 0."""
-    accounts = shared(accounts)
-    holdings = accounts.groupBy("customer_id").agg(
+    held = accounts.select("customer_id", "balance", "is_active", numeric_account_id().alias("_num")).join(
+        per_account_activity(transactions), "_num", "left"
+    )
+    per_customer = held.groupBy("customer_id").agg(
         F.count(F.lit(1)).alias("account_count"),
         F.sum("balance").alias("_balance"),
         F.sum("is_active").alias("_active"),
-    )
-    activity = (
-        accounts.select("customer_id", numeric_account_id().alias("_num"))
-        .join(per_account_activity(transactions), "_num")
-        .groupBy("customer_id")
-        .agg(
-            F.sum("_txns").alias("_txns"),
-            F.sum("_ok").alias("_ok"),
-            F.sum("_failed").alias("_failed"),
-            F.sum("_amount").alias("_amount"),
-            F.max("_last").alias("last_transaction_date"),
-        )
+        F.sum("_txns").alias("_txns"),
+        F.sum("_ok").alias("_ok"),
+        F.sum("_failed").alias("_failed"),
+        F.sum("_amount").alias("_amount"),
+        F.max("_last").alias("last_transaction_date"),
     )
     people = _versions(customers, history).select("customer_id", "full_name", "customer_age", "kyc_status")
-    out = people.join(holdings, "customer_id", "left").join(activity, "customer_id", "left")
+    out = people.join(per_customer, "customer_id", "left")
     zero = F.lit(0)
     return out.select(
         "customer_id", "full_name", "customer_age", "kyc_status",
@@ -215,8 +208,3 @@ def gold_customer_360_all_versions(spark: SparkSession, tables: str) -> DataFram
     """Holdings and activity per customer version."""
     t, a = _silver(spark, tables)
     return customer_360(S.silver_customers(spark, tables), a, t, "all")
-
-
-def read_raw_feeds(spark: SparkSession, tables: str) -> dict[str, DataFrame]:
-    """All four raw feed tables keyed by feed name."""
-    return {f: read_raw(spark, tables, f) for f in ("transactions", "accounts", "customers", "branches")}

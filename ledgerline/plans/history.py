@@ -78,26 +78,25 @@ def branch_relocations(history: DataFrame) -> DataFrame:
 def transactions_region_at_time(t: DataFrame, accounts: DataFrame, branches: DataFrame) -> DataFrame:
     """Region valid at each transaction's time next to the current region.
 
-    Branch versions join on the exact code; the interval test then keeps the
-    one version covering the transaction time. Versions per code are few, so
-    the equi-join bounds the candidate set.
+    Branch versions join on the exact code and the time they cover. They do
+    not overlap, so each transaction meets one of them at most.
     """
     tx = t.filter(F.col("txn_timestamp").isNotNull()).select(
         "txn_id", F.col("account_id").cast("bigint").alias("_num"), "txn_timestamp", "amount"
     )
     acc = accounts.select(F.col("account_id").alias("_acc"), numeric_account_id().alias("_num"), "branch_code")
-    pairs = shared(tx.join(acc, "_num"))
     versions = branches.select(
-        "branch_code", F.col("region").alias("_r"), "valid_from", "valid_to", "is_current"
+        F.col("branch_code").alias("_code"), F.col("region").alias("region_at_time"), "valid_from", "valid_to"
     )
-    at_time = (
-        pairs.join(versions, "branch_code")
-        .filter((F.col("valid_from") <= F.col("txn_timestamp")) & (F.col("valid_to").isNull() | (F.col("txn_timestamp") < F.col("valid_to"))))
-        .select("txn_id", "_acc", F.col("_r").alias("region_at_time"))
+    covers = (
+        (F.col("branch_code") == F.col("_code"))
+        & (F.col("valid_from") <= F.col("txn_timestamp"))
+        & (F.col("valid_to").isNull() | (F.col("txn_timestamp") < F.col("valid_to")))
     )
-    current = versions.filter("is_current").select("branch_code", F.col("_r").alias("region_current"))
+    current = branches.filter("is_current").select("branch_code", F.col("region").alias("region_current"))
     return (
-        pairs.join(at_time, ["txn_id", "_acc"], "left")
+        tx.join(acc, "_num")
+        .join(versions, covers, "left")
         .join(current, "branch_code", "left")
         .select("txn_id", F.col("_acc").alias("account_id"), "txn_timestamp", "branch_code", "region_at_time",
                 "region_current", "amount")

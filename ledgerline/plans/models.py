@@ -49,7 +49,9 @@ def failure_model_report(t: DataFrame, store: str | None = None) -> DataFrame:
     With ``store`` the fitted coefficients are saved there with the
     training row count.
     """
-    counts = failure_training_counts(t).checkpoint(eager=True)
+    path = run_dir(t.sparkSession, "training_counts")  # read by every step of the fit
+    failure_training_counts(t).write.parquet(path)
+    counts = t.sparkSession.read.parquet(path)
     model = fit_failure_model(counts)
     cells = counts.groupBy(*FEATURES).agg(
         F.sum("weight").cast("bigint").alias("rows"),

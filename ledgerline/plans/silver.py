@@ -57,8 +57,8 @@ TRANSACTION_COLUMNS = [
 ]
 
 
-def parse_transactions(raw: DataFrame) -> DataFrame:
-    """Typed and standardised transactions, one row per raw row."""
+def parse_transactions(raw: DataFrame, *also: Column) -> DataFrame:
+    """Typed and standardised transactions, one row per raw row, followed by the columns ``also`` of the raw row."""
     return raw.select(
         parse_int("txn_id").alias("txn_id"),
         parse_int("account_id").alias("account_id"),
@@ -68,6 +68,7 @@ def parse_transactions(raw: DataFrame) -> DataFrame:
         trim_upper("channel").alias("channel"),
         trim_upper("status").alias("status"),
         *LINEAGE,
+        *also,
     )
 
 
@@ -129,8 +130,16 @@ def first_deliveries(kept: DataFrame) -> DataFrame:
 
 
 def clean_transactions(raw: DataFrame, now=None, observation=None) -> DataFrame:
-    """Raw transactions to the clean table: parse, filter, keep first delivery, classify."""
-    deduped = first_deliveries(kept_transactions(raw))
+    """Raw transactions to the clean table: parse, filter, keep first delivery, classify.
+
+    Rows without an id never reach the clean table. They are only looked at
+    when ``observation`` asks for violation counts.
+    """
+    kept = kept_transactions(raw)
+    if observation is None:
+        deduped = first_per_key(kept.filter(F.col("txn_id").isNotNull()), ["txn_id"], TRANSACTION_ORDER)
+    else:
+        deduped = first_deliveries(kept)
     checked = enforce(deduped, R.TRANSACTION_RULES, observation)
     return classify_transactions(checked).withColumn("process_datetime", _clock(now)).select(*TRANSACTION_COLUMNS)
 
@@ -206,11 +215,6 @@ def latest_accounts(staged: DataFrame) -> DataFrame:
     return latest_per_key(staged, ["account_id"], ACCOUNT_ORDER).select(*staged.columns)
 
 
-def latest_accounts_by_key(staged: DataFrame) -> DataFrame:
-    """Latest-state accounts; the rebuild step of the account upsert stream."""
-    return latest_accounts(staged)
-
-
 # ---------------------------------------------------------------- customers
 
 CUSTOMER_TRACKED = [
@@ -226,7 +230,11 @@ CUSTOMER_HISTORY_COLUMNS = [c for c in CUSTOMER_COLUMNS if c != "process_datetim
 
 
 def standardise_customers(raw: DataFrame, as_of=R.DEFAULT_AS_OF, strict_masks: bool = False) -> DataFrame:
-    """Cleaned, validated and masked customers, before the key rule."""
+    """Cleaned, validated and masked customers, before the key rule.
+
+    ``clear_pan`` and ``clear_phone`` hold what the masks hide, for audits that
+    compare identities; stored tables leave them out.
+    """
     cleaned = raw.select(
         F.col("customer_id").cast("string").alias("customer_id"),
         title_case("first_name").alias("first_name"),
@@ -246,6 +254,8 @@ def standardise_customers(raw: DataFrame, as_of=R.DEFAULT_AS_OF, strict_masks: b
         {
             "full_name": F.concat_ws(" ", "first_name", "last_name"),
             "is_pan_valid": is_valid_pan("pan_number"),
+            "clear_pan": F.col("pan_number"),
+            "clear_phone": F.col("phone_number"),
         }
     ).withColumns(
         {
