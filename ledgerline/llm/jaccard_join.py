@@ -43,6 +43,7 @@ SLICES = 64
 #: Members of a token's group that are all paired with each other; larger groups start with one member.
 SMALL_GROUP = 32
 BLOCK_ROWS = 4_096
+#: Parts of the shortest signatures; a power of two.
 SIGNATURE_BYTES = 256
 
 
@@ -54,11 +55,30 @@ def _set_key(tokens: np.ndarray) -> int:
 
 
 def _signature(tokens: np.ndarray) -> bytes:
-    """One byte per part of all tokens. Each part that differs holds a token that only one of two sets has."""
-    part = (tokens & np.uint64(SIGNATURE_BYTES - 1)).astype(np.int64)
-    sums = np.zeros(SIGNATURE_BYTES, dtype=np.uint64)
-    np.add.at(sums, part, tokens >> np.uint64(8))
-    return (sums & np.uint64(255)).astype(np.uint8).tobytes()
+    """One byte per part of all tokens. Each part that differs holds a token that only one of two sets has.
+
+    Large sets have more parts, one for two to four tokens: were there fewer, all would differ between sets that are
+    nearly similar enough as well as between unrelated ones.
+    """
+    parts = max(SIGNATURE_BYTES, 1 << max(0, len(tokens).bit_length() - 2))
+    part = (tokens & np.uint64(parts - 1)).astype(np.int64)
+    sums = np.bincount(part, weights=(tokens >> np.uint64(40)) & np.uint64(255), minlength=parts)
+    return (sums.astype(np.int64) & 255).astype(np.uint8).tobytes()
+
+
+def _folded(signature: bytes, parts: int) -> np.ndarray:
+    """The signature that the same set has with fewer ``parts``."""
+    return np.frombuffer(signature, dtype=np.uint8).reshape(-1, parts).sum(axis=0, dtype=np.uint8)
+
+
+def _parts_apart(x: bytes, y: bytes) -> int:
+    """In how many parts two sets differ, by their signatures."""
+    parts = min(len(x), len(y))
+    return int((_folded(x, parts) != _folded(y, parts)).sum())
+
+
+def _short_signatures(signatures: pd.Series) -> pd.Series:
+    return signatures.map(lambda s: _folded(s, SIGNATURE_BYTES).tobytes())
 
 
 def ends_of(pairs: DataFrame) -> DataFrame:
@@ -230,8 +250,8 @@ class JaccardJoin:
 
         @F.pandas_udf("boolean")
         def maybe(n: pd.Series, x: pd.Series, y: pd.Series) -> pd.Series:
-            one, other = (np.frombuffer(b"".join(s), dtype=np.uint8).reshape(len(n), -1) for s in (x, y))
-            return pd.Series((one != other).sum(axis=1) * (100 + percent) <= (100 - percent) * n.to_numpy())
+            differ = np.asarray([_parts_apart(a, b) for a, b in zip(x, y, strict=True)], dtype=np.int64)
+            return pd.Series(differ * (100 + percent) <= (100 - percent) * n.to_numpy())
 
         ends = sets.join(ends_of(pairs).distinct(), "key").dropDuplicates(["key"])
         left = ends.select(F.col("key").alias("a"), F.col("n").alias("n_a"), F.col("signature").alias("x"))
@@ -317,11 +337,13 @@ class JaccardJoin:
         large = found.filter("b IS NULL").select(F.col("a").alias("key"), "token")
         if not large.isEmpty():
             families = connected_components(large, "key", "token").withColumnRenamed("component", "family")
-            members = shared(families.join(sets.dropDuplicates(["key"]).select("key", "n", "signature"), "key"))
+            short = F.pandas_udf(_short_signatures, "binary")("signature").alias("signature")
+            members = shared(families.join(sets.select("key", "n", short).dropDuplicates(["key"]), "key"))
             tokens = shared(self.token_sets(members.select("key"), sets))
             nearest = True
             while True:
-                more = shared(self.verified(self.still_apart(members, component, nearest), tokens))
+                apart = shared(self.still_apart(members, component, nearest))
+                more = shared(self.verified(self.not_ruled_out(apart, sets), tokens))
                 if not more.isEmpty():
                     links = links.union(more)
                     component = shared(linked_components(links, "a", "b"))

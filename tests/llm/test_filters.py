@@ -5,10 +5,11 @@ import hashlib
 import random
 import re
 
+import numpy as np
 import pytest
 
 from ledgerline.llm import mixing, quality_rules, suffix_dedup
-from ledgerline.llm.jaccard_join import JaccardJoin
+from ledgerline.llm.jaccard_join import JaccardJoin, _parts_apart, _signature
 
 SCHEMA = "doc_id long, text string, source string, n_words string"
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
@@ -98,6 +99,26 @@ def test_classes_equal_comparing_all_pairs(spark, monkeypatch, small_group):
     assert sorted(map(tuple, found)) == [(i, len(s), parent[i]) for i, s in enumerate(sets)]
 
 
+def test_signatures_never_overstate_how_sets_differ():
+    rng = np.random.default_rng(5)
+    pool = rng.integers(0, 1 << 64, 60_000, dtype=np.uint64)
+    for n, shared_tokens, extra in [(0, 0, 3), (900, 800, 40), (5_000, 4_600, 300), (40_000, 900, 20), (30_000, 1_000, 29_000)]:
+        one = pool[:n]
+        other = np.concatenate([one[:shared_tokens], pool[n : n + extra]])
+        differ = len(np.setxor1d(one, other))
+        found = _parts_apart(_signature(one), _signature(other))
+        assert found <= differ
+        if len(one) == 30_000:  # unrelated large sets are told apart without looking at their tokens
+            assert found * 185 > 15 * (len(one) + len(other))
+
+
+def test_long_texts_are_linked_exactly_at_the_limit(spark):
+    common = [f"w{i}" for i in range(5_103)]  # 5,100 shingles: 85 percent of 6,000, and less of 6,001
+    texts = [" ".join(common + [f"{name}{i}" for i in range(more)]) for name, more in [("", 0), ("x", 900), ("y", 901)]]
+    found = JaccardJoin(table(spark, texts), words=4, percent=85).classes().collect()
+    assert {r.doc_id: r.component_id for r in found} == {0: 0, 1: 0, 2: 2}
+
+
 def test_sources_reach_their_targets(spark):
     rng = random.Random(4)
     texts = ["word " * rng.randrange(0, 60) for _ in range(600)] + [None]
