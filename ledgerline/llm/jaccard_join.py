@@ -37,9 +37,11 @@ from ledgerline.llm.shingles import mix, shingle_sets
 from ledgerline.operators.graph import connected_components, linked_components
 from ledgerline.operators.reuse import shared
 
-#: Counters for token frequencies: a fixed number, whatever the data.
+#: Counters for token frequencies, at least; there are more where each would count over ``COUNTED`` tokens.
 COUNTERS = 1 << 20
-SLICES = 64
+COUNTED = 512
+#: Counters that are added up together.
+SLICE = 1 << 14
 #: Members of a token's group that are all paired with each other; larger groups start with one member.
 SMALL_GROUP = 32
 BLOCK_ROWS = 4_096
@@ -120,17 +122,19 @@ class JaccardJoin:
 
         return self.docs.mapInPandas(describe, "doc_id bigint, key bigint, n bigint, signature binary")
 
-    def frequencies(self) -> np.ndarray:
-        """How often tokens occur, rounded down to a power of two; tokens share ``COUNTERS`` counters."""
+    def frequencies(self, total: int) -> np.ndarray:
+        """How often tokens occur, rounded down to a power of two; all ``total`` tokens share the counters."""
         words = self.words
+        counters = max(COUNTERS, 1 << (total // COUNTED).bit_length())
+        width = min(SLICE, counters)
 
         def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-            counts = np.zeros(COUNTERS, dtype=np.int64)
+            counts = np.zeros(counters, dtype=np.uint32)
             for batch in batches:
                 tokens = np.concatenate([np.zeros(0, dtype=np.uint64), *shingle_sets(batch["text"], words)])
-                counts += np.bincount((tokens % np.uint64(COUNTERS)).astype(np.int64), minlength=COUNTERS)
-            parts = counts.astype("<u4").reshape(SLICES, -1)
-            yield pd.DataFrame({"slice": range(SLICES), "counts": [p.tobytes() for p in parts]})
+                np.add.at(counts, (tokens % np.uint64(counters)).astype(np.int64), np.uint32(1))
+            parts = counts.astype("<u4").reshape(-1, width)
+            yield pd.DataFrame({"slice": range(len(parts)), "counts": [p.tobytes() for p in parts]})
 
         def add(rows: pd.DataFrame) -> pd.DataFrame:
             total = sum(np.frombuffer(c, dtype="<u4").astype(np.int64) for c in rows["counts"])
@@ -140,13 +144,12 @@ class JaccardJoin:
         parts = self.docs.mapInPandas(count, "slice int, counts binary").groupBy("slice").applyInPandas(
             add, "slice int, powers binary").collect()
         powers = {r["slice"]: bytes(r["powers"]) for r in parts}
-        empty = bytes(COUNTERS // SLICES)
-        return np.frombuffer(b"".join(powers.get(i, empty) for i in range(SLICES)), dtype=np.uint8)
+        return np.frombuffer(b"".join(powers.get(i, bytes(width)) for i in range(counters // width)), dtype=np.uint8)
 
-    def prefixes(self) -> DataFrame:
+    def prefixes(self, total: int) -> DataFrame:
         """``ord, token, key, n``: the first tokens of each set under each order."""
         words, percent, orders = self.words, self.percent, self.orders
-        powers = self.spark.sparkContext.broadcast(self.frequencies())
+        powers = self.spark.sparkContext.broadcast(self.frequencies(total))
 
         def first_tokens(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             common = powers.value
@@ -159,7 +162,7 @@ class JaccardJoin:
                         continue
                     seen.add(key)
                     length = n + (-percent * n // 100) + 1
-                    rank = common[(tokens % np.uint64(COUNTERS)).astype(np.int64)].astype(np.uint64) << np.uint64(57)
+                    rank = common[(tokens % np.uint64(len(common))).astype(np.int64)].astype(np.uint64) << np.uint64(57)
                     for order in range(orders):
                         with np.errstate(over="ignore"):
                             place = rank | (mix(tokens + np.uint64(order + 1)) >> np.uint64(7))
@@ -175,7 +178,7 @@ class JaccardJoin:
 
         return self.docs.mapInPandas(first_tokens, "ord int, token bigint, key bigint, n int")
 
-    def candidates(self) -> DataFrame:
+    def candidates(self, total: int) -> DataFrame:
         """``ord, a, b`` for pairs that share a token, and ``ord, a, token`` (``b`` is NULL) for members of large groups."""
         percent = self.percent
 
@@ -213,15 +216,28 @@ class JaccardJoin:
             one, other = one[near], other[near]
             met = pd.DataFrame({"ord": order[one], "a": np.minimum(key[one], key[other]),
                                 "b": np.maximum(key[one], key[other])}).drop_duplicates()
-            first = large[order[large] == 0]
-            grouped = pd.DataFrame({"ord": order[first], "a": key[first], "token": token[first]})
+            grouped = pd.DataFrame({"ord": order[large], "a": key[large], "token": token[large]})
             whole = {"b": "Int64", "token": "Int64"}  # a column with gaps would turn into inexact numbers
             return pd.concat([met.assign(token=pd.NA).astype(whole), grouped.assign(b=pd.NA).astype(whole)])[
                 ["ord", "a", "b", "token"]]
 
-        rows = self.prefixes().repartition("ord", "token").sortWithinPartitions("ord", "token", "key")
+        rows = self.prefixes(total).repartition("ord", "token").sortWithinPartitions("ord", "token", "key")
         return rows.mapInPandas(meet, "ord int, a bigint, b bigint, token bigint")
 
+    def met_in_all_orders(self, found: DataFrame) -> DataFrame:
+        """The pairs ``a, b`` of ``candidates`` that share a token in every order.
+
+        Pairs that only share large groups in the first order are left to the families.
+        """
+        pairs = found.filter("b IS NOT NULL").groupBy("a", "b").agg(F.collect_set("ord").alias("passed"))
+        whole = pairs.filter(F.size("passed") == self.orders).select("a", "b")
+        # in large groups not all are paired: there, both belonging to the group counts as well
+        large = found.filter("b IS NULL AND ord > 0").groupBy("a").agg(F.collect_set(F.struct("ord", "token")).alias("of_a"))
+        partly = pairs.filter((F.size("passed") < self.orders) & F.array_contains("passed", 0))
+        partly = partly.join(large, "a").join(large.select(F.col("a").alias("b"), F.col("of_a").alias("of_b")), "b")
+        common = F.array_intersect("of_a", "of_b")["ord"]
+        return whole.union(partly.filter(F.size(F.array_union("passed", common)) == self.orders).select("a", "b"))
+
     def token_sets(self, keys: DataFrame, sets: DataFrame) -> DataFrame:
         """``key, tokens``: the full sets with one of ``keys``, and a few others that have the same mark.
 
@@ -321,9 +337,8 @@ class JaccardJoin:
     def classes(self) -> DataFrame:
         """``doc_id, n_shingles, component_id``: the smallest document each one is linked with, over any number of links."""
         sets = shared(self.sets())
-        found = shared(self.candidates())
-        pairs = found.filter("b IS NOT NULL").groupBy("a", "b").agg(F.countDistinct("ord").alias("passed"))
-        pairs = shared(pairs.filter(F.col("passed") == self.orders).select("a", "b"))
+        found = shared(self.candidates(sets.agg(F.sum("n")).first()[0] or 0))
+        pairs = shared(self.met_in_all_orders(found))
         pairs = shared(self.not_ruled_out(pairs, sets))
         # one partner of each set first: most other pairs are then linked already and need no comparing
         first = pairs.groupBy("b").agg(F.min("a").alias("a"))
@@ -334,7 +349,7 @@ class JaccardJoin:
             links = links.union(shared(self.verified(rest, self.token_sets(ends_of(rest), sets))))
             component = shared(linked_components(links, "a", "b"))
         # families: large groups that have members in common
-        large = found.filter("b IS NULL").select(F.col("a").alias("key"), "token")
+        large = found.filter("b IS NULL AND ord = 0").select(F.col("a").alias("key"), "token")
         if not large.isEmpty():
             families = connected_components(large, "key", "token").withColumnRenamed("component", "family")
             short = F.pandas_udf(_short_signatures, "binary")("signature").alias("signature")

@@ -99,6 +99,19 @@ def test_classes_equal_comparing_all_pairs(spark, monkeypatch, small_group):
     assert sorted(map(tuple, found)) == [(i, len(s), parent[i]) for i, s in enumerate(sets)]
 
 
+def test_no_link_is_lost_when_common_and_rare_shingles_rank_alike(spark, monkeypatch):
+    monkeypatch.setattr("ledgerline.llm.jaccard_join.COUNTERS", 1 << 6)
+    monkeypatch.setattr("ledgerline.llm.jaccard_join.SMALL_GROUP", 4)
+    rng = random.Random(6)
+    texts = []
+    for i in range(750):
+        own = " ".join(f"w{rng.randrange(100_000)}" for _ in range(6))
+        header = " ".join(f"header{i % 24}x{k}" for k in range(8))
+        texts += [f"{header} {own}", f"{header} {own} end{i}"]
+    found = JaccardJoin(table(spark, texts), words=4, percent=85).classes().collect()
+    assert {r.doc_id: r.component_id for r in found} == {i: i - i % 2 for i in range(len(texts))}
+
+
 def test_signatures_never_overstate_how_sets_differ():
     rng = np.random.default_rng(5)
     pool = rng.integers(0, 1 << 64, 60_000, dtype=np.uint64)
