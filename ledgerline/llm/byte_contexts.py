@@ -64,22 +64,24 @@ class ByteModels:
     def __post_init__(self) -> None:
         self.node: np.ndarray | None = None
 
-    def bits(self, texts: Sequence[str | None]) -> tuple[np.ndarray, np.ndarray]:
-        """Code length of each text under each model, in bits, and the texts' sizes in bytes."""
+    def costs(self, grams: np.ndarray) -> np.ndarray:
+        """Cost of the last byte of each four-byte string under each model, in ``1/UNIT`` bits."""
         if self.node is None:
             self.node = np.tile(self.shorter, 256)
             self.node[self.context] = np.arange(len(self.context), dtype=np.uint32)
+        return self.cost.reshape(-1, len(self.names))[self.node[grams >> 8].astype(np.int64) * 256 + (grams & 255)]
+
+    def bits(self, texts: Sequence[str | None]) -> tuple[np.ndarray, np.ndarray]:
+        """Code length of each text under each model, in bits, and the texts' sizes in bytes."""
         total = np.zeros((len(texts), len(self.names)))
         sizes = np.asarray([len((t or "").encode("utf-8", "surrogatepass")) for t in texts])
-        flat = self.cost.reshape(-1, len(self.names))
         first = 0
         while first < len(texts):  # a few MB at a time
             last = first + max(1, int(np.searchsorted(np.cumsum(sizes[first:]), 1 << 21)))
             grams, starts = _grams(texts[first:last])
             full = np.flatnonzero(sizes[first:last] > 0)
             if len(full):
-                costs = flat[self.node[grams >> 8].astype(np.int64) * 256 + (grams & 255)]
-                total[first + full] = np.add.reduceat(costs, starts[full], axis=0, dtype=np.int64) / UNIT
+                total[first + full] = np.add.reduceat(self.costs(grams), starts[full], axis=0, dtype=np.int64) / UNIT
             first = last
         return total, sizes
 
@@ -89,7 +91,7 @@ class ByteModels:
 Estimate = Callable[[np.ndarray, np.ndarray, np.ndarray], np.ndarray]
 
 
-def _in_units(probabilities: np.ndarray) -> np.ndarray:
+def in_units(probabilities: np.ndarray) -> np.ndarray:
     bits = -np.log2(np.maximum(probabilities, 1e-12))
     return np.minimum(np.rint(bits * UNIT), 65_535).astype(np.uint16)
 
@@ -127,7 +129,7 @@ def compile_models(counts: dict[str, tuple[np.ndarray, np.ndarray]], estimate: E
             below, rows = estimate(table, before, parent).astype(np.float32), kept
             if order == 2:
                 two = below
-        costs.append(np.concatenate([_in_units(below), _in_units(two)]))
+        costs.append(np.concatenate([in_units(below), in_units(two)]))
     shorter = np.zeros(1 << 16, dtype=np.uint32)
     one = len(contexts)
     # two bytes that never occur together as a context: the row of the commonest end byte stands for the shorter context

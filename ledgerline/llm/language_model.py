@@ -1,7 +1,8 @@
 """Judge texts by their perplexity under a language model of trusted texts.
 
 The model is an interpolated, modified Kneser-Ney model of bytes in contexts of
-three. Its counts come from all trusted texts. A text is kept while its
+three. Its counts come from all trusted texts, and every four-byte string that
+they have keeps its own cost, however rare it is. A text is kept while its
 perplexity is not far above what trusted texts of its language have: each
 language's limit is a quantile of theirs, plus a tolerance. Short texts vary
 more, so every text may also cost a fixed number of bits more than its limit.
@@ -14,32 +15,77 @@ the highest limit of the others; without any trusted text all others are kept.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerline.llm.byte_contexts import ByteModels, compile_models, count_grams
+from ledgerline.llm.byte_contexts import UNIT, ByteModels, compile_models, count_grams, in_units
 from ledgerline.operators.joins import null_safe_join
 from ledgerline.operators.reuse import shared
 
 
-def kneser_ney(_: np.ndarray, found: np.ndarray, shorter: np.ndarray) -> np.ndarray:
-    """Discount counts of 1, 2 and more by their own amounts and give what that frees to the shorter context."""
+def _discounts(found: np.ndarray) -> np.ndarray:
+    """What is taken off each of the counts ``found``."""
     n = [max(1.0, float((found == k).sum())) for k in range(1, 5)]
     base = n[0] / (n[0] + 2 * n[1])
     off = np.asarray([0.0] + [min(k, max(0.05, k - (k + 1) * base * n[k] / n[k - 1])) for k in (1, 2, 3)])
-    discount = off.astype(np.float32)[np.minimum(found, 3).astype(np.uint8)]
+    return off.astype(np.float32)[np.minimum(found, 3).astype(np.uint8)]
+
+
+def kneser_ney(_: np.ndarray, found: np.ndarray, shorter: np.ndarray) -> np.ndarray:
+    """Discount counts of 1, 2 and more by their own amounts and give what that frees to the shorter context."""
+    discount = _discounts(found)
     total = np.maximum(found.sum(axis=1, keepdims=True), 1)
     freed = np.where(found.sum(axis=1, keepdims=True) > 0, discount.sum(axis=1, keepdims=True) / total, 1.0)
     return (found - discount) / total + freed * shorter
 
 
-def train_model(trusted: DataFrame, most_contexts: int = 16_384) -> ByteModels:
-    """The model of all texts in ``trusted``. At most ``most_contexts`` contexts of three bytes get their own row."""
-    counted = count_grams(trusted.select("text", F.lit("trusted").alias("_all")), "_all").toPandas()
-    return compile_models({"trusted": (counted["gram"].to_numpy(), counted["n"].to_numpy())}, kneser_ney, most_contexts)
+@dataclass
+class SparseModel(ByteModels):
+    """A model with a cost for each counted four-byte string; ``cost`` and ``shorter`` serve all others.
+
+    A byte that was never seen after its three-byte context costs what it does after two bytes, and the context's
+    ``escape`` on top. Both lists of keys are sorted and end in a number that no string has.
+    """
+
+    gram: np.ndarray
+    gram_cost: np.ndarray
+    longest: np.ndarray
+    escape: np.ndarray
+
+    def after_two(self, grams: np.ndarray) -> np.ndarray:
+        """Cost of the last byte after the two before it."""
+        row = self.shorter[grams >> 8 & 0xFFFF].astype(np.int64)
+        return self.cost.reshape(-1)[row * 256 + (grams & 255)].astype(np.int64)
+
+    def costs(self, grams: np.ndarray) -> np.ndarray:
+        distinct, at = np.unique(grams, return_inverse=True)
+        distinct = distinct.astype(np.int64)
+        place = np.searchsorted(self.longest, distinct >> 8)
+        unseen = self.after_two(distinct) + np.where(self.longest[place] == distinct >> 8, self.escape[place], 0)
+        place = np.searchsorted(self.gram, distinct)
+        return np.where(self.gram[place] == distinct, self.gram_cost[place], unseen)[at][:, None]
+
+
+def train_model(trusted: DataFrame) -> SparseModel:
+    """The model of all texts in ``trusted``."""
+    counted = count_grams(trusted.select("text", F.lit("trusted").alias("_all")), "_all").select("gram", "n").toPandas()
+    counted = counted.sort_values("gram")
+    gram, n = (counted[c].to_numpy(dtype=np.int64) for c in ("gram", "n"))
+    short = compile_models({"trusted": (gram, n)}, kneser_ney, 1)  # only its costs after two bytes are used
+    longest, at = np.unique(gram >> 8, return_inverse=True)
+    model = SparseModel(
+        short.names, short.context, short.cost, short.shorter, np.append(gram, 1 << 32), np.zeros(0), np.append(longest, 1 << 24),
+        np.zeros(0))
+    discount = _discounts(n)
+    total = np.bincount(at, n, len(longest))
+    freed = np.bincount(at, discount, len(longest)) / total
+    seen = (n - discount) / total[at] + freed[at] * np.exp2(-model.after_two(gram) / UNIT)
+    model.gram_cost, model.escape = (np.append(in_units(x), np.uint16(0)) for x in (seen, freed))
+    return model
 
 
 def with_perplexity(docs: DataFrame, model: ByteModels) -> DataFrame:

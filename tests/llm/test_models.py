@@ -4,7 +4,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from ledgerline.llm import jobs, language_id, language_model, nearest
+from ledgerline.llm import byte_contexts, jobs, language_id, language_model, nearest
 
 
 def test_languages_of_held_out_texts(spark, sf001):
@@ -30,6 +30,20 @@ def test_code_lengths_belong_to_a_distribution(spark):
         assert 0 < each.sum() <= 1.01
 
 
+def test_rare_contexts_keep_their_own_costs(spark):
+    rng = np.random.default_rng(7)  # made-up texts with more different contexts than common languages have
+    texts = ["".join(map(chr, rng.integers(0x4E00, 0x9FA0, 400))) for _ in range(30)] + ["the cat and the hat " * 500]
+    known = spark.createDataFrame([(t,) for t in texts], "text string")
+    counted = byte_contexts.count_grams(known.select("text", F.lit("a").alias("a")), "a").toPandas()
+    whole = byte_contexts.compile_models(
+        {"a": (counted["gram"].to_numpy(), counted["n"].to_numpy())}, language_model.kneser_ney, 1 << 24)
+    assert len(whole.context) > 16_384
+    asked = [*texts, "the hut and a dog", "\u4e00\u4e01", "\U0001f600", ""]
+    found, sizes = language_model.train_model(known).bits(asked)
+    assert np.abs(found - whole.bits(asked)[0])[:, 0] == pytest.approx(np.zeros(len(asked)), abs=0.002 * sizes.max())
+    assert language_model.train_model(known.limit(0)).bits([""])[0].tolist() == [[0.0]]
+
+
 def test_good_texts_are_kept_and_junk_goes(spark, sf001):
     labels = spark.read.parquet(f"{sf001}/labels.parquet")
     kept = jobs.language_model_quality(spark, sf001).join(labels, "doc_id").groupBy("quality").agg(
