@@ -11,7 +11,9 @@ ranked first; two strings are equal if the few bytes before their samples are
 equal and the samples' ranks agree up to the remaining length.
 
 Strings with equal samples form a bucket. Only samples that occur twice are
-sorted at all, and texts that are equal as a whole are treated as one.
+sorted at all, and texts that are equal as a whole are treated as one. Around a
+very common sample there may be more strings than one task can hold: such a
+bucket is dealt out by hashes of its whole strings instead of being sorted.
 
 Defined results for odd rows: NULL is an empty text; texts shorter than
 ``LENGTH`` bytes stay as they are; of repeated rows the first one stays; rows
@@ -38,6 +40,8 @@ GRAM = 24
 #: Text bytes that are looked at together.
 BATCH_BYTES = 1 << 20
 LAST = (1 << 63) - 1
+#: Rows of a bucket that is sorted in one piece.
+LARGE_BUCKET = 4_096
 
 TEXT_KEY = "xxhash64(coalesce(text, ''))"
 
@@ -152,6 +156,34 @@ def _spans(key: np.ndarray, sample: np.ndarray, repeated: np.ndarray) -> pd.Data
     return pd.DataFrame({"key": key[row], "start": sample[row] - high, "end": sample[row] - low + LENGTH})
 
 
+def later_strings(rows: DataFrame) -> DataFrame:
+    """``key, start, end`` of each string in ``rows`` that occurs earlier in them, however many share a sample."""
+
+    def each_string(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            data = np.frombuffer(b"".join(batch["bytes"]), dtype=np.uint8)
+            count = batch["count"].to_numpy(dtype=np.int64)
+            row = np.repeat(np.arange(len(batch)), count)
+            turn = np.arange(len(row)) - (np.cumsum(count) - count)[row]
+            size = batch["bytes"].map(len).to_numpy(dtype=np.int64)
+            begin = (np.cumsum(size) - size)[row] + turn
+            with np.errstate(over="ignore"):
+                one, other = (
+                    hash_between(running_hash(mix(np.arange(k, k + 256, dtype=np.uint64))[data]), begin, begin + LENGTH)
+                    for k in (1, 257))
+            start = (batch["at"] - batch["before"]).to_numpy(dtype=np.int64)[row] + turn
+            yield pd.DataFrame({
+                "one": one.astype(np.int64), "other": other.astype(np.int64), "doc": batch["doc"].to_numpy()[row],
+                "start": start, "key": batch["key"].to_numpy()[row]})
+
+    strings = rows.select("doc", "key", "at", "before", "count", "bytes").mapInPandas(
+        each_string, "one bigint, other bigint, doc bigint, start bigint, key bigint")
+    place = F.struct("doc", "start", "key")
+    first = strings.groupBy("one", "other").agg(F.min(place).alias("first"), F.count("*").alias("n")).filter("n > 1")
+    later = strings.join(first.drop("n"), ["one", "other"]).filter(place != F.col("first"))
+    return later.select("key", "start", (F.col("start") + LENGTH).alias("end"))
+
+
 def repeated_spans(docs: DataFrame) -> DataFrame:
     """``key, spans``: repeated byte spans of each distinct text that has any, as seen from its first document."""
     texts = docs.select(F.expr(TEXT_KEY).alias("key"), "text").filter(F.octet_length("text") >= LENGTH)
@@ -219,8 +251,10 @@ def repeated_spans(docs: DataFrame) -> DataFrame:
                 seen.clear()
             yield pd.DataFrame(rows + spans, columns=["gram", "doc", "key", "at", "before", "count", "bytes"])
 
-    rows = bodies.join(wanted, "key").join(firsts, "key").select("doc", "key", "grams", "text").mapInPandas(
-        strings, "gram bigint, doc bigint, key bigint, at bigint, before int, count int, bytes binary")
+    rows = shared(bodies.join(wanted, "key").join(firsts, "key").select("doc", "key", "grams", "text").mapInPandas(
+        strings, "gram bigint, doc bigint, key bigint, at bigint, before int, count int, bytes binary"))
+    large = shared(rows.filter("bytes IS NOT NULL").groupBy("gram").count().filter(F.col("count") > LARGE_BUCKET).select(
+        "gram", F.lit(True).alias("large")))
 
     def sort_buckets(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         held: list[pd.DataFrame] = []
@@ -246,8 +280,14 @@ def repeated_spans(docs: DataFrame) -> DataFrame:
             rows["gram"].to_numpy(), rows["bytes"].tolist(), rows["before"].to_numpy(), rows["count"].to_numpy())
         return _spans(rows["key"].to_numpy(), rows["at"].to_numpy(), repeated)
 
-    found = rows.repartition("gram").sortWithinPartitions("gram", "doc", "at").mapInPandas(
+    split = not large.isEmpty()
+    if split:
+        rows = rows.join(large, "gram", "left").withColumn("large", F.col("large").isNotNull() & F.col("bytes").isNotNull())
+    small = rows.filter("NOT large").drop("large") if split else rows
+    found = small.repartition("gram").sortWithinPartitions("gram", "doc", "at").mapInPandas(
         sort_buckets, "key bigint, start bigint, end bigint")
+    if split:
+        found = found.union(later_strings(rows.filter("large")))
     return found.groupBy("key").agg(F.collect_list(F.struct("start", "end")).alias("spans"))
 
 

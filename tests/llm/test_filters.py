@@ -49,11 +49,7 @@ def test_rules_keep_prose_and_all_columns(spark):
     assert quality_rules.keep_good_texts(docs.limit(0)).count() == 0
 
 
-def test_repeated_bytes_equal_a_plain_search(spark):
-    rng = random.Random(3)
-    base = "".join(rng.choice("abcdé ") for _ in range(900))
-    texts = [base[:300], None, "", base[200:520], "ab" * 300, "x" * 99, "x" * 100, "x" * 101, base, base,
-             "q" + base[50:400] + "ü" + base[100:350], base[:99], "tick " * 90 + base[600:]]
+def plain_removal_report(texts):
     seen, expected = set(), []
     for i, text in enumerate(texts):
         raw = (text or "").encode()
@@ -65,8 +61,34 @@ def test_repeated_bytes_equal_a_plain_search(spark):
         rest = bytes(b for b, g in zip(raw, gone) if not g)
         runs = len(re.findall(rb"\x01+", bytes(gone)))
         expected.append((i, len(raw), sum(gone), runs, hashlib.sha256(rest).hexdigest()))
+    return expected
+
+
+def test_strings_around_a_common_line_are_not_held_together(spark, monkeypatch):
+    sort = suffix_dedup.repeats_in_bucket
+
+    def sort_few(bucket, *rest):
+        assert np.unique(bucket, return_counts=True)[1].max() <= 5
+        return sort(bucket, *rest)
+
+    monkeypatch.setattr(suffix_dedup, "LARGE_BUCKET", 5, raising=False)
+    monkeypatch.setattr(suffix_dedup, "repeats_in_bucket", sort_few)
+    rng = random.Random(8)
+    own = ["".join(rng.choice("abcdé ") for _ in range(150)) for _ in range(40)]
+    line = "All rights reserved by the owners of this page, whoever they are."
+    texts = [a + line + own[i // 3] for i, a in enumerate(own)] + [own[3] + own[4], own[0][40:] + line + own[1]]
+    expected = plain_removal_report(texts)
+    assert sum(r[2] > 0 for r in expected) > 20
+    assert sorted(map(tuple, suffix_dedup.removal_report(table(spark, texts)).collect())) == expected
+
+
+def test_repeated_bytes_equal_a_plain_search(spark):
+    rng = random.Random(3)
+    base = "".join(rng.choice("abcdé ") for _ in range(900))
+    texts = [base[:300], None, "", base[200:520], "ab" * 300, "x" * 99, "x" * 100, "x" * 101, base, base,
+             "q" + base[50:400] + "ü" + base[100:350], base[:99], "tick " * 90 + base[600:]]
     docs = table(spark, texts)
-    assert sorted(map(tuple, suffix_dedup.removal_report(docs).collect())) == expected
+    assert sorted(map(tuple, suffix_dedup.removal_report(docs).collect())) == plain_removal_report(texts)
     left = suffix_dedup.remove_repeats(docs)
     assert left.columns == docs.columns
     assert {r["doc_id"] for r in left.collect()} >= {0, 1, 2, 3, 5, 6, 8}
