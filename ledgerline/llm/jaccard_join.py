@@ -111,16 +111,18 @@ class JaccardJoin:
         self.spark = docs.sparkSession
 
     def sets(self) -> DataFrame:
-        """``doc_id, key, n, signature``: each document's set as one number, its size, and ``_signature``."""
+        """``doc_id, text_key, key, n, signature``: each document's set as one number, its size, and ``_signature``."""
         words = self.words
 
         def describe(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             for batch in batches:
                 found = [(_set_key(s), len(s), _signature(s)) for s in shingle_sets(batch["text"], words)]
                 rows = pd.DataFrame(found, columns=["key", "n", "signature"])
-                yield rows.assign(doc_id=batch["doc_id"].astype("Int64").to_numpy(dtype=object, na_value=None))
+                yield rows.assign(
+                    doc_id=batch["doc_id"].astype("Int64").to_numpy(dtype=object, na_value=None), text_key=batch["text_key"].to_numpy())
 
-        return self.docs.mapInPandas(describe, "doc_id bigint, key bigint, n bigint, signature binary")
+        return self.docs.withColumn("text_key", F.xxhash64("text")).mapInPandas(
+            describe, "doc_id bigint, text_key bigint, key bigint, n bigint, signature binary")
 
     def frequencies(self, total: int) -> np.ndarray:
         """How often tokens occur, rounded down to a power of two; all ``total`` tokens share the counters."""
@@ -334,8 +336,8 @@ class JaccardJoin:
 
         return spread.groupBy("family", "x", "y").applyInPandas(compare, "a bigint, b bigint").distinct()
 
-    def classes(self) -> DataFrame:
-        """``doc_id, n_shingles, component_id``: the smallest document each one is linked with, over any number of links."""
+    def linked_rows(self) -> DataFrame:
+        """``doc_id, text_key, n, _class`` for each row; those linked over any number of links have the same class."""
         sets = shared(self.sets())
         found = shared(self.candidates(sets.agg(F.sum("n")).first()[0] or 0))
         pairs = shared(self.met_in_all_orders(found))
@@ -367,18 +369,28 @@ class JaccardJoin:
                     continue
                 if not nearest:
                     break
-        nodes = sets.select("doc_id", "key", "n").join(component.withColumnRenamed("node", "key"), "key", "left")
+        nodes = sets.select("doc_id", "text_key", "key", "n").join(component.withColumnRenamed("node", "key"), "key", "left")
         node = F.when(F.col("n") > 0, F.coalesce("component", "key"))
-        first = nodes.filter("n > 0").groupBy(node.alias("_class")).agg(F.min("doc_id").alias("_first"))
-        return nodes.withColumn("_class", node).join(first, "_class", "left").select(
+        return nodes.select("doc_id", "text_key", "n", node.alias("_class"))
+
+    def classes(self) -> DataFrame:
+        """``doc_id, n_shingles, component_id``: the smallest document each one is linked with, over any number of links."""
+        nodes = self.linked_rows()
+        first = nodes.filter("n > 0").groupBy("_class").agg(F.min("doc_id").alias("_first"))
+        return nodes.join(first, "_class", "left").select(
             "doc_id", F.col("n").alias("n_shingles"), F.coalesce("_first", "doc_id").alias("component_id"))
 
     def first_documents(self) -> DataFrame:
         """The documents as they came, but of each class only the one with the smallest id.
 
         Documents without words or without an id are in no class and stay; of equal rows one stays.
+        Rows with one id and different texts are judged each by its own text.
         """
-        linked = self.classes().filter("doc_id != component_id AND n_shingles > 0").select("doc_id").distinct()
-        rows = self.rows.join(linked, "doc_id", "left_anti")
+        nodes = self.linked_rows().filter("n > 0 AND doc_id IS NOT NULL")
+        row = F.struct("doc_id", "text_key")
+        first = nodes.groupBy("_class").agg(F.min(row).alias("_first"))
+        linked = nodes.join(first, "_class").filter(row != F.col("_first")).select(
+            "doc_id", F.col("text_key").alias("_text_key")).distinct()
+        rows = self.rows.withColumn("_text_key", F.xxhash64("text")).join(linked, ["doc_id", "_text_key"], "left_anti")
         same = Window.partitionBy("doc_id", F.xxhash64("text")).orderBy("doc_id")
         return rows.withColumn("_turn", F.row_number().over(same)).filter("_turn = 1").select(*self.rows.columns)

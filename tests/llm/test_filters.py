@@ -134,6 +134,14 @@ def test_no_link_is_lost_when_common_and_rare_shingles_rank_alike(spark, monkeyp
     assert {r.doc_id: r.component_id for r in found} == {i: i - i % 2 for i in range(len(texts))}
 
 
+def test_rows_with_one_id_are_judged_by_their_own_texts(spark):
+    a, b, c = (" ".join(f"{name}{i}" for i in range(60)) for name in "abc")
+    rows = [(0, a), (1, a + " end"), (1, b), (2, c), (2, c + " end"), (None, a)]
+    left = JaccardJoin(spark.createDataFrame(rows, "doc_id long, text string")).first_documents().collect()
+    assert sorted((r.doc_id, r.text[0]) for r in left if r.doc_id is not None) == [(0, "a"), (1, "b"), (2, "c")]
+    assert len(left) == 4
+
+
 def test_signatures_never_overstate_how_sets_differ():
     rng = np.random.default_rng(5)
     pool = rng.integers(0, 1 << 64, 60_000, dtype=np.uint64)
