@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerline.llm import (
-    jaccard_join, language_id, language_model, mixing, nearest, packing, quality_rules, suffix_dedup, token_counts,
-    token_files,
+    cover_tree, jaccard_join, language_id, language_model, lexical_search, mixing, nearest, packing, quality_rules,
+    suffix_dedup, token_counts, token_files,
 )
 from ledgerline.llm.encoding import tokenizer_file
 from ledgerline.session import run_dir
@@ -83,3 +83,14 @@ def near_duplicate_groups(spark: SparkSession, tables: str) -> DataFrame:
 def repeated_passages(spark: SparkSession, tables: str) -> DataFrame:
     """Per document: bytes in passages of 100 bytes or more that occurred earlier, and a checksum of the rest."""
     return suffix_dedup.removal_report(read_table(spark, tables, "documents"))
+
+
+def linked_vectors(spark: SparkSession, tables: str) -> DataFrame:
+    """Per embedding: how many others of its label have a cosine of 0.93 or more with it, and the group they form."""
+    return cover_tree.link_vectors(read_table(spark, tables, "embeddings"), 0.93)
+
+
+def best_documents(spark: SparkSession, tables: str) -> DataFrame:
+    """The 50 documents that match each benchmark text best."""
+    return lexical_search.search_documents(
+        read_table(spark, tables, "documents"), read_table(spark, tables, "benchmark"), 50)
