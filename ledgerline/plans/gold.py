@@ -94,9 +94,15 @@ def per_account_activity(transactions: DataFrame) -> DataFrame:
     )
 
 
-def branch_summary(branches: DataFrame, accounts: DataFrame, transactions: DataFrame, history: str = "current") -> DataFrame:
-    """Accounts, holders, balances and transaction volume per branch, including empty branches."""
-    activity = per_account_activity(transactions)
+def branch_summary(
+    branches: DataFrame, accounts: DataFrame, transactions: DataFrame | None = None, history: str = "current",
+    activity: DataFrame | None = None,
+) -> DataFrame:
+    """Accounts, holders, balances and transaction volume per branch, including empty branches.
+
+    ``activity`` may hold stored results of :func:`per_account_activity` instead of ``transactions``.
+    """
+    activity = per_account_activity(transactions) if activity is None else activity
     acc = accounts.select(
         "branch_code", "customer_id", "balance", "is_active", numeric_account_id().alias("_num")
     ).join(activity.select("_num", "_amount", "_txns"), "_num", "left")
@@ -133,10 +139,17 @@ def branch_summary(branches: DataFrame, accounts: DataFrame, transactions: DataF
     ).orderBy("branch_code")
 
 
-def customer_360(customers: DataFrame, accounts: DataFrame, transactions: DataFrame, history: str = "current") -> DataFrame:
-    """One row per customer (version) with holdings and transaction activity; missing measures are 0."""
+def customer_360(
+    customers: DataFrame, accounts: DataFrame, transactions: DataFrame | None = None, history: str = "current",
+    activity: DataFrame | None = None,
+) -> DataFrame:
+    """One row per customer (version) with holdings and transaction activity; missing measures are 0.
+
+    ``activity`` may hold stored results of :func:`per_account_activity` instead of ``transactions``.
+    """
+    activity = per_account_activity(transactions) if activity is None else activity
     held = accounts.select("customer_id", "balance", "is_active", numeric_account_id().alias("_num")).join(
-        per_account_activity(transactions), "_num", "left"
+        activity, "_num", "left"
     )
     per_customer = held.groupBy("customer_id").agg(
         F.count(F.lit(1)).alias("account_count"),

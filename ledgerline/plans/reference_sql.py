@@ -791,3 +791,35 @@ SELECT a.branch_code, CAST(date_trunc('month', t.txn_timestamp) AS DATE) AS mont
 FROM {_SUCCESS_TIMED} t JOIN silver_acc a ON {_NUM} = t.account_id
 GROUP BY ALL
 """)
+
+_STATES = """
+, states AS (SELECT * EXCLUDE (rn) FROM (
+    SELECT *, row_number() OVER (PARTITION BY account_id, ingest_datetime ORDER BY file_name DESC, balance DESC) AS rn
+    FROM acc_stage) WHERE rn = 1)
+"""
+
+AVERAGE_DAILY_BALANCE = with_clean_tables("""
+SELECT account_id, CAST(date_trunc('month', day) AS DATE) AS month_start, CAST(count(*) AS INTEGER) AS days,
+  CAST(floor(sum(balance) * 100 / count(*) + 0.5) / 100 AS DECIMAL(18,2)) AS average_balance,
+  min(balance) AS lowest_balance, arg_max(balance, day) AS closing_balance
+FROM (SELECT s.account_id, d.day, s.balance,
+        row_number() OVER (PARTITION BY s.account_id, d.day ORDER BY s.ingest_datetime DESC) AS newest
+      FROM (SELECT CAST(unnest(generate_series(DATE '2024-01-01', DATE '2024-12-31', INTERVAL 1 DAY)) AS DATE) AS day) d
+      JOIN states s ON s.ingest_datetime < d.day + INTERVAL 1 DAY)
+WHERE newest = 1 GROUP BY ALL
+""", _STATES)
+
+BALANCE_RECONCILIATION = with_clean_tables("""
+SELECT p.account_id, p.from_time, p.to_time, p.opening_balance, p.closing_balance, count(t.txn_id) AS txn_count,
+  CAST(coalesce(sum(CASE t.transaction_direction WHEN 'INBOUND' THEN t.amount WHEN 'OUTBOUND' THEN -t.amount ELSE 0 END), 0)
+    AS DECIMAL(21,2)) AS net_flow,
+  CAST(p.closing_balance - p.opening_balance - coalesce(sum(
+    CASE t.transaction_direction WHEN 'INBOUND' THEN t.amount WHEN 'OUTBOUND' THEN -t.amount ELSE 0 END), 0)
+    AS DECIMAL(22,2)) AS unexplained
+FROM (SELECT account_id, lag(ingest_datetime) OVER w AS from_time, ingest_datetime AS to_time,
+        lag(balance) OVER w AS opening_balance, balance AS closing_balance
+      FROM states WINDOW w AS (PARTITION BY account_id ORDER BY ingest_datetime)) p
+LEFT JOIN (SELECT * FROM clean_tx WHERE status = 'SUCCESS') t
+  ON t.account_id = TRY_CAST(trim(p.account_id) AS BIGINT) AND t.txn_timestamp > p.from_time AND t.txn_timestamp <= p.to_time
+WHERE p.from_time IS NOT NULL GROUP BY p.account_id, p.from_time, p.to_time, p.opening_balance, p.closing_balance
+""", _STATES)

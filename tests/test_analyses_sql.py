@@ -2,7 +2,7 @@
 
 import pytest
 
-from ledgerline.plans import activity, audits, history, patterns, reference_sql as R, silver
+from ledgerline.plans import activity, audits, balances, history, patterns, reference_sql as R, silver
 from tests.compare import assert_same, duck
 
 CASES = [
@@ -49,6 +49,8 @@ CASES = [
     ("kyc_exposure_by_branch", audits.kyc_exposure_by_branch_report, R.KYC_EXPOSURE_BY_BRANCH),
     ("status_transitions_by_month", history.status_transitions_by_month_report, R.STATUS_TRANSITIONS_BY_MONTH),
     ("branch_monthly_flows", activity.branch_monthly_flows_report, R.BRANCH_MONTHLY_FLOWS),
+    ("average_daily_balance", balances.average_daily_balance_report, R.AVERAGE_DAILY_BALANCE),
+    ("balance_reconciliation", balances.balance_reconciliation_report, R.BALANCE_RECONCILIATION),
 ]
 
 
