@@ -25,7 +25,10 @@ _BYTE_CHARS |= {b: chr(256 + i) for i, b in enumerate(b for b in range(256) if b
 
 
 class _ChunkIds(dict):
-    """Ids of chunks as little-endian unsigned 32-bit integers, filled on demand."""
+    """Ids of chunks as little-endian unsigned 32-bit integers, filled on demand.
+
+    Once half of the ``most`` chunks are stored they are put aside, and only those that come up again return.
+    """
 
     def __init__(self, path: str, most: int) -> None:
         from tokenizers import Tokenizer
@@ -33,6 +36,7 @@ class _ChunkIds(dict):
         self.tokenizer = Tokenizer.from_file(path)
         self.tokenizer.encode_special_tokens = True  # their strings in a text are ordinary text
         self.model, self.most = self.tokenizer.model, most
+        self.earlier: dict[str, bytes] = {}
         self.folds = self.tokenizer.normalizer is not None  # lower case, white space dropped
         sample = [" plain", "Größe", " élan", "Word", "THE"]
         self.direct = all(self._word(s) == self.whole(s) for s in sample)
@@ -48,18 +52,23 @@ class _ChunkIds(dict):
         return np.asarray([t.id for t in found], dtype="<u4").tobytes()
 
     def __missing__(self, chunk: str) -> bytes:
-        if self.direct and _LATIN_WORD.match(chunk):
-            ids = self._word(chunk)
-        elif self.direct and chunk[-1] in ".,;:!?" and _LATIN_WORD.match(chunk, 0, len(chunk) - 1):
-            ids = self[chunk[:-1]] + self[chunk[-1]]
-        else:
-            ids = self.whole(chunk)
+        ids = self.earlier.get(chunk)
+        if ids is None:
+            ids = self._encode(chunk)
         if len(chunk) <= 64:
-            if len(self) >= self.most:
+            if len(self) >= self.most // 2:
+                self.earlier = dict(self)
                 self.clear()
             self[chunk] = ids
         return ids
 
+    def _encode(self, chunk: str) -> bytes:
+        if self.direct and _LATIN_WORD.match(chunk):
+            return self._word(chunk)
+        elif self.direct and chunk[-1] in ".,;:!?" and _LATIN_WORD.match(chunk, 0, len(chunk) - 1):
+            return self[chunk[:-1]] + self[chunk[-1]]
+        return self.whole(chunk)
+
 
 _LOADED: dict[str, _ChunkIds] = {}
 
@@ -67,11 +76,10 @@ _LOADED: dict[str, _ChunkIds] = {}
 class TextEncoder:
     """Encodes whole texts with the tokenizer file at ``path``, without special tokens.
 
-    One per worker and file; stored chunks are forgotten beyond ``most_chunks``,
-    which bounds memory at about 250 MB.
+    One per worker and file; no more than ``most_chunks`` are stored, which take about 100 MB.
     """
 
-    def __init__(self, path: str, most_chunks: int = 1_000_000) -> None:
+    def __init__(self, path: str, most_chunks: int = 400_000) -> None:
         if path not in _LOADED:
             _LOADED[path] = _ChunkIds(path, most_chunks)
         self._chunks = _LOADED[path]
