@@ -26,21 +26,41 @@ BLOCKS = "part int, start bigint, doc_ids array<bigint>, lengths array<int>, n_i
 #: Ids per word, by selector; the last selector is the escape.
 COUNTS = np.asarray([60, 30, 20, 15, 12, 10, 8, 7, 6, 5, 4, 3, 2, 1, 0, 1])
 ESCAPE = 15
+#: No word reaches over a multiple of so many values, so that many stretches can be packed side by side.
+SECTION = 4_096
+
+
+def _bits(values: np.ndarray) -> np.ndarray:
+    """How many bits each number needs."""
+    if len(values) and int(values.max()) >> 53:  # more than a float can tell apart
+        high = values >> np.uint64(32)
+        return np.where(high > 0, _bits(high) + 32, _bits(values & np.uint64(0xFFFFFFFF))).astype(np.uint8)
+    return np.frexp(values.astype(np.float64))[1].astype(np.uint8)
+
+
+def _word_starts(counts: np.ndarray) -> np.ndarray:
+    """Where words start if the one at ``i`` takes ``counts[i]`` values; a new word starts every ``SECTION`` values."""
+    n = len(counts)
+    at = np.arange(0, n, SECTION)
+    ends = np.minimum(at + SECTION, n)
+    found = []
+    while len(at):  # one step of all sections at once
+        found.append(at)
+        at = at + counts[at]
+        going = at < ends
+        at, ends = at[going], ends[going]
+    return np.sort(np.concatenate(found))
 
 
 def pack_ids(values: np.ndarray) -> np.ndarray:
     """Simple-8b words of non-negative integers below 2**64."""
-    values = np.asarray(values, dtype=np.uint64)
+    values = np.asarray(values)
     n = len(values)
     if not n:
         return np.zeros(0, dtype=np.uint64)
-    bits = np.zeros(n, dtype=np.uint8)
-    for b in range(6):  # binary search for the highest set bit, for all values at once
-        step = np.uint64(1 << (5 - b))
-        high = (values >> (bits.astype(np.uint64) + step)) > 0
-        bits[high] += np.uint8(step)
-    bits[values > 0] += 1
+    bits = _bits(values)
     selector = np.full(n, 13, dtype=np.uint8)
+    left = np.minimum(SECTION - np.arange(n) % SECTION, n - np.arange(n)).astype(np.int16)  # values in this section
     widest = bits.copy()  # of as many values from here on as have been looked at
     seen = 1
     for s in range(12, -1, -1):
@@ -48,29 +68,22 @@ def pack_ids(values: np.ndarray) -> np.ndarray:
         while seen < count and seen < n:
             np.maximum(widest[: n - seen], bits[seen:], out=widest[: n - seen])
             seen += 1
-        if count > n:
-            break
-        fits = widest[: n - count + 1] <= 60 // count
+        fits = (widest <= 60 // count) & (left >= count)
         if not fits.any():
             break
-        selector[: n - count + 1][fits] = s
+        selector[fits] = s
     selector[bits > 60] = ESCAPE
-    following = (np.arange(n) + COUNTS[selector]).tolist()
-    starts = []
-    at = 0
-    while at < n:
-        starts.append(at)
-        at = following[at]
-    at = np.asarray(starts)
+    at = _word_starts(COUNTS[selector])
     kind = selector[at]
     words = kind.astype(np.uint64) << np.uint64(60)
     for s in np.unique(kind):
         if s == ESCAPE:
             continue
         mine = np.flatnonzero(kind == s)
-        count = int(COUNTS[s])
-        for k in range(count):
-            words[mine] |= values[at[mine] + k] << np.uint64(k * (60 // count))
+        first, packed = at[mine], np.zeros(len(mine), dtype=np.uint64)
+        for k in range(int(COUNTS[s])):
+            packed |= values[first + k].astype(np.uint64) << np.uint64(k * (60 // int(COUNTS[s])))
+        words[mine] |= packed
     escaped = np.flatnonzero(kind == ESCAPE)
     return np.insert(words, escaped + 1, values[at[escaped]]) if len(escaped) else words
 
