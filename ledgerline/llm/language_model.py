@@ -23,6 +23,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerline.llm.byte_contexts import UNIT, ByteModels, compile_models, count_grams, in_units
+from ledgerline.llm.marks import mark_keys, marked_rows
 from ledgerline.operators.joins import null_safe_join
 from ledgerline.operators.reuse import shared
 
@@ -110,7 +111,9 @@ def classify_quality(
     is the ``quantile`` of its trusted texts' perplexity, times ``1 + tolerance``; ``spare_bits`` are spread over a text's bytes.
     """
     ids = trusted_ids.select("doc_id").distinct()
-    model = train_model(docs.select("doc_id", "text").join(ids, "doc_id", "left_semi"))
+    key = F.xxhash64("doc_id")
+    maybe_trusted = marked_rows(docs.select("doc_id", "text"), key, mark_keys(ids.select(key)))  # the join sends few other texts
+    model = train_model(maybe_trusted.join(ids, "doc_id", "left_semi"))
     measured = docs.select("doc_id", "lang", "text", F.octet_length("text").alias("n_bytes"))
     scored = shared(with_perplexity(measured, model).drop("text"))
     limits = scored.join(ids, "doc_id", "left_semi").groupBy("lang").agg(

@@ -6,7 +6,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 MARKS = 1 << 24
@@ -29,6 +29,17 @@ def mark_keys(keys: DataFrame) -> np.ndarray:
     return marks
 
 
+def marked_rows(rows: DataFrame, key: Column, marks: np.ndarray) -> DataFrame:
+    """The rows whose ``key`` (a number) may be one of the marked ones."""
+    shipped = rows.sparkSession.sparkContext.broadcast(marks)
+
+    @F.pandas_udf("boolean")
+    def marked(keys: pd.Series) -> pd.Series:
+        return pd.Series(is_marked(shipped.value, keys.to_numpy()))
+
+    return rows.filter(marked(key))
+
+
 def is_marked(marks: np.ndarray, keys: np.ndarray) -> np.ndarray:
     """Whether each number may be one of the marked ones."""
     at = np.asarray(keys, dtype=np.int64) % MARKS
