@@ -137,3 +137,53 @@ def compile_models(counts: dict[str, tuple[np.ndarray, np.ndarray]], estimate: E
     shorter[:] = np.asarray([one + ends.get(b & 255, 0) for b in range(1 << 16)], dtype=np.uint32)
     shorter[pairs] = one + np.arange(len(pairs), dtype=np.uint32)
     return ByteModels(names, contexts, np.stack(costs, axis=-1), shorter)
+
+
+@dataclass
+class SparseModel(ByteModels):
+    """A model with a cost for each counted four-byte string; ``cost`` and ``shorter`` serve all others.
+
+    A byte that was never seen after its three-byte context costs what it does after two bytes, and the context's
+    ``escape`` on top. Both lists of keys are sorted and end in a number that no string has.
+    """
+
+    gram: np.ndarray
+    gram_cost: np.ndarray
+    longest: np.ndarray
+    escape: np.ndarray
+
+    def after_two(self, grams: np.ndarray) -> np.ndarray:
+        """Cost of the last byte after the two before it."""
+        row = self.shorter[grams >> 8 & 0xFFFF].astype(np.int64)
+        return self.cost.reshape(-1)[row * 256 + (grams & 255)].astype(np.int64)
+
+    def distinct_costs(self, grams: np.ndarray) -> np.ndarray:
+        """As ``costs``, for different strings in order."""
+        place = np.searchsorted(self.longest, grams >> 8)
+        unseen = self.after_two(grams) + np.where(self.longest[place] == grams >> 8, self.escape[place], 0)
+        place = np.searchsorted(self.gram, grams)
+        return np.where(self.gram[place] == grams, self.gram_cost[place], unseen)
+
+    def costs(self, grams: np.ndarray) -> np.ndarray:
+        distinct, at = np.unique(grams, return_inverse=True)
+        return self.distinct_costs(distinct.astype(np.int64))[at][:, None]
+
+
+#: From the counts of the strings, the number of each one's three-byte context and its last byte's probability after two
+#: bytes: its probability after three, and by what each context multiplies that after two bytes for those it has not seen.
+LongestContexts = Callable[[np.ndarray, np.ndarray, np.ndarray], tuple[np.ndarray, np.ndarray]]
+
+
+def sparse_model(name: str, gram: np.ndarray, n: np.ndarray, estimate: Estimate, longest_contexts: LongestContexts) -> SparseModel:
+    """The model of texts in which the four-byte strings ``gram`` occur ``n`` times each."""
+    order = np.argsort(gram)
+    gram, n = np.asarray(gram, dtype=np.int64)[order], np.asarray(n, dtype=np.int64)[order]
+    short = compile_models({name: (gram, n)}, estimate, 1)  # only its costs after two bytes are used
+    longest, at = np.unique(gram >> 8, return_inverse=True)
+    model = SparseModel(
+        short.names, short.context, short.cost, short.shorter, np.append(gram, 1 << 32), np.zeros(0), np.append(longest, 1 << 24),
+        np.zeros(0))
+    seen, factor = longest_contexts(n, at, np.exp2(-model.after_two(gram) / UNIT))
+    model.gram_cost = np.append(in_units(seen), np.uint16(0))
+    model.escape = np.append(np.rint(-np.log2(np.maximum(factor, 1e-12)) * UNIT).astype(np.int32), np.int32(0))
+    return model

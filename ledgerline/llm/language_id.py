@@ -13,13 +13,14 @@ with score 0; repeated rows get the same answer; ties go to the first name.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerline.llm.byte_contexts import ByteModels, compile_models, count_grams
+from ledgerline.llm.byte_contexts import ByteModels, SparseModel, count_grams, sparse_model
 
 UNKNOWN = "und"
 
@@ -35,21 +36,44 @@ def escape_estimate(seen: np.ndarray, _: np.ndarray, shorter: np.ndarray) -> np.
     return np.where(seen > 0, seen / np.maximum(total + distinct, 1), escaped)
 
 
-def train_languages(labelled: DataFrame, docs_per_language: int = 2_000, most_contexts: int = 16_384) -> ByteModels:
+def longest_contexts(n: np.ndarray, at: np.ndarray, shorter: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The same for three-byte contexts, as ``sparse_model`` asks for it."""
+    distinct, total = np.bincount(at), np.bincount(at, n) + np.bincount(at)
+    left = np.maximum(1 - np.bincount(at, shorter), 1e-6)
+    return n / total[at], distinct / total / left
+
+
+@dataclass
+class LanguageTrees(ByteModels):
+    """One context tree for each language, with every context that it has seen."""
+
+    trees: list[SparseModel]
+
+    def costs(self, grams: np.ndarray) -> np.ndarray:
+        distinct, at = np.unique(grams, return_inverse=True)
+        return np.stack([tree.distinct_costs(distinct.astype(np.int64)) for tree in self.trees], axis=-1)[at]
+
+
+def train_languages(labelled: DataFrame, docs_per_language: int = 2_000) -> LanguageTrees:
     """Context trees from ``text`` and ``lang``.
 
-    About ``docs_per_language`` whole texts of each language are used, chosen
+    About ``docs_per_language`` different texts of each language are used, or all where there are fewer, chosen
     by a hash of the text; NULLs in either column are left out.
     """
     rows = labelled.filter("text IS NOT NULL AND lang IS NOT NULL").select("text", "lang")
-    sizes = {r["lang"]: r["count"] for r in rows.groupBy("lang").count().collect()}
-    if not sizes:
-        return compile_models({UNKNOWN: (np.zeros(0), np.zeros(0))}, escape_estimate, most_contexts)
-    share = F.create_map(*[F.lit(x) for k, n in sizes.items() for x in (k, min(1.0, docs_per_language / n))])
-    draw = F.pmod(F.xxhash64("text"), F.lit(1 << 30)) / float(1 << 30)
-    counted = count_grams(rows.filter(draw < share[F.col("lang")]), "lang").toPandas()
-    grams = {k: (g["gram"].to_numpy(), g["n"].to_numpy()) for k, g in counted.groupby("grp")}
-    return compile_models(grams or {UNKNOWN: (np.zeros(0), np.zeros(0))}, escape_estimate, most_contexts)
+    key = F.xxhash64("text")
+    sizes = {r["lang"]: r["n"] for r in rows.groupBy("lang").agg(F.approx_count_distinct(key, 0.02).alias("n")).collect()}
+    trees = []
+    if sizes:
+        # the count of different texts may be a few per cent off
+        share = F.create_map(*[F.lit(x) for k, n in sizes.items() for x in (k, 1.1 * docs_per_language / max(n, 1))])
+        draw = F.pmod(key, F.lit(1 << 30)) / float(1 << 30)
+        counted = count_grams(rows.filter(draw < share[F.col("lang")]).distinct(), "lang").toPandas()
+        trees = [sparse_model(name, part["gram"].to_numpy(), part["n"].to_numpy(), escape_estimate, longest_contexts)
+                 for name, part in counted.groupby("grp")]
+    trees = trees or [sparse_model(UNKNOWN, np.zeros(0), np.zeros(0), escape_estimate, longest_contexts)]
+    none = np.zeros(0)
+    return LanguageTrees([name for tree in trees for name in tree.names], none, none, none, trees)
 
 
 def predict_languages(docs: DataFrame, models: ByteModels) -> DataFrame:

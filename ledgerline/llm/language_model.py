@@ -15,14 +15,13 @@ the highest limit of the others; without any trusted text all others are kept.
 from __future__ import annotations
 
 from collections.abc import Iterator
-from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerline.llm.byte_contexts import UNIT, ByteModels, compile_models, count_grams, in_units
+from ledgerline.llm.byte_contexts import ByteModels, SparseModel, count_grams, sparse_model
 from ledgerline.llm.marks import mark_keys, marked_rows
 from ledgerline.operators.joins import null_safe_join
 from ledgerline.operators.reuse import shared
@@ -44,49 +43,17 @@ def kneser_ney(_: np.ndarray, found: np.ndarray, shorter: np.ndarray) -> np.ndar
     return (found - discount) / total + freed * shorter
 
 
-@dataclass
-class SparseModel(ByteModels):
-    """A model with a cost for each counted four-byte string; ``cost`` and ``shorter`` serve all others.
-
-    A byte that was never seen after its three-byte context costs what it does after two bytes, and the context's
-    ``escape`` on top. Both lists of keys are sorted and end in a number that no string has.
-    """
-
-    gram: np.ndarray
-    gram_cost: np.ndarray
-    longest: np.ndarray
-    escape: np.ndarray
-
-    def after_two(self, grams: np.ndarray) -> np.ndarray:
-        """Cost of the last byte after the two before it."""
-        row = self.shorter[grams >> 8 & 0xFFFF].astype(np.int64)
-        return self.cost.reshape(-1)[row * 256 + (grams & 255)].astype(np.int64)
-
-    def costs(self, grams: np.ndarray) -> np.ndarray:
-        distinct, at = np.unique(grams, return_inverse=True)
-        distinct = distinct.astype(np.int64)
-        place = np.searchsorted(self.longest, distinct >> 8)
-        unseen = self.after_two(distinct) + np.where(self.longest[place] == distinct >> 8, self.escape[place], 0)
-        place = np.searchsorted(self.gram, distinct)
-        return np.where(self.gram[place] == distinct, self.gram_cost[place], unseen)[at][:, None]
+def longest_contexts(n: np.ndarray, at: np.ndarray, shorter: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The same for three-byte contexts, as ``sparse_model`` asks for it."""
+    discount, total = _discounts(n), np.bincount(at, n)
+    freed = np.bincount(at, discount) / total
+    return (n - discount) / total[at] + freed[at] * shorter, freed
 
 
 def train_model(trusted: DataFrame) -> SparseModel:
     """The model of all texts in ``trusted``."""
     counted = count_grams(trusted.select("text", F.lit("trusted").alias("_all")), "_all").select("gram", "n").toPandas()
-    counted = counted.sort_values("gram")
-    gram, n = (counted[c].to_numpy(dtype=np.int64) for c in ("gram", "n"))
-    short = compile_models({"trusted": (gram, n)}, kneser_ney, 1)  # only its costs after two bytes are used
-    longest, at = np.unique(gram >> 8, return_inverse=True)
-    model = SparseModel(
-        short.names, short.context, short.cost, short.shorter, np.append(gram, 1 << 32), np.zeros(0), np.append(longest, 1 << 24),
-        np.zeros(0))
-    discount = _discounts(n)
-    total = np.bincount(at, n, len(longest))
-    freed = np.bincount(at, discount, len(longest)) / total
-    seen = (n - discount) / total[at] + freed[at] * np.exp2(-model.after_two(gram) / UNIT)
-    model.gram_cost, model.escape = (np.append(in_units(x), np.uint16(0)) for x in (seen, freed))
-    return model
+    return sparse_model("trusted", counted["gram"].to_numpy(), counted["n"].to_numpy(), kneser_ney, longest_contexts)
 
 
 def with_perplexity(docs: DataFrame, model: ByteModels) -> DataFrame:

@@ -44,6 +44,21 @@ def test_rare_contexts_keep_their_own_costs(spark):
     assert language_model.train_model(known.limit(0)).bits([""])[0].tolist() == [[0.0]]
 
 
+def test_rare_languages_and_contexts_are_learned(spark):
+    rng = np.random.default_rng(8)  # made-up texts: many contexts, and one text with very many copies
+    texts = ["".join(map(chr, rng.integers(0x4E00, 0x9FA0, 400))) for _ in range(30)]
+    rows = [(t, "a") for t in texts] + [("ein Hund und eine Katze", "b")] * 3_000 + [("un chat et un chien", "c")]
+    trees = language_id.train_languages(spark.createDataFrame(rows, "text string, lang string"), docs_per_language=50)
+    assert trees.names == ["a", "b", "c"]
+    counted = byte_contexts.count_grams(spark.createDataFrame([(t, "a") for t in texts], "text string, a string"), "a").toPandas()
+    whole = byte_contexts.compile_models(
+        {"a": (counted["gram"].to_numpy(), counted["n"].to_numpy())}, language_id.escape_estimate, 1 << 24)
+    assert len(whole.context) > 16_384
+    asked = [*texts[:3], texts[4][::-1], "the hut", ""]
+    found, sizes = trees.bits(asked)
+    assert found[:, 0] == pytest.approx(whole.bits(asked)[0][:, 0], abs=0.003 * sizes.max())
+
+
 def test_good_texts_are_kept_and_junk_goes(spark, sf001):
     labels = spark.read.parquet(f"{sf001}/labels.parquet")
     kept = jobs.language_model_quality(spark, sf001).join(labels, "doc_id").groupBy("quality").agg(
