@@ -69,6 +69,21 @@ def with_perplexity(docs: DataFrame, model: ByteModels) -> DataFrame:
     return docs.withColumn("perplexity", F.when(F.length("text") > 0, perplexity("text")))
 
 
+def with_ids(texts: DataFrame, ids: DataFrame) -> DataFrame:
+    """The rows of ``texts`` whose ``doc_id`` is in ``ids``, found without sending most texts over the network.
+
+    Marks of the ids let through all of them and few others. Marks of those others tell which rows are certain;
+    only the rest is joined.
+    """
+    key = F.xxhash64("doc_id")
+    marks = mark_keys(ids.select(key))
+    others = marked_rows(texts.select("doc_id"), key, marks).join(ids, "doc_id", "left_anti")
+    doubtful = mark_keys(others.select(key))
+    maybe = marked_rows(texts, key, marks)
+    return marked_rows(maybe, key, ~doubtful).union(
+        marked_rows(maybe, key, doubtful).join(ids, "doc_id", "left_semi"))
+
+
 def classify_quality(
     docs: DataFrame, trusted_ids: DataFrame, quantile: float = 0.99, tolerance: float = 0.05, spare_bits: float = 40,
 ) -> DataFrame:
@@ -78,9 +93,7 @@ def classify_quality(
     is the ``quantile`` of its trusted texts' perplexity, times ``1 + tolerance``; ``spare_bits`` are spread over a text's bytes.
     """
     ids = trusted_ids.select("doc_id").distinct()
-    key = F.xxhash64("doc_id")
-    maybe_trusted = marked_rows(docs.select("doc_id", "text"), key, mark_keys(ids.select(key)))  # the join sends few other texts
-    model = train_model(maybe_trusted.join(ids, "doc_id", "left_semi"))
+    model = train_model(with_ids(docs.select("doc_id", "text"), ids))
     measured = docs.select("doc_id", "lang", "text", F.octet_length("text").alias("n_bytes"))
     scored = shared(with_perplexity(measured, model).drop("text"))
     limits = scored.join(ids, "doc_id", "left_semi").groupBy("lang").agg(
