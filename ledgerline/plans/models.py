@@ -12,8 +12,7 @@ from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import OneHotEncoder, StandardScaler, StringIndexer, VectorAssembler
-from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerline.plans import silver as S
@@ -43,6 +42,17 @@ def fit_failure_model(counts: DataFrame):
     return Pipeline(stages=[*indexers, encoder, assembler, lr]).fit(counts)
 
 
+def fitted_rate(model) -> Column:
+    """The model's probability of failure, written as an expression over ``FEATURES``."""
+    indexers, regression = model.stages[: len(FEATURES)], model.stages[-1]
+    weights, score = [float(x) for x in regression.coefficients], F.lit(float(regression.intercept))
+    for name, indexer in zip(FEATURES, indexers, strict=True):
+        levels = indexer.labels
+        own, weights = [*weights[: len(levels) - 1], 0.0], weights[len(levels) - 1:]  # the last level is the baseline
+        score = score + F.create_map(*[F.lit(x) for pair in zip(levels, own, strict=True) for x in pair])[F.col(name)]
+    return 1 / (1 + F.exp(-score))
+
+
 def failure_model_report(t: DataFrame, store: str | None = None) -> DataFrame:
     """Observed against fitted failure rates per channel category and amount segment.
 
@@ -57,7 +67,6 @@ def failure_model_report(t: DataFrame, store: str | None = None) -> DataFrame:
         F.sum("weight").cast("bigint").alias("rows"),
         F.sum(F.when(F.col("label") == 1.0, F.col("weight"))).cast("bigint").alias("failures"),
     ).withColumn("failures", F.coalesce("failures", F.lit(0).cast("bigint")))
-    scored = model.transform(cells.withColumn("label", F.lit(0.0)).withColumn("weight", F.lit(1.0)))
     if store:
         lr = model.stages[-1]
         spark = t.sparkSession
@@ -66,10 +75,10 @@ def failure_model_report(t: DataFrame, store: str | None = None) -> DataFrame:
             "intercept double, coefficients array<double>, training_rows bigint",
         )
         coef.write.mode("overwrite").parquet(store)
-    return scored.select(
+    return cells.select(
         *FEATURES, "rows", "failures",
         (F.col("failures") / F.col("rows")).alias("observed_rate"),
-        vector_to_array("probability")[1].alias("predicted"),
+        fitted_rate(model).alias("predicted"),
     )
 
 
