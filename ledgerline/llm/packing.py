@@ -16,6 +16,7 @@ end id alone; repeated rows are packed each; extra columns are ignored.
 from __future__ import annotations
 
 import math
+import zlib
 from collections.abc import Iterator
 from itertools import combinations_with_replacement
 
@@ -27,17 +28,21 @@ from pyspark.sql import functions as F
 from ledgerline.llm.encoding import TextEncoder
 from ledgerline.operators.reuse import shared
 
-PIECES = "doc_id bigint, piece int, start bigint, length int, ids binary"
+PIECES = "doc_id bigint, piece int, start bigint, length int"
 #: Pieces that are numbered together; the number of such groups grows with the data.
 GROUP_ROWS = 100_000
 
 
-def token_pieces(docs: DataFrame, tokenizer: str, length: int = 2048, end_id: int = 0) -> DataFrame:
+def token_pieces(
+    docs: DataFrame, tokenizer: str, length: int = 2048, end_id: int = 0, checksums: bool = False,
+) -> DataFrame:
     """``PIECES`` of every document: its ids and ``end_id``, cut where longer than ``length``.
 
-    ``ids`` holds little-endian unsigned 32-bit integers. All pieces of a long
-    document are full but the first one.
+    ``ids`` holds little-endian unsigned 32-bit integers. With ``checksums`` their
+    checksum ``ids_crc32`` comes instead, and no ids are kept beyond their document.
+    All pieces of a long document are full but the first one.
     """
+    content, kind = ("ids_crc32", "bigint") if checksums else ("ids", "binary")
 
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         encoder = TextEncoder(tokenizer)
@@ -50,11 +55,12 @@ def token_pieces(docs: DataFrame, tokenizer: str, length: int = 2048, end_id: in
                 at = 0
                 for piece in range(math.ceil(n / length)):
                     to = n - length * (math.ceil(n / length) - 1 - piece)
-                    rows.append((doc_id, piece, at, to - at, ids[4 * at : 4 * to]))
+                    part = ids[4 * at : 4 * to]
+                    rows.append((doc_id, piece, at, to - at, zlib.crc32(part) if checksums else part))
                     at = to
-            yield pd.DataFrame(rows, columns=["doc_id", "piece", "start", "length", "ids"]).astype({"doc_id": "Int64"})
+            yield pd.DataFrame(rows, columns=["doc_id", "piece", "start", "length", content]).astype({"doc_id": "Int64"})
 
-    return docs.select("doc_id", "text").mapInPandas(cut, PIECES)
+    return docs.select("doc_id", "text").mapInPandas(cut, f"{PIECES}, {content} {kind}")
 
 
 def non_negative_least_squares(a: np.ndarray, b: np.ndarray, most_steps: int = 3000) -> np.ndarray:
@@ -194,7 +200,7 @@ def pack_documents(docs: DataFrame, tokenizer: str, length: int = 2048, end_id:
 
     The checksum covers the piece's ids as little-endian unsigned 32-bit integers.
     """
-    pieces = token_pieces(docs, tokenizer, length, end_id).withColumn("ids_crc32", F.crc32("ids")).drop("ids")
+    pieces = token_pieces(docs, tokenizer, length, end_id, checksums=True)
     return place_pieces(shared(pieces.withColumn("length", F.col("length").cast("bigint"))), length)
 
 
