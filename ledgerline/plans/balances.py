@@ -85,6 +85,48 @@ def balance_reconciliation(staged: DataFrame, transactions: DataFrame) -> DataFr
         (F.col("balance") - F.col("last_balance") - flow).cast("decimal(22,2)").alias("unexplained"))
 
 
+def branch_deposit_movements(staged: DataFrame, first: dt.date, last: dt.date) -> DataFrame:
+    """What changed the total balance of each branch in each month from ``first`` to ``last``.
+
+    Only months in which an account was delivered bring rows; a branch's balance is the sum of all its changes so far.
+    NULL counts as a branch.
+    """
+    start, end = F.lit(first.replace(day=1)), F.lit(last.replace(day=1))
+    month = F.greatest(F.trunc("ingest_datetime", "month"), F.add_months(start, -1))  # what was before is one opening step
+    states = latest_per_key(
+        staged.drop("process_datetime").withColumn("month_start", month).filter(F.col("month_start") <= end),
+        ["account_id", "month_start"], S.ACCOUNT_ORDER)
+    order = Window.partitionBy("account_id").orderBy("month_start")
+    steps = states.select("month_start", "branch_code", "balance", *[
+        F.lag(c).over(order).alias(f"last_{c}") for c in ("branch_code", "balance")])
+    known, stayed = F.col("last_balance").isNotNull(), F.col("branch_code").eqNullSafe(F.col("last_branch_code"))
+    parts = ("new_accounts", "moved_in", "moved_out", "balance_change")
+
+    def effect(branch: str, accounts: Column, **amounts: Column) -> Column:
+        zero = F.lit(0)
+        return F.struct(F.col(branch).alias("branch_code"), accounts.alias("accounts"), *[
+            F.coalesce(amounts.get(p, zero), zero).cast("decimal(18,2)").alias(p) for p in parts])
+
+    here = effect(
+        "branch_code", F.when(known & stayed, 0).otherwise(1), new_accounts=F.when(~known, F.col("balance")),
+        moved_in=F.when(known & ~stayed, F.col("last_balance")), balance_change=F.col("balance") - F.col("last_balance"))
+    there = F.when(known & ~stayed, effect("last_branch_code", F.lit(-1), moved_out=F.col("last_balance")))
+    changes = steps.select("month_start", F.inline(F.array_compact(F.array(here, there)))).groupBy(
+        "branch_code", "month_start").agg(*[F.sum(c).alias(c) for c in ("accounts", *parts)])
+    changes = shared(changes)
+    every = changes.select("branch_code").distinct().withColumn(
+        "month_start", F.explode(F.sequence(start, end, F.expr("INTERVAL 1 MONTH"))))
+    months = changes.unionByName(every, allowMissingColumns=True).groupBy("branch_code", "month_start").agg(
+        *[F.coalesce(F.sum(c), F.lit(0)).alias(c) for c in ("accounts", *parts)])
+    so_far = Window.partitionBy("branch_code").orderBy("month_start")
+    grown = F.expr("new_accounts + moved_in - moved_out + balance_change")
+    totals = months.select("*", F.sum(grown).over(so_far).alias("closing_balance"), F.sum("accounts").over(so_far).alias("n"))
+    amount = {"opening_balance": F.col("closing_balance") - grown, **{p: F.col(p) for p in parts},
+              "closing_balance": F.col("closing_balance")}
+    return totals.filter((F.col("month_start") >= start) & ((F.col("n") > 0) | (F.col("n") > F.col("accounts")))).select(
+        "branch_code", "month_start", *[c.cast("decimal(28,2)").alias(name) for name, c in amount.items()])
+
+
 def average_daily_balance_report(spark: SparkSession, tables: str) -> DataFrame:
     """Balances of every account per month of 2024."""
     return average_daily_balance(S.staged_accounts(spark, tables), dt.date(2024, 1, 1), dt.date(2024, 12, 1))
@@ -93,3 +135,8 @@ def average_daily_balance_report(spark: SparkSession, tables: str) -> DataFrame:
 def balance_reconciliation_report(spark: SparkSession, tables: str) -> DataFrame:
     """Balance changes that transactions do or don't explain, for all accounts."""
     return balance_reconciliation(S.staged_accounts(spark, tables), S.silver_transactions(spark, tables))
+
+
+def branch_deposit_movements_report(spark: SparkSession, tables: str) -> DataFrame:
+    """Monthly changes of every branch's total balance in 2024."""
+    return branch_deposit_movements(S.staged_accounts(spark, tables), dt.date(2024, 1, 1), dt.date(2024, 12, 1))

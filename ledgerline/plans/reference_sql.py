@@ -823,3 +823,58 @@ LEFT JOIN (SELECT * FROM clean_tx WHERE status = 'SUCCESS') t
   ON t.account_id = TRY_CAST(trim(p.account_id) AS BIGINT) AND t.txn_timestamp > p.from_time AND t.txn_timestamp <= p.to_time
 WHERE p.from_time IS NOT NULL GROUP BY p.account_id, p.from_time, p.to_time, p.opening_balance, p.closing_balance
 """, _STATES)
+
+REPORT_RECONCILIATION = with_clean_tables(f"""
+SELECT report, 'transactions' AS measure, reason,
+  CAST(coalesce(sum(times), 0) AS BIGINT) AS items, CAST(coalesce(sum(times * amount), 0) AS DECIMAL(38,2)) AS amount
+FROM (SELECT unnest(['branch_summary', 'customer_360']) AS report)
+CROSS JOIN (SELECT unnest(['no account', 'no owner', 'repeated']) AS reason)
+LEFT JOIN (
+  SELECT report, reason, amount, CASE reason WHEN 'no account' THEN CAST(matches = 0 AS INTEGER)
+    WHEN 'no owner' THEN CAST(matches > 0 AND owned = 0 AS INTEGER) ELSE greatest(owned - 1, 0) END AS times
+  FROM (SELECT report, txn_id, amount, count(account_id) AS matches, count(owner) AS owned FROM (
+      SELECT t.txn_id, t.amount, a.account_id, unnest(['branch_summary', 'customer_360']) AS report, unnest([b.branch_code, c.customer_id]) AS owner
+      FROM clean_tx t LEFT JOIN silver_acc a ON {_NUM} = t.account_id
+      LEFT JOIN (SELECT * FROM silver_br WHERE is_current) b ON b.branch_code = a.branch_code
+      LEFT JOIN (SELECT * FROM silver_cus WHERE is_current) c ON c.customer_id = a.customer_id) GROUP BY ALL)
+  CROSS JOIN (SELECT unnest(['no account', 'no owner', 'repeated']) AS reason)) USING (report, reason)
+GROUP BY ALL
+UNION ALL
+SELECT 'branch_summary', 'balances', 'no owner', count(*), CAST(coalesce(sum(balance), 0) AS DECIMAL(38,2)) FROM silver_acc a
+WHERE NOT EXISTS (SELECT 1 FROM silver_br b WHERE is_current AND b.branch_code = a.branch_code)
+UNION ALL
+SELECT 'customer_360', 'balances', 'no owner', count(*), CAST(coalesce(sum(balance), 0) AS DECIMAL(38,2)) FROM silver_acc a
+WHERE NOT EXISTS (SELECT 1 FROM silver_cus c WHERE is_current AND c.customer_id = a.customer_id)
+""")
+
+BRANCH_DEPOSIT_MOVEMENTS = with_clean_tables("""
+SELECT branch_code, month_start,
+  CAST(sum(opening) AS DECIMAL(28,2)) AS opening_balance, CAST(sum(fresh) AS DECIMAL(28,2)) AS new_accounts,
+  CAST(sum(came) AS DECIMAL(28,2)) AS moved_in, CAST(sum(went) AS DECIMAL(28,2)) AS moved_out,
+  CAST(sum(change) AS DECIMAL(28,2)) AS balance_change, CAST(sum(closing) AS DECIMAL(28,2)) AS closing_balance
+FROM (
+  SELECT n.branch_code, n.month_start, 0 AS opening, CASE WHEN p.account_id IS NULL THEN n.balance ELSE 0 END AS fresh,
+    CASE WHEN p.account_id IS NOT NULL AND p.branch_code IS DISTINCT FROM n.branch_code THEN p.balance ELSE 0 END AS came,
+    0 AS went, coalesce(n.balance - p.balance, 0) AS change, n.balance AS closing
+  FROM month_ends n LEFT JOIN month_ends p ON p.account_id = n.account_id AND p.month_start = n.month_start - INTERVAL 1 MONTH
+  UNION ALL
+  SELECT p.branch_code, n.month_start, p.balance, 0, 0,
+    CASE WHEN p.branch_code IS DISTINCT FROM n.branch_code THEN p.balance ELSE 0 END, 0, 0
+  FROM month_ends n JOIN month_ends p ON p.account_id = n.account_id AND p.month_start = n.month_start - INTERVAL 1 MONTH)
+WHERE month_start >= DATE '2024-01-01' GROUP BY ALL
+""", """
+, month_ends AS (SELECT * EXCLUDE (rn) FROM (
+    SELECT m.month_start, a.account_id, a.branch_code, a.balance, row_number() OVER (PARTITION BY m.month_start, a.account_id
+      ORDER BY ingest_datetime DESC, file_name DESC, balance DESC, customer_id DESC, opened_date DESC NULLS LAST,
+      account_type DESC NULLS LAST, currency DESC NULLS LAST, branch_code DESC NULLS LAST, status DESC) AS rn
+    FROM (SELECT CAST(unnest(generate_series(DATE '2023-12-01', DATE '2024-12-01', INTERVAL 1 MONTH)) AS DATE) AS month_start) m
+    JOIN acc_stage a ON a.ingest_datetime < m.month_start + INTERVAL 1 MONTH) WHERE rn = 1)
+""")
+
+RAW_VALUE_FORMATS = " UNION ALL ".join(f"""
+SELECT '{table}' AS table_name, column_name, regexp_replace(regexp_replace(v, '\\p{{L}}', 'A', 'g'), '[0-9]', '9', 'g') AS format,
+  count(*) AS value_count, min(ingest_datetime) AS first_seen, max(ingest_datetime) AS last_seen
+FROM (FROM (SELECT * EXCLUDE (file_name) FROM {table})
+  UNPIVOT INCLUDE NULLS (v FOR column_name IN (COLUMNS(* EXCLUDE (ingest_datetime)))))
+GROUP BY ALL
+""" for table in ("raw_transactions", "raw_accounts", "raw_customers", "raw_branches"))

@@ -2,7 +2,7 @@
 
 import pytest
 
-from ledgerline.plans import activity, audits, balances, history, patterns, reference_sql as R, silver
+from ledgerline.plans import activity, audits, balances, formats, history, patterns, reference_sql as R, report_gaps, silver
 from tests.compare import assert_same, duck
 
 CASES = [
@@ -51,6 +51,9 @@ CASES = [
     ("branch_monthly_flows", activity.branch_monthly_flows_report, R.BRANCH_MONTHLY_FLOWS),
     ("average_daily_balance", balances.average_daily_balance_report, R.AVERAGE_DAILY_BALANCE),
     ("balance_reconciliation", balances.balance_reconciliation_report, R.BALANCE_RECONCILIATION),
+    ("report_reconciliation", report_gaps.report_reconciliation_report, R.REPORT_RECONCILIATION),
+    ("branch_deposit_movements", balances.branch_deposit_movements_report, R.BRANCH_DEPOSIT_MOVEMENTS),
+    ("raw_value_formats", formats.raw_value_formats, R.RAW_VALUE_FORMATS),
 ]
 
 
