@@ -44,12 +44,14 @@ def refresh_all(
     warehouse: str,
     earlier_raw: dict[str, DataFrame] | None = None,
     feeds=tuple(ingest.FEED_COLUMNS),
+    layout: str = "text",
 ) -> DataFrame:
     """Run bronze, silver and gold in order; returns one row per stored table with its row count.
 
     All feeds are ingested first. If one fails, nothing is published and the error names it.
+    ``layout`` tells how files land, as for :class:`ingest.FeedLocations`.
     """
-    failed = ingest.ingest_all(spark, landing, f"{warehouse}/bronze", feeds).filter("error IS NOT NULL").collect()
+    failed = ingest.ingest_all(spark, landing, f"{warehouse}/bronze", feeds, layout).filter("error IS NOT NULL").collect()
     if failed:
         raise RuntimeError("feeds failed: " + "; ".join(f"{r['feed']}: {r['error']}" for r in failed))
     raw = {}

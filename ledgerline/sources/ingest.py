@@ -22,9 +22,10 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ledgerline.functions import parse_timestamp
+from ledgerline.session import run_dir
 from ledgerline.sources import landing
 from ledgerline.sources.store import label_table, read_batches, write_batch
-from ledgerline.sources.tables import ANY_AGE, use_utc
+from ledgerline.sources.tables import ANY_AGE, read_table, use_utc
 
 # Declared columns of each feed, in order.
 FEED_COLUMNS = {
@@ -57,13 +58,33 @@ def raw_schema(columns: Sequence[str]) -> T.StructType:
     )
 
 
+#: How files land: as they are, or collected in Parquet files by a gateway, which numbers their lines.
+LAYOUTS = ("text", "lines")
+NUMBERED_LINES = "file_name string, line_no bigint, line string, landed_at timestamp"
+
+
 @dataclass
 class FeedLocations:
-    """Where a feed lands, where its raw table lives and where its progress is recorded."""
+    """Where a feed lands, where its raw table lives and where its progress is recorded.
+
+    With ``layout="lines"`` the landing folder holds Parquet files of ``NUMBERED_LINES``, each with one or more whole
+    CSV files; line 1 of each is its header.
+    """
 
     landing: str
     table: str
     checkpoint: str
+    layout: str = "text"
+
+    def __post_init__(self) -> None:
+        if self.layout not in LAYOUTS:
+            raise ValueError(f"layout must be one of {LAYOUTS}, not {self.layout!r}")
+
+
+def _stream_numbered_lines(spark: SparkSession, folder: str, max_files: int) -> DataFrame:
+    use_utc(spark)
+    lines = spark.readStream.schema(NUMBERED_LINES).option("maxFilesPerTrigger", max_files).option("maxFileAge", ANY_AGE)
+    return landing.from_line_table(lines.parquet(folder))
 
 
 def _stream_lines(spark: SparkSession, folder: str, max_files: int) -> DataFrame:
@@ -99,16 +120,18 @@ def ingest_feed(
     """
     cols = list(columns or FEED_COLUMNS[feed])
     batches = []
+    numbered = where.layout == "lines"
+    stream = _stream_numbered_lines if numbered else _stream_lines
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        bound = landing.bind_columns(landing.lines_with_header_flag(batch), cols)
+        bound = landing.bind_columns(batch if numbered else landing.lines_with_header_flag(batch), cols)
         if clock == "now":
             bound = bound.withColumn("ingest_datetime", F.current_timestamp())
         write_batch(bound, where.table, batch_id)
         batches.append(batch_id)
 
     query = (
-        _stream_lines(spark, where.landing, max_files_per_batch)
+        stream(spark, where.landing, max_files_per_batch)
         .writeStream.foreachBatch(write)
         .option("checkpointLocation", where.checkpoint)
         .trigger(availableNow=True)
@@ -135,7 +158,7 @@ def read_raw_table(spark: SparkSession, feed: str, table: str, columns: Sequence
 
 
 def ingest_all(
-    spark: SparkSession, base: str, state: str, feeds: Sequence[str] = tuple(FEED_COLUMNS), **options
+    spark: SparkSession, base: str, state: str, feeds: Sequence[str] = tuple(FEED_COLUMNS), layout: str = "text", **options
 ) -> DataFrame:
     """Ingest every listed feed from ``<base>/<feed>``; one raw table and progress record per feed.
 
@@ -145,7 +168,7 @@ def ingest_all(
     """
     rows = []
     for feed in feeds:
-        where = FeedLocations(f"{base}/{feed}", f"{state}/tables/raw_{feed}", f"{state}/progress/{feed}")
+        where = FeedLocations(f"{base}/{feed}", f"{state}/tables/raw_{feed}", f"{state}/progress/{feed}", layout)
         error = None
         try:
             if _has_files(spark, where.landing):
@@ -284,3 +307,20 @@ def bind_typed_feed(lines: DataFrame, schema: Sequence[tuple[str, str]] = tuple(
     converters = {c: TYPED_CONVERTERS[t] for c, t in schema if t in TYPED_CONVERTERS}
     return landing.bind_typed(lines, schema, converters)
 
+
+# ---------------------------------------------------------------- jobs over a folder of tables
+
+
+def feed_schemas(spark: SparkSession, tables: str) -> DataFrame:
+    """Column types of each feed by its first landed file. They are stored; the second call reads them and infers nothing."""
+    raw = read_table(spark, tables, "landed_lines")
+    lines = raw.select("feed", "file_name", "landed_at", "line", (F.col("line_no") == 1).alias("is_header"))
+    store = run_dir(spark, "feed_schemas")
+    infer_feed_schemas(lines, store)
+    return infer_feed_schemas(lines, store)
+
+
+def typed_transactions(spark: SparkSession, tables: str) -> DataFrame:
+    """Landed transactions in their fixed types; what does not convert is kept as text in ``_rescued``."""
+    raw = read_table(spark, tables, "landed_lines").filter("feed = 'transactions'")
+    return bind_typed_feed(landing.from_line_table(raw))

@@ -86,3 +86,22 @@ def test_incremental_ingest_and_rerun(spark):
     props = {r.key: r.value for r in spark.sql("SHOW TBLPROPERTIES raw_branches_test").collect()}
     assert props["layer"] == "bronze" and props["source_format"] == "csv"
     assert cols == ["branch_code", "branch_name", "city", "state", "region"]
+
+
+def test_collected_files_give_the_same_rows(spark, tmp_path):
+    """The same two made-up files, landed as they are and as numbered lines."""
+    files = {"b1.csv": ["branch_code,branch_name,city,state,region", 'BR1,"a, main",x,y,north', ""],
+             "b2.csv": ["region,branch_code,note", "south,BR2,new", "east,BR3,"]}
+    (tmp_path / "text").mkdir()
+    for i, (name, lines) in enumerate(files.items()):
+        _land(tmp_path / "text", name, lines, 1_700_000_000 + i)
+    rows = [(name, n, line, 1_700_000_000 + i) for i, (name, lines) in enumerate(files.items()) for n, line in enumerate(lines, 1)]
+    numbered = spark.createDataFrame(rows, "file_name string, line_no bigint, line string, at bigint")
+    numbered.selectExpr("*", "timestamp_seconds(at) AS landed_at").drop("at").coalesce(1).write.parquet(str(tmp_path / "lines"))
+    found = {}
+    for layout in ingest.LAYOUTS:
+        where = ingest.FeedLocations(*(f"{tmp_path}/{x}{layout}" for x in ("", "raw_", "progress_")), layout)
+        for _ in range(2):  # the second run finds nothing new
+            ingest.ingest_feed(spark, "branches", where, table_name=f"raw_branches_{layout}")
+        found[layout] = sorted(map(str, ingest.read_raw_table(spark, "branches", where.table).collect()))
+    assert len(found["text"]) == 3 and found["lines"] == found["text"]
