@@ -8,8 +8,6 @@ properties such as ``quality`` and ``layer``.
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
@@ -43,11 +41,18 @@ def read_batches(spark: SparkSession, table_path: str, schema: StructType) -> Da
     return spark.read.schema(schema).parquet(table_path).select(*schema.fieldNames())
 
 
+def _columns(schema: StructType) -> list[tuple[str, str]]:
+    return [(f.name, f.dataType.simpleString()) for f in schema.fields]
+
+
 def label_table(
     spark: SparkSession, name: str, path: str, schema: StructType, comment: str, properties: dict[str, str],
     partitioned: bool = True,
 ) -> None:
-    """Register (or re-register) a stored table with a comment and properties."""
+    """Register (or re-register) a stored table with a comment and properties.
+
+    A table of one folder whose columns stay the same is pointed at ``path`` in one step, so it can be read at any time.
+    """
     cols = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema.fields)
     part = ""
     if partitioned:
@@ -55,6 +60,11 @@ def label_table(
         part = f"PARTITIONED BY ({BATCH_COLUMN})"
     props = ", ".join(f"'{k}' = '{v}'" for k, v in properties.items())
     escaped = comment.replace("'", "\\'")
+    if not partitioned and spark.catalog.tableExists(name) and _columns(spark.table(name).schema) == _columns(schema):
+        spark.sql(f"ALTER TABLE `{name}` SET LOCATION '{path}'")
+        spark.sql(f"ALTER TABLE `{name}` SET TBLPROPERTIES ({props})")
+        spark.sql(f"COMMENT ON TABLE `{name}` IS '{escaped}'")
+        return
     spark.sql(f"DROP TABLE IF EXISTS `{name}`")
     spark.sql(
         f"CREATE TABLE `{name}` ({cols}) USING parquet {part} LOCATION '{path}' "
@@ -62,12 +72,3 @@ def label_table(
     )
     if partitioned and _exists(spark, path):
         spark.sql(f"ALTER TABLE `{name}` RECOVER PARTITIONS")
-
-
-def local_path(path: str) -> str | None:
-    """The local file-system path behind a ``file:`` URI or plain path, else None."""
-    if path.startswith("file:"):
-        return path[len("file:"):]
-    if "://" in path:
-        return None
-    return path if os.path.isabs(path) else None

@@ -26,3 +26,15 @@ def test_stored_table(spark, data_dir, name):
     assert rows_of_spark(first.drop("process_datetime")) == want  # still readable
     labels = {r["key"]: r["value"] for r in spark.sql(f"SHOW TBLPROPERTIES {name}").collect()}
     assert labels["layer"] == layer
+
+
+def test_table_is_never_missing(spark, monkeypatch):
+    """A second version takes the place of the first without a drop."""
+    publish.publish(spark, spark.range(3), "replaced_numbers", "It's the first", "test")
+    statements, run = [], type(spark).sql
+    monkeypatch.setattr(type(spark), "sql", lambda self, text, *a, **k: statements.append(text) or run(self, text, *a, **k))
+    publish.publish(spark, spark.range(5), "replaced_numbers", "It's the second", "test")
+    assert not [text for text in statements if text.startswith("DROP")]
+    assert spark.table("replaced_numbers").count() == 5
+    publish.publish(spark, spark.range(2).selectExpr("id AS other"), "replaced_numbers", "Other columns", "test")
+    assert spark.table("replaced_numbers").columns == ["other"]
