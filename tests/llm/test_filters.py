@@ -4,12 +4,14 @@ import collections
 import hashlib
 import random
 import re
+import tracemalloc
 
 import numpy as np
 import pytest
 
 from ledgerline.llm import mixing, quality_rules, suffix_dedup
 from ledgerline.llm.jaccard_join import JaccardJoin, _parts_apart, _signature
+from ledgerline.llm.shingles import shingle_sets
 
 SCHEMA = "doc_id long, text string, source string, n_words string"
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
@@ -155,6 +157,16 @@ def test_signatures_never_overstate_how_sets_differ():
             assert found * 185 > 15 * (len(one) + len(other))
 
 
+def test_hashing_many_texts_takes_little_memory():
+    texts = ["words made up for this test " * 40] * 4_000
+    tracemalloc.start()
+    try:
+        assert all(len(tokens) == 6 for tokens in shingle_sets(texts, 4))
+        assert tracemalloc.get_traced_memory()[1] < 32 << 20
+    finally:
+        tracemalloc.stop()
+
+
 def test_long_texts_are_linked_exactly_at_the_limit(spark):
     common = [f"w{i}" for i in range(5_103)]  # 5,100 shingles: 85 percent of 6,000, and less of 6,001
     texts = [" ".join(common + [f"{name}{i}" for i in range(more)]) for name, more in [("", 0), ("x", 900), ("y", 901)]]
