@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ledgerline.functions import is_valid_pan
@@ -181,36 +181,31 @@ def quarantine_rejected_transactions(raw: DataFrame) -> DataFrame:
 
 
 def delivery_file_stats(raw: DataFrame) -> DataFrame:
-    """Per raw transaction file: rows, exact repeats, ids seen before, rejected and kept rows."""
-    raw = shared(raw)
-    parsed = S.parse_transactions(raw)
-    first_seen = parsed.filter(F.col("txn_id").isNotNull()).groupBy("txn_id").agg(
-        F.min("ingest_datetime").alias("_first")
-    )
-    rejected = _rejection_reason().isNotNull()
-    per_row = parsed.join(first_seen, "txn_id", "left").select(
-        "file_name", "ingest_datetime",
-        (F.col("txn_id").isNotNull() & (F.col("ingest_datetime") > F.col("_first"))).alias("_seen"),
-        rejected.alias("_rejected"),
-    )
-    base = per_row.groupBy("file_name").agg(
+    """Per raw transaction file: rows, exact repeats, ids seen before, rejected and kept rows.
+
+    Equal rows are counted together first. After that only the id, file and time of each row are needed.
+    """
+    rows = S.parse_transactions(raw.groupBy(*RAW_TRANSACTION_COLUMNS).agg(F.count(F.lit(1)).alias("_copies")), F.col("_copies"))
+    rows = rows.select("txn_id", *S.LINEAGE, _rejection_reason().isNotNull().alias("_rejected"), "_copies")
+    same_id = Window.partitionBy("txn_id")
+    # the clean table keeps the first accepted delivery of an id
+    turn = F.row_number().over(same_id.orderBy("_rejected", "ingest_datetime", "file_name"))
+    with_id = rows.filter(F.col("txn_id").isNotNull()).withColumns({
+        "_kept": (turn == 1) & ~F.col("_rejected"),
+        "_seen": F.col("ingest_datetime") > F.min("ingest_datetime").over(same_id),
+    })
+    without_id = rows.filter(F.col("txn_id").isNull()).withColumns({"_kept": F.lit(False), "_seen": F.lit(False)})
+
+    def copies(which: str) -> Column:
+        return F.sum(F.when(F.col(which), F.col("_copies")).otherwise(0))
+
+    return with_id.unionByName(without_id).groupBy("file_name").agg(
         F.min("ingest_datetime").alias("ingest_datetime"),
-        F.count(F.lit(1)).alias("rows"),
-        F.count_if("_seen").alias("seen_before"),
-        F.count_if("_rejected").alias("rejected"),
-    )
-    distinct_rows = raw.groupBy(*RAW_TRANSACTION_COLUMNS).agg(F.count(F.lit(1)).alias("_c")).groupBy("file_name").agg(
-        F.sum(F.col("_c") - 1).alias("exact_repeats")
-    )
-    kept = S.clean_transactions(raw).groupBy("file_name").agg(F.count(F.lit(1)).alias("kept"))
-    return (
-        base.join(distinct_rows, "file_name", "left")
-        .join(kept, "file_name", "left")
-        .select(
-            "file_name", "ingest_datetime", "rows",
-            F.coalesce("exact_repeats", F.lit(0)).cast("bigint").alias("exact_repeats"),
-            "seen_before", "rejected", F.coalesce("kept", F.lit(0)).cast("bigint").alias("kept"),
-        )
+        F.sum("_copies").alias("rows"),
+        F.sum(F.col("_copies") - 1).alias("exact_repeats"),
+        copies("_seen").alias("seen_before"),
+        copies("_rejected").alias("rejected"),
+        F.count_if("_kept").alias("kept"),
     )
 
 
