@@ -78,9 +78,12 @@ def merge_transactions(tables: TableSet, name: str, fresh: DataFrame) -> DataFra
     Returns what changed: rows that came (``sign`` 1) and rows that these replaced (-1).
     """
     columns, schema = fresh.columns, fresh.schema
+    came = F.lit(1).alias("sign")
+    if not tables.buckets(name):  # all of them are new: the table itself holds what came
+        tables.append(name, fresh, id_range())
+        return tables.read(name, schema).select("*", came)
     fresh = tables.scratch(fresh)
     touched = {r[0] for r in fresh.select(id_range()).distinct().collect()} & tables.buckets(name)
-    came = F.lit(1).alias("sign")
     if not touched:
         store_changes(tables, name, fresh, None)
         return fresh.select("*", came)

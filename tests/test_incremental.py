@@ -126,3 +126,11 @@ def test_transactions_carry_what_was_known_when_they_arrived(spark, odd, raw):
             *((branch["city"], branch["region"]) if branch else [None] * 2),
         )
         assert tuple(row)[8:] == want, row
+
+
+def test_the_first_transactions_are_written_once(spark, raw):
+    tables = TableSet(spark, run_dir(spark, "first_transactions"))
+    fresh = silver.clean_transactions(raw["transactions"])
+    changes = incremental.merge_transactions(tables, "clean_transactions", fresh)
+    assert changes.groupBy("sign").count().collect() == [(1, fresh.count())]
+    assert tables._list("scratch") == []
