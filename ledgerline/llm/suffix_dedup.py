@@ -282,7 +282,9 @@ def repeated_spans(docs: DataFrame) -> DataFrame:
 
     split = not large.isEmpty()
     if split:
-        rows = rows.join(large, "gram", "left").withColumn("large", F.col("large").isNotNull() & F.col("bytes").isNotNull())
+        # broadcast: after a shuffled join by gram, Spark may leave out the repartition below and still divide a bucket
+        rows = rows.join(F.broadcast(large), "gram", "left").withColumn(
+            "large", F.col("large").isNotNull() & F.col("bytes").isNotNull())
     small = rows.filter("NOT large").drop("large") if split else rows
     found = small.repartition("gram").sortWithinPartitions("gram", "doc", "at").mapInPandas(
         sort_buckets, "key bigint, start bigint, end bigint")

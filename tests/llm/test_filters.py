@@ -84,6 +84,22 @@ def test_strings_around_a_common_line_are_not_held_together(spark, monkeypatch):
     assert sorted(map(tuple, suffix_dedup.removal_report(table(spark, texts)).collect())) == expected
 
 
+def test_passages_are_found_across_tasks_next_to_a_very_common_line(spark, monkeypatch):
+    monkeypatch.setattr(suffix_dedup, "LARGE_BUCKET", 40)
+    rng = random.Random(4)
+    own = ["".join(rng.choice("abcdé ") for _ in range(150)) for _ in range(120)]
+    line = "".join(rng.choice("abcdé ") for _ in range(130))
+    texts = [a + line + own[(i * 7) % 60] for i, a in enumerate(own)]
+    coalesce = "spark.sql.adaptive.coalescePartitions.enabled"
+    before = spark.conf.get(coalesce)
+    spark.conf.set(coalesce, "false")  # small tables would end up in one task
+    try:
+        found = suffix_dedup.removal_report(table(spark, texts)).collect()
+    finally:
+        spark.conf.set(coalesce, before)
+    assert sorted(map(tuple, found)) == plain_removal_report(texts)
+
+
 def test_repeated_bytes_equal_a_plain_search(spark):
     rng = random.Random(3)
     base = "".join(rng.choice("abcdé ") for _ in range(900))
