@@ -6,7 +6,7 @@ later changes of an account don't touch transactions that came before them.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ledgerline.operators.asof import as_of
@@ -23,7 +23,8 @@ def enrich(transactions: DataFrame, accounts: DataFrame, customers: DataFrame, b
     """Transactions with the account, customer and branch details known when each one arrived.
 
     ``accounts`` are cleaned changes, ``customers`` and ``branches`` version histories. Details are looked up once for
-    each account and delivery time, not for each transaction, so a busy account costs no more than others.
+    each account and delivery time, not for each transaction, so a busy account costs no more than others. The times
+    at which an account was in one state stay together in one row until then.
     """
     later = [c for c in S.ACCOUNT_COLUMNS if c not in ("account_id", *S.ACCOUNT_ORDER, "process_datetime")]
     numbered = accounts.withColumn("_num", G.numeric_account_id()).filter("_num IS NOT NULL")
@@ -31,12 +32,14 @@ def enrich(transactions: DataFrame, accounts: DataFrame, customers: DataFrame, b
     states = first_account(own).select(
         "_num", F.col("ingest_datetime").alias("_since"), "customer_id", "account_type",
         F.col("status").alias("account_status"), "branch_code")
-    moments = transactions.select(F.col("account_id").cast("bigint").alias("_num"), "ingest_datetime").distinct()
-    known = as_of(moments, states, "_num", "ingest_datetime", "_since")
-    for key, history, columns in (("customer_id", customers, ["kyc_status", "age_group"]), ("branch_code", branches, ["city", "region"])):
-        asked = known.select(key, "ingest_datetime").distinct()
-        found = as_of(asked, history.select(key, "valid_from", *columns), key, "ingest_datetime", "valid_from")
-        known = known.join(found.filter(F.col(key).isNotNull()), [key, "ingest_datetime"], "left")
+    moments = transactions.select(F.col("account_id").cast("bigint").alias("_num"), "ingest_datetime").filter(
+        "_num IS NOT NULL").distinct()
+    state = ["_num", *[c for c in states.columns if c not in ("_num", "_since")]]
+    known = as_of(moments, states, "_num", "ingest_datetime", "_since").groupBy(*state).agg(
+        F.collect_list(F.struct("ingest_datetime")).alias("_moments"))
+    known = add_versions(known, customers, "customer_id", ["kyc_status", "age_group"])
+    known = add_versions(known, branches, "branch_code", ["city", "region"])
+    known = known.select(*state, F.inline("_moments"))
     return transactions.withColumn("_num", F.col("account_id").cast("bigint")).join(
         known, ["_num", "ingest_datetime"], "left").select(
         "txn_id", "account_id", "amount", "txn_timestamp", "transaction_direction", "channel_category", "status",
@@ -44,6 +47,20 @@ def enrich(transactions: DataFrame, accounts: DataFrame, customers: DataFrame, b
         "region")
 
 
+def add_versions(known: DataFrame, history: DataFrame, key: str, columns: list[str]) -> DataFrame:
+    """Add ``columns`` of the version of ``key`` that was valid then to each of a row's ``_moments``."""
+    versions = history.filter(F.col(key).isNotNull()).groupBy(key).agg(
+        F.sort_array(F.collect_list(F.struct("valid_from", *columns))).alias("_versions"))
+    there = known.schema["_moments"].dataType.elementType.fieldNames()
+
+    def with_version(moment: Column) -> Column:
+        begun = F.filter("_versions", lambda version: version["valid_from"] <= moment["ingest_datetime"])
+        valid = F.try_element_at(begun, F.lit(-1))
+        return F.struct(*[moment[c].alias(c) for c in there], *[valid[c].alias(c) for c in columns])
+
+    return known.join(versions, key, "left").withColumn("_moments", F.transform("_moments", with_version)).drop("_versions")
+
+
 def first_account(states: DataFrame) -> DataFrame:
     """One state per numeric id and time: the one that sorts last among accounts, then the smaller text id."""
     order = [F.desc_nulls_last("file_name"), F.desc_nulls_last("balance"), F.asc("account_id")]

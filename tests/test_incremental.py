@@ -1,5 +1,6 @@
 """Tables kept up to date from new deliveries against tables built at once."""
 
+import datetime
 from bisect import bisect_right
 
 import pytest
@@ -128,6 +129,18 @@ def test_transactions_carry_what_was_known_when_they_arrived(spark, odd, raw):
         assert tuple(row)[8:] == want, row
 
 
+def test_the_times_of_one_account_state_are_looked_up_in_one_row(spark):
+    day = [datetime.datetime(2024, 1, d) for d in range(1, 5)]
+    known = spark.createDataFrame(
+        [(1, "a", [(t,) for t in day]), (2, "b", [(day[3],)]), (3, None, [(day[0],)])],
+        "_num long, branch_code string, _moments array<struct<ingest_datetime: timestamp>>")
+    history = spark.createDataFrame(
+        [("a", day[2], "new"), ("a", day[1], "old"), (None, day[0], "nobody's")], "branch_code string, valid_from timestamp, city string")
+    found = wide_transactions.add_versions(known, history, "branch_code", ["city"]).collect()
+    cities = {r["_num"]: [(m["ingest_datetime"], m["city"]) for m in r["_moments"]] for r in found}
+    assert cities == {1: list(zip(day, [None, "old", "new", "new"], strict=True)), 2: [(day[3], None)], 3: [(day[0], None)]}
+
+
 def test_the_first_transactions_are_written_once(spark, raw):
     tables = TableSet(spark, run_dir(spark, "first_transactions"))
     fresh = silver.clean_transactions(raw["transactions"])
