@@ -16,7 +16,6 @@ reproduces its output exactly and restarts resume from the checkpoint.
 
 from __future__ import annotations
 
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -115,7 +114,7 @@ def run_hourly_windows(
     """
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        timed = batch.filter(F.col("txn_timestamp").isNotNull()).checkpoint(eager=True)
+        timed = batch.filter(F.col("txn_timestamp").isNotNull())
         marks = delivery_watermarks(timed, f"{state}/progress", batch_id, delay_seconds).checkpoint(eager=True)
         rows = timed.join(marks.select(DELIVERY, "_wm"), DELIVERY)
         counted, late = split_late(rows, window_seconds)
@@ -155,31 +154,29 @@ EMITTED_SCHEMA = T.StructType(
         T.StructField(DELIVERY, T.TimestampType()),
     ]
 )
-_CANDIDATE_SCHEMA = T.StructType(
-    list(EMITTED_SCHEMA.fields)
-    + [T.StructField("_wm", T.TimestampType()), T.StructField("_prior", T.BooleanType())]
-)
 
 
-def _emit_in_order(span_seconds: int):
-    span = pd.Timedelta(seconds=span_seconds)
+def emit_in_order(rows: DataFrame, span_seconds: int) -> DataFrame:
+    """The rows to emit of each id, taken in order of delivery: a row counts unless an emitted one is still remembered.
+
+    ``rows`` that are ``_fresh`` are on time and have their watermark ``_wm``; the others were emitted before and come first.
+    All is done in one shuffle and one sort by id. Each row looks at the id's earlier ones, one for each delivery at most.
+    """
+    span = F.expr(f"INTERVAL {span_seconds} SECONDS")
+    firsts = first_per_key(rows.repartition("txn_id"), ["txn_id", "_fresh", DELIVERY], ["file_name", "amount"])
+    earlier = Window.partitionBy("txn_id").orderBy("_fresh", DELIVERY).rowsBetween(Window.unboundedPreceding, -1)
+
+    def forgotten(last, watermark):
+        return last.isNull() | F.coalesce(watermark > last + span, F.lit(False))
 
-    def emit(pdf: pd.DataFrame) -> pd.DataFrame:
-        pdf = pdf.sort_values(["_prior", DELIVERY], ascending=[False, True])
-        keep = []
-        last = None
-        for i, row in enumerate(pdf.to_dict("records")):
-            if row["_prior"]:
-                ts = row["txn_timestamp"]
-                last = ts if last is None else max(last, ts)
-                continue
-            wm = row["_wm"]
-            if last is None or (not pd.isna(wm) and wm > last + span):
-                keep.append(i)
-                last = row["txn_timestamp"]
-        return pdf.iloc[keep][list(EMITTED_SCHEMA.fieldNames())]
+    def remember(last, r):
+        emitted = r["txn_timestamp"]
+        return F.when(~r["_fresh"], F.greatest(last, emitted)).when(forgotten(last, r["_wm"]), emitted).otherwise(last)
 
-    return emit
+    last = F.aggregate("_earlier", F.lit(None).cast("timestamp"), remember)
+    return firsts.withColumn("_earlier", F.collect_list(F.struct("_fresh", "txn_timestamp", "_wm")).over(earlier)).filter(
+        F.col("_fresh") & ((F.size("_earlier") == 0) | forgotten(last, F.col("_wm")))
+    ).select(*EMITTED_SCHEMA.fieldNames())
 
 
 def run_dedupe_within_watermark(
@@ -189,31 +186,21 @@ def run_dedupe_within_watermark(
 
     Per delivery: rows older than its watermark are dropped as late; of an
     id's remaining rows the smaller file name, then smaller amount, is taken.
-    Ids with one candidate and nothing remembered are emitted with plain
-    joins; only ids seen more than once go through a small per-id
-    ``applyInPandas`` step that replays the remember-and-expire rule.
     """
     cols = EMITTED_SCHEMA.fieldNames()
 
     def write(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         timed = batch.filter(F.col("txn_timestamp").isNotNull() & F.col("txn_id").isNotNull()).select(*cols)
-        timed = timed.checkpoint(eager=True)
         marks = delivery_watermarks(timed, f"{state}/progress", batch_id, span_seconds).checkpoint(eager=True)
         rows = timed.join(marks.select(DELIVERY, "_wm"), DELIVERY)
         on_time = rows.filter(F.col("_wm").isNull() | (F.col("txn_timestamp") >= F.col("_wm")))
-        cands = first_per_key(on_time, ["txn_id", DELIVERY], ["file_name", "amount"])
         lowest = marks.agg(F.min("_wm")).scalar()
-        prior = remembered_rows(spark, state, batch_id, lowest, span_seconds).select(*cols)
-        both = cands.select(*cols, "_wm", F.lit(False).alias("_prior")).unionByName(
-            prior.select(*cols, F.lit(None).cast("timestamp").alias("_wm"), F.lit(True).alias("_prior"))
+        prior = remembered_rows(spark, state, batch_id, lowest, span_seconds)
+        both = on_time.select(*cols, "_wm", F.lit(True).alias("_fresh")).unionByName(
+            prior.select(*cols, F.lit(None).cast("timestamp").alias("_wm"), F.lit(False).alias("_fresh"))
         )
-        sizes = both.groupBy("txn_id").agg(F.count(F.lit(1)).alias("_n"))
-        sized = both.join(sizes, "txn_id")
-        simple = sized.filter((F.col("_n") == 1) & ~F.col("_prior")).select(*cols)
-        tangled = sized.filter(F.col("_n") > 1).select(*_CANDIDATE_SCHEMA.fieldNames())
-        replayed = tangled.groupBy("txn_id").applyInPandas(_emit_in_order(span_seconds), EMITTED_SCHEMA)
-        emitted = simple.unionByName(replayed).withColumn(EVENT_DAY, F.to_date("txn_timestamp"))
+        emitted = emit_in_order(both, span_seconds).withColumn(EVENT_DAY, F.to_date("txn_timestamp")).repartition(EVENT_DAY)
         write_batch(emitted, f"{state}/out", batch_id, partition_by=EVENT_DAY)
         record_progress(marks, f"{state}/progress", batch_id)
 

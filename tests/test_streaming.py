@@ -105,6 +105,26 @@ def test_dedupe_within_watermark_matches_brute_force(spark, data_dir):
     assert got == want
 
 
+def test_repeated_ids_are_emitted_in_one_shuffle_without_python(spark):
+    def day(n):
+        return dt.datetime(2024, 1, 1) + dt.timedelta(days=n)
+
+    schema = "txn_id int, at timestamp, day timestamp, file string, _wm timestamp, _fresh boolean"
+    rows = spark.createDataFrame([
+        (1, day(0), day(1), "b", None, True), (1, day(0), day(1), "a", None, True),  # smaller file name first
+        (1, day(3), day(4), "c", day(1), True), (1, day(9), day(10), "d", day(6), True),  # remembered, then forgotten
+        (2, day(5), day(5), "e", None, False), (2, day(7), day(8), "f", day(8), True),  # emitted before, remembered on its last day
+        (3, day(5), day(5), "g", None, False), (3, day(9), day(9), "h", day(8) + dt.timedelta(seconds=1), True),
+    ], schema).select(
+        "txn_id", F.lit(7).alias("account_id"), F.lit(1).cast("decimal(10,2)").alias("amount"), F.col("at").alias("txn_timestamp"),
+        F.lit("SUCCESS").alias("status"), F.col("file").alias("file_name"), F.col("day").alias("ingest_datetime"), "_wm", "_fresh")
+    emitted = deliveries.emit_in_order(rows, 3 * 86400)
+    assert sorted((r["txn_id"], r["file_name"]) for r in emitted.collect()) == [(1, "a"), (1, "d"), (3, "h")]
+    plan = emitted._jdf.queryExecution().executedPlan().toString().split("Initial Plan")[0]
+    assert "Pandas" not in plan
+    assert plan.count("Exchange hashpartitioning") == 1
+
+
 def test_running_totals_equal_one_batch(spark, clean):
     root = tempfile.mkdtemp(prefix="totals-")
     land(clean, by_delivery(), f"{root}/in")
