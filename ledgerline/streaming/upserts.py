@@ -48,14 +48,15 @@ def run_keyed_upsert(
     def write(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         changes = prepare(batch).withColumn(BUCKET, key_bucket(keys, buckets))
-        changes.write.mode("overwrite").partitionBy(BUCKET).parquet(f"{log}/batch_id={batch_id}")
-        touched = [r[BUCKET] for r in changes.select(BUCKET).distinct().collect()]
-        if not touched:
+        if changes.isEmpty():
             return
+        own = f"{log}/batch_id={batch_id}"
+        changes.repartition(BUCKET).write.mode("overwrite").partitionBy(BUCKET).parquet(own)
+        touched = [r[BUCKET] for r in spark.read.parquet(own).select(BUCKET).distinct().collect()]
         history = spark.read.parquet(log).filter(F.col(BUCKET).isin(touched)).drop("batch_id")
         rebuilt = rebuild(history.drop(BUCKET)).withColumn(BUCKET, key_bucket(keys, buckets))
         (
-            rebuilt.write.mode("overwrite")
+            rebuilt.repartition(BUCKET).write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
             .partitionBy(BUCKET)
             .parquet(table)

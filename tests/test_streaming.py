@@ -125,6 +125,17 @@ def test_repeated_ids_are_emitted_in_one_shuffle_without_python(spark):
     assert plan.count("Exchange hashpartitioning") == 1
 
 
+def test_upserts_write_one_file_for_each_bucket(spark):
+    root = tempfile.mkdtemp(prefix="buckets-")
+    spark.range(4000).repartition(8).write.parquet(f"{root}/in")
+    src = file_stream(spark, f"{root}/in", spark.range(1).schema, files_per_batch=8)
+    upserts.run_keyed_upsert(
+        src, lambda b: b, lambda h: h.repartition(8, "id"), ["id"], f"{root}/log", f"{root}/table", f"{root}/checkpoint", buckets=4)
+    assert spark.read.parquet(f"{root}/table").count() == 4000
+    assert len(glob.glob(f"{root}/table/*/*.parquet")) == 4
+    assert len(glob.glob(f"{root}/log/*/*/*.parquet")) == 4
+
+
 def test_running_totals_equal_one_batch(spark, clean):
     root = tempfile.mkdtemp(prefix="totals-")
     land(clean, by_delivery(), f"{root}/in")
